@@ -81,3 +81,16 @@ def encode_json(df: DataFrame, cols: Sequence[str] | None = None, out_col: str =
     """
     cols = list(cols) if cols is not None else df.columns
     return F.to_json(F.struct(*[F.col(c) for c in cols]), JSON_OPTIONS).alias(out_col)
+
+
+def decode_messages(
+    messages: DataFrame, payload_col: str = "payload", fields: Sequence[str] = PERSON_MESSAGE_FIELDS
+) -> tuple[DataFrame, DataFrame]:
+    """Drop NULL or empty payloads and decode the rest; returns ``(rows, quarantine)``.
+
+    Rows keep every other column plus ``fields`` as text; the quarantine holds
+    whole messages whose payload is not one JSON object (blank text included).
+    Works on batch and streaming frames alike.
+    """
+    present = messages.where(non_empty(payload_col))
+    return split_decoded(decode_json(present, payload_col, text_schema(fields)))

@@ -7,28 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from etlsmith.functions.times import parse_timestamp_text
-from etlsmith.operators.jsonrecords import (
-    PERSON_MESSAGE_FIELDS,
-    decode_json,
-    non_empty,
-    split_decoded,
-    text_schema,
-)
+from etlsmith.operators.jsonrecords import PERSON_MESSAGE_FIELDS, decode_messages
 from etlsmith.session import fresh_dir, read_table
 
 ENVELOPE = ("topic", "kafka_partition", "msg_offset")
 
 
-def decode_messages(messages: DataFrame, payload_col: str = "payload") -> tuple[DataFrame, DataFrame]:
-    """Drop NULL or empty payloads and decode the rest; returns ``(rows, quarantine)``.
-
-    Rows keep every envelope column plus the eight person fields as text;
-    the quarantine holds whole messages whose payload is not one JSON object.
-    """
-    present = messages.where(non_empty(payload_col))
-    return split_decoded(decode_json(present, payload_col, text_schema(PERSON_MESSAGE_FIELDS)))
-
-
 def json_decode_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decoded person messages; corrupt payloads are written to a quarantine folder."""
     rows, quarantine = decode_messages(read_table(spark, tables_dir, "person_messages"))
