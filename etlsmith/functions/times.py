@@ -42,9 +42,14 @@ def expiry_priority(years_left: Column | str, threshold: float = 3) -> Column:
 
 
 def normalize_seconds(c: Column | str) -> Column:
-    """A timestamp as ``yyyy-MM-dd HH:mm:ss`` text; the fraction is dropped, never rounded."""
-    c = _col(c)
-    return F.date_format(c, DISPLAY_PATTERN)
+    """A wall-clock timestamp as ``yyyy-MM-dd HH:mm:ss`` text; the fraction is dropped, never rounded.
+
+    The value is rendered without passing through the session time zone (the
+    text form of a zone-less timestamp starts with exactly this pattern), so a
+    wall time that a daylight-saving change skips is still shown as stored.
+    Text input is read as a timestamp first.
+    """
+    return F.substring(_col(c).cast("timestamp_ntz").cast("string"), 1, 19)
 
 
 # 'yyyy-MM-dd HH:mm:ss' with an optional fraction of up to six digits.

@@ -38,7 +38,7 @@ def date_parts(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = F.col("timing")
     return df.select(
         "sample_id",
-        F.date_format(t, times.DISPLAY_PATTERN).alias("timing_display"),
+        times.normalize_seconds(t).alias("timing_display"),
         F.year(t).alias("year"),
         F.month(t).alias("month"),
         F.dayofmonth(t).alias("day"),

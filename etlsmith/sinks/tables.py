@@ -1,9 +1,10 @@
 """Catalog tables: declare, load, overwrite partitions, recover partitions.
 
-Tables are ``USING parquet`` data source tables.  A table declared with
-``dynamic=True`` carries ``partitionOverwriteMode=dynamic`` in its own options,
-so an overwrite replaces only the partitions that receive rows; untouched
-partitions keep their data whatever the session setting is.
+Tables are ``USING parquet`` data source tables that carry their partition
+overwrite mode in their own options, so the session setting cannot change
+what an overwrite does.  ``dynamic`` (the default) replaces only the
+partitions that receive rows, and untouched partitions keep their data;
+``static`` replaces the whole table, for tables recomputed in full.
 """
 
 from __future__ import annotations
@@ -37,9 +38,11 @@ def create_table(
     partition_by: Sequence[str] = (),
     location: str | None = None,
     fmt: str = "parquet",
-    dynamic: bool = True,
+    overwrite_mode: str = "dynamic",
 ) -> None:
     """Declare a table if it does not exist; partition columns go last, as Spark stores them."""
+    if overwrite_mode not in ("dynamic", "static"):
+        raise ValueError(f"overwrite_mode must be 'dynamic' or 'static', not {overwrite_mode!r}")
     parts = list(partition_by)
     fields = [f for f in schema.fields if f.name not in parts] + [schema[p] for p in parts]
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields)
@@ -48,8 +51,7 @@ def create_table(
         sql += " PARTITIONED BY (" + ", ".join(f"`{p}`" for p in parts) + ")"
     if location:
         sql += f" LOCATION {_literal(location)}"
-    if dynamic:
-        sql += " OPTIONS ('partitionOverwriteMode' 'dynamic')"
+    sql += f" OPTIONS ('partitionOverwriteMode' '{overwrite_mode}')"
     spark.sql(sql)
 
 
@@ -69,6 +71,11 @@ def overwrite_partitions(df: DataFrame, name: str) -> None:
     insert(df, name, overwrite=True)
 
 
+def replace_table(df: DataFrame, name: str) -> None:
+    """Replace every row of a table declared with ``overwrite_mode='static'``."""
+    insert(df, name, overwrite=True)
+
+
 def overwrite_partition(df: DataFrame, name: str, spec: Mapping[str, object]) -> None:
     """Replace one static partition with the rows of ``df`` (which lacks the partition columns)."""
     spark = df.sparkSession

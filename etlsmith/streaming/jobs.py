@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from etlsmith.sources.files import relative_name
-from etlsmith.streaming import people
+from etlsmith.operators.jsonrecords import decode_messages
+from etlsmith.streaming import people, sources
 from etlsmith.streaming.sinks import to_batches, to_console, to_files, to_kafka, to_table, to_writer
 
 
@@ -128,7 +129,7 @@ def start_stream_cleansing(
     folder, so a replay adds nothing) and republishes the table from the
     update log.
     """
-    decoded, bad = people.decode_messages(messages)
+    decoded, bad = decode_messages(messages)
     earliest = people.earliest_per_person(people.as_person_records(decoded))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
@@ -147,3 +148,40 @@ def start_landing_lines(
     tagged = lines.select(relative_name(root, "file_path").alias("file_name"), "line")
     return [to_files(tagged, out, checkpoint, trigger=trigger)]
 
+
+
+def start_spool_ingest(
+    spark: SparkSession, spool: str, archive: str, out: str, checkpoint: str,
+    max_files: int = 1, trigger: str | None = "10 seconds",
+) -> list[StreamingQuery]:
+    """Ingest a spool folder of text files as event bodies (non-empty lines), archiving consumed files.
+
+    Spark moves each file under ``archive`` once a later batch is planned; the
+    files of the final batch are moved by ``finish_spool`` after the run.
+    """
+    lines = sources.text_lines(spark, spool, max_files=max_files, archive_dir=archive)
+    return start_landing_lines(lines.where(F.col("line") != ""), spool, out, checkpoint, trigger)
+
+
+def finish_spool(spark: SparkSession, spool: str, archive: str, out: str, file_col: str = "file_name") -> int:
+    """Move every file that the committed output shows as consumed, and still in the spool, to the archive.
+
+    Files keep their full path under ``archive``, as Spark's own archiving
+    does.  Returns the number of files moved.  Only file names (one per file)
+    reach the driver.
+    """
+    names = [r[0] for r in spark.read.parquet(out).select(file_col).distinct().collect()]
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    moved = 0
+    for name in names:
+        src = jvm.org.apache.hadoop.fs.Path(spool.rstrip("/") + "/" + name)
+        fs = src.getFileSystem(conf)
+        if not fs.exists(src):
+            continue
+        dst = jvm.org.apache.hadoop.fs.Path(archive.rstrip("/") + src.toUri().getPath())
+        fs.mkdirs(dst.getParent())
+        if not fs.rename(src, dst):
+            raise OSError(f"could not archive {src.toString()}")
+        moved += 1
+    return moved

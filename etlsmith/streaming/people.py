@@ -15,8 +15,6 @@ from etlsmith.functions.emails import strict_ok
 from etlsmith.functions.times import parse_timestamp_text
 from etlsmith.operators import cleansing
 from etlsmith.operators.jsonrecords import decode_messages, encode_json
-
-__all__ = ["decode_messages"]
 from etlsmith.sinks import tables
 
 VALIDATED_COLUMNS = ("fname", "lname", "email", "mobile", "passport_expiry_year", "is_email_valid")
@@ -113,11 +111,15 @@ def publish_people(
 ) -> None:
     """Publish the cleansed table from the log of per-batch updates.
 
-    The earliest message per person over all updates wins; the result
-    replaces the partitions of a table partitioned by ``(network, priority)``.
+    The earliest message per person over all updates wins.  The result
+    replaces the whole table (partitioned by ``(network, priority)``): a
+    person whose earliest message changed may move to another partition, and
+    the old partition must lose the row even if it gets no new ones.
     """
     values = [c for c in updates.columns if c not in cleansing.PERSON_KEYS]
     best = updates.groupBy(*cleansing.PERSON_KEYS).agg(F.min(F.struct(*values)).alias("first"))
     published = cleansing.derive_published(flatten_earliest(best), as_of)
-    tables.create_table(spark, table, published.schema, cleansing.PARTITION_COLUMNS, location=location)
-    tables.overwrite_partitions(published, table)
+    tables.create_table(
+        spark, table, published.schema, cleansing.PARTITION_COLUMNS, location=location, overwrite_mode="static"
+    )
+    tables.replace_table(published, table)
