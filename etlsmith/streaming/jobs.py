@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from etlsmith.sources.files import relative_name
 from etlsmith.operators.jsonrecords import decode_messages
+from etlsmith.sinks import tables
 from etlsmith.streaming import people, sources
 from etlsmith.streaming.sinks import to_batches, to_console, to_files, to_kafka, to_table, to_writer
 
@@ -42,16 +43,12 @@ def _quarantine(quarantine_rows: DataFrame, path: str | None, checkpoint: str, t
 
 
 def start_validation(
-    messages: DataFrame, table: str, checkpoint: str, quarantine: str | None = None,
+    messages: DataFrame, table: str, location: str, checkpoint: str, quarantine: str | None = None,
     trigger: str | None = "5 seconds",
 ) -> list[StreamingQuery]:
-    """Validated messages appended to catalog table ``table``, which SQL can query."""
+    """Validated messages appended to catalog table ``table`` (stored at ``location``), which SQL can query."""
     validated, bad = people.validate_people(messages)
-    spark = messages.sparkSession
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS `{table}` (fname STRING, lname STRING, email STRING, mobile BIGINT, "
-        f"passport_expiry_year INT, is_email_valid BOOLEAN) USING parquet"
-    )
+    tables.create_table(messages.sparkSession, table, validated.schema, location=location)
     return [to_table(validated, table, checkpoint, trigger)] + _quarantine(bad, quarantine, checkpoint, trigger)
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from etlsmith.functions.emails import strict_ok
 from etlsmith.functions.times import parse_timestamp_text
 from etlsmith.operators import cleansing
+from etlsmith.operators.joins import bounded_broadcast
 from etlsmith.operators.jsonrecords import decode_messages, encode_json
 from etlsmith.sinks import tables
 
@@ -43,10 +44,10 @@ def validate_people(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _join_lookup(validated: DataFrame, lookup: DataFrame) -> DataFrame:
-    # The lookup is a fixed table of one row per flag value, so broadcasting it
-    # is bounded; the join keeps the stream side's partitioning (no shuffle).
-    joined = validated.join(F.broadcast(lookup.select("is_email_valid", "email_check")), "is_email_valid", "inner")
-    return joined.select(*ENRICHED_COLUMNS)
+    # The lookup holds one row per flag value; once its size is checked it is
+    # broadcast, so the message side is joined where it is, with no shuffle.
+    small = bounded_broadcast(lookup.select("is_email_valid", "email_check"))
+    return validated.join(small, "is_email_valid", "inner").select(*ENRICHED_COLUMNS)
 
 
 def enrich_people(validated: DataFrame, lookup: DataFrame) -> DataFrame:

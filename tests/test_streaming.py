@@ -7,7 +7,6 @@ import json
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from etlsmith.streaming import jobs, keyed as keyed_stream, people, sources
 from etlsmith.streaming.sinks import JsonLinesPartitionWriter
