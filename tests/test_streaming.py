@@ -24,9 +24,9 @@ def person(fname, lname, email, mobile="9812345678", expiry="2030-05-01 10:00:00
     })
 
 
-ROUND_1 = [person("ada", "stone", "ada_stone@example.com"), person("bo", "marsh", "bo_marsh@@example.com"),
+FIRST_DELIVERY = [person("ada", "stone", "ada_stone@example.com"), person("bo", "marsh", "bo_marsh@@example.com"),
            person("cy", "field", "cy_field#example.com"), person("dee", "brook", "dee_brook@mail.example.org")]
-ROUND_2 = [person("eve", "lane", "eve_lane@example.com"), person("fay", "moss", "fay_moss@@example.com"),
+SECOND_DELIVERY = [person("eve", "lane", "eve_lane@example.com"), person("fay", "moss", "fay_moss@@example.com"),
            person("gus", "reed", "gus_reed@example.net")]
 
 
@@ -53,17 +53,17 @@ def lookup(spark):
     return spark.createDataFrame([(True, "pass"), (False, "fail")], "is_email_valid boolean, email_check string")
 
 
-def test_enrichment_rounds(spark, lookup, tmp_path):
+def test_enrichment_deliveries(spark, lookup, tmp_path):
     base = f"file://{tmp_path}"
     landing = Landing(spark, f"{base}/landing")
-    landing.deliver(ROUND_1)
+    landing.deliver(FIRST_DELIVERY)
     jobs.await_all(jobs.start_enrichment(landing.stream(), lookup, f"{base}/out", f"{base}/ck", f"{base}/bad", NOW))
     out = spark.read.parquet(f"{base}/out")
     assert out.columns == list(people.ENRICHED_COLUMNS)
     assert sorted(r.fname for r in out.collect()) == ["ada", "dee"]
-    # Round 2 twice, with blank lines between: duplicates are kept, blanks dropped.
-    landing.deliver(ROUND_2 + ["", "   "])
-    landing.deliver(ROUND_2 + [""])
+    # The second delivery twice, with blank lines: duplicates are kept, blanks dropped.
+    landing.deliver(SECOND_DELIVERY + ["", "   "])
+    landing.deliver(SECOND_DELIVERY + [""])
     jobs.await_all(jobs.start_enrichment(landing.stream(), lookup, f"{base}/out", f"{base}/ck", f"{base}/bad", NOW))
     names = sorted(r.fname for r in spark.read.parquet(f"{base}/out").collect())
     assert names == ["ada", "dee", "eve", "eve", "gus", "gus"]
@@ -73,10 +73,10 @@ def test_enrichment_rounds(spark, lookup, tmp_path):
 def test_restart_gives_one_uninterrupted_run(spark, lookup, tmp_path):
     base = f"file://{tmp_path}"
     landing = Landing(spark, f"{base}/landing")
-    landing.deliver(ROUND_1)
-    landing.deliver(ROUND_2)
+    landing.deliver(FIRST_DELIVERY)
+    landing.deliver(SECOND_DELIVERY)
     jobs.await_all(jobs.start_enrichment(landing.stream(), lookup, f"{base}/out", f"{base}/ck", trigger=NOW))
-    landing.deliver(ROUND_1 + ROUND_2)
+    landing.deliver(FIRST_DELIVERY + SECOND_DELIVERY)
     jobs.await_all(jobs.start_enrichment(landing.stream(), lookup, f"{base}/out", f"{base}/ck", trigger=NOW))
     jobs.await_all(jobs.start_enrichment(landing.stream(), lookup, f"{base}/out", f"{base}/ck", trigger=NOW))
     all_messages = spark.read.parquet(f"{base}/landing")
@@ -106,8 +106,8 @@ class FailingOnceWriter(JsonLinesPartitionWriter):
 def test_failed_write_fails_the_batch_and_the_replay_writes_once(spark, lookup, tmp_path):
     base = f"file://{tmp_path}"
     landing = Landing(spark, f"{base}/landing")
-    landing.deliver(ROUND_1)
-    landing.deliver(ROUND_2)
+    landing.deliver(FIRST_DELIVERY)
+    landing.deliver(SECOND_DELIVERY)
     writer = FailingOnceWriter(f"{base}/target", str(tmp_path / "failed-once"))
     with pytest.raises(Exception):
         jobs.await_all(jobs.start_custom_delivery(landing.stream(), lookup, writer, f"{base}/ck", trigger=NOW))
@@ -119,8 +119,8 @@ def test_failed_write_fails_the_batch_and_the_replay_writes_once(spark, lookup,
 def test_email_counts_complete_mode(spark, tmp_path):
     base = f"file://{tmp_path}"
     landing = Landing(spark, f"{base}/landing")
-    landing.deliver(ROUND_1)
-    landing.deliver(ROUND_2 + ['{"fname": "nobody"}'])
+    landing.deliver(FIRST_DELIVERY)
+    landing.deliver(SECOND_DELIVERY + ['{"fname": "nobody"}'])
     jobs.await_all(jobs.start_email_counts(landing.stream(), f"{base}/counts", f"{base}/ck", trigger=NOW))
     counts = {r.is_email_valid: r.messages for r in spark.read.parquet(f"{base}/counts").collect()}
     assert counts == {True: 4, False: 3, None: 1}
