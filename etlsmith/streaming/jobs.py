@@ -116,23 +116,21 @@ def start_console_preview(
 
 
 def start_stream_cleansing(
-    spark: SparkSession, messages: DataFrame, updates: str, table: str, location: str, checkpoint: str,
+    spark: SparkSession, messages: DataFrame, work: str, table: str, checkpoint: str,
     quarantine: str | None = None, as_of: str | dt.date = "2024-01-01", trigger: str | None = "5 seconds",
 ) -> list[StreamingQuery]:
     """Cleanse streamed person messages into a deduplicated, partitioned table.
 
-    The earliest message per person is kept in the state store.  Each batch
-    writes the persons it changed to ``updates/batch_id=N`` (replacing that
-    folder, so a replay adds nothing) and republishes the table from the
-    update log.
+    The earliest message per person is kept in the state store; each batch
+    receives the persons it changed (update mode), records them under
+    ``work/changes`` and publishes a new snapshot of the table under
+    ``work/snapshots``, both keyed by batch id so a replay changes nothing.
     """
     decoded, bad = decode_messages(messages)
     earliest = people.earliest_per_person(people.as_person_records(decoded))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        people.flatten_earliest(batch).write.mode("overwrite").parquet(f"{updates}/batch_id={batch_id}")
-        log = spark.read.parquet(updates).drop("batch_id")
-        people.publish_people(spark, log, table, location, as_of)
+        people.publish_changes(spark, people.flatten_earliest(batch), batch_id, work, table, as_of)
 
     main = to_batches(earliest, publish, checkpoint, mode="update", trigger=trigger)
     return [main] + _quarantine(bad, quarantine, checkpoint, trigger)

@@ -107,20 +107,55 @@ def flatten_earliest(df: DataFrame) -> DataFrame:
     return df.select(*cleansing.PERSON_KEYS, "first.*")
 
 
-def publish_people(
-    spark: SparkSession, updates: DataFrame, table: str, location: str, as_of: str | dt.date = "2024-01-01"
+def _path_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
+
+
+def publish_changes(
+    spark: SparkSession,
+    changed: DataFrame,
+    batch_id: int,
+    work: str,
+    table: str,
+    as_of: str | dt.date = "2024-01-01",
 ) -> None:
-    """Publish the cleansed table from the log of per-batch updates.
-
-    The earliest message per person over all updates wins.  The result
-    replaces the whole table (partitioned by ``(network, priority)``): a
-    person whose earliest message changed may move to another partition, and
-    the old partition must lose the row even if it gets no new ones.
+    """Publish one batch of changed persons as a new snapshot of the cleansed table.
+
+    ``changed`` holds, for each person the batch touched, the earliest
+    message so far (flattened).  It is evaluated once, written to
+    ``work/changes/batch_id=N``; everything after reads those files.
+    Snapshot ``work/snapshots/v=N`` is snapshot ``v=N-1`` without
+    those persons, plus their new rows; the changed keys are few, so they are
+    broadcast after a size check and the previous snapshot is filtered where
+    it lies, with no shuffle.  A person whose earliest message moved them to
+    another ``(network, priority)`` partition leaves the old one.  The table is
+    then pointed at the new snapshot.  Replaying batch ``N`` rewrites ``v=N``
+    from the same ``v=N-1`` and the same changes, so it gives the same table.
     """
-    values = [c for c in updates.columns if c not in cleansing.PERSON_KEYS]
-    best = updates.groupBy(*cleansing.PERSON_KEYS).agg(F.min(F.struct(*values)).alias("first"))
-    published = cleansing.derive_published(flatten_earliest(best), as_of)
-    tables.create_table(
-        spark, table, published.schema, cleansing.PARTITION_COLUMNS, location=location, overwrite_mode="static"
-    )
-    tables.replace_table(published, table)
+    work = work.rstrip("/")
+    changes = f"{work}/changes/batch_id={batch_id}"
+    published = cleansing.derive_published(changed, as_of)
+    published.write.mode("overwrite").parquet(changes)
+    rows = spark.read.schema(published.schema).parquet(changes)
+    path = f"{work}/snapshots/v={batch_id}"
+    previous = f"{work}/snapshots/v={batch_id - 1}"
+    if batch_id > 0 and _path_exists(spark, previous):
+        base = spark.read.schema(published.schema).parquet(previous).select(*rows.columns)
+        keys = bounded_broadcast(rows.select(*[F.col(k).alias(f"_changed_{k}") for k in cleansing.PERSON_KEYS]))
+        same = [base[k].eqNullSafe(keys[f"_changed_{k}"]) for k in cleansing.PERSON_KEYS]
+        rows = base.join(keys, same, "left_anti").unionByName(rows)
+    rows.write.mode("overwrite").partitionBy(*cleansing.PARTITION_COLUMNS).parquet(path)
+    point_table_at(spark, table, rows.schema, path)
+
+
+def point_table_at(spark: SparkSession, table: str, schema, location: str) -> None:
+    """Re-declare external table ``table`` over the snapshot at ``location``.
+
+    Dropping an external table removes only its catalog entry; the files of
+    earlier snapshots stay where they are.
+    """
+    tables.drop_table(spark, table, if_exists=True)
+    tables.create_table(spark, table, schema, cleansing.PARTITION_COLUMNS, location=location, overwrite_mode="static")
+    tables.recover_partitions(spark, table)

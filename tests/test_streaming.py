@@ -135,8 +135,8 @@ def test_stream_cleansing_keeps_the_earliest_message(spark, tmp_path):
     landing.deliver([person("ada", "stone", "ada_stone@example.com", ip="191.0.0.1")], time=earlier)
     landing.deliver([person(" bo ", "marsh", "bo_marsh@example.com", expiry="2025-01-01 00:00:00")], time=later)
     table = "stream_clean_test"
-    jobs.await_all(jobs.start_stream_cleansing(
-        spark, landing.stream(), f"{base}/updates", table, f"{base}/table", f"{base}/ck", trigger=NOW))
+    jobs.await_all(jobs.start_stream_cleansing(spark, landing.stream(), f"{base}/work", table, f"{base}/ck",
+                                               trigger=NOW))
     got = {r.fname: r for r in spark.table(table).collect()}
     assert set(got) == {"ada", "bo"}
     assert got["ada"].network == "BNZ" and got["ada"].ipaddress == "191.0.0.1"
