@@ -52,6 +52,15 @@ def start_validation(
     return [to_table(validated, table, checkpoint, trigger)] + _quarantine(bad, quarantine, checkpoint, trigger)
 
 
+def start_json_validation(
+    records: DataFrame, out: str, checkpoint: str, quarantine: str | None = None,
+    trigger: str | None = "5 seconds",
+) -> list[StreamingQuery]:
+    """Validated person records (one JSON payload per row) appended as Parquet files to ``out``."""
+    validated, bad = people.validate_people(records)
+    return [to_files(validated, out, checkpoint, trigger=trigger)] + _quarantine(bad, quarantine, checkpoint, trigger)
+
+
 def start_enrichment(
     messages: DataFrame, lookup: DataFrame, out: str, checkpoint: str, quarantine: str | None = None,
     trigger: str | None = "5 seconds",
