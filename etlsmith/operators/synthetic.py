@@ -105,12 +105,15 @@ JSON_FIELDS = (
 SEPARATORS = {"csv": ",", "tsv": "\t", "psv": "|"}
 
 
-def write_people(df: DataFrame, path: str, layout: str = "csv", sep: str | None = None) -> None:
+def write_people(
+    df: DataFrame, path: str, layout: str = "csv", sep: str | None = None, mode: str = "error"
+) -> None:
     """Write generated rows as delimited text with a header, or as JSON lines.
 
     The separator follows the layout (comma, tab, pipe) unless ``sep`` is
     given.  Timestamps are written with microseconds.  JSON uses the stream
-    field names, with every value as a string.
+    field names, with every value as a string.  ``mode`` is the save mode; by
+    default an existing folder is an error.
     """
     ts_text = "yyyy-MM-dd HH:mm:ss.SSSSSS"
     if layout == "json":
@@ -118,7 +121,7 @@ def write_people(df: DataFrame, path: str, layout: str = "csv", sep: str | None
             (F.date_format(c, ts_text) if c.startswith("passport") else F.col(c).cast("string")).alias(name)
             for c, name in JSON_FIELDS
         ]
-        df.select(*cols).write.mode("overwrite").json(path)
+        df.select(*cols).write.mode(mode).json(path)
         return
     if layout not in SEPARATORS:
         raise ValueError(f"layout must be one of csv, tsv, psv or json, not {layout!r}")
@@ -126,5 +129,5 @@ def write_people(df: DataFrame, path: str, layout: str = "csv", sep: str | None
         F.date_format(c, ts_text).alias(c) if c.startswith("passport") else F.col(c)
         for c in PEOPLE_COLUMNS if c != "id"
     ])
-    (out.write.mode("overwrite")
+    (out.write.mode(mode)
         .option("header", True).option("sep", sep or SEPARATORS[layout]).csv(path))

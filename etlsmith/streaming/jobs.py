@@ -94,18 +94,27 @@ def start_json_publish(
 
 
 def start_email_counts(messages: DataFrame, out: str, checkpoint: str, trigger: str | None = "5 seconds") -> list[StreamingQuery]:
-    """Running message counts per email flag, the whole table rewritten to ``out`` each trigger.
+    """Running message counts per email flag, the whole table emitted each trigger.
 
     The counts live in the query's state store (in the checkpoint); complete
-    mode hands every batch the full result, which replaces the folder.
+    mode hands every batch the full result, which is written to
+    ``out/batch_id=N`` (a replay rewrites the same folder).  ``latest_table``
+    reads the newest one.
     """
     validated, _ = people.validate_people(messages)
     counts = validated.groupBy("is_email_valid").agg(F.count(F.lit(1)).alias("messages"))
 
-    def replace(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(out)
+    def emit(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{out.rstrip('/')}/batch_id={batch_id}")
 
-    return [to_batches(counts, replace, checkpoint, mode="complete", trigger=trigger)]
+    return [to_batches(counts, emit, checkpoint, mode="complete", trigger=trigger)]
+
+
+def latest_table(spark: SparkSession, out: str) -> DataFrame:
+    """The newest complete table written by a complete-mode job, without its batch id."""
+    tables_by_batch = spark.read.parquet(out)
+    newest = tables_by_batch.agg(F.max("batch_id").alias("batch_id"))
+    return tables_by_batch.join(newest, "batch_id", "left_semi").drop("batch_id")
 
 
 def start_custom_delivery(

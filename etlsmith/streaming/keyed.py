@@ -40,6 +40,9 @@ def current_table(spark: SparkSession, log_path: str) -> DataFrame:
     return keyed.latest_versions(read_log(spark, log_path))
 
 
-def compact(spark: SparkSession, log_path: str, out_path: str) -> None:
-    """Write the current table to ``out_path``, a snapshot readers can use without the log."""
-    current_table(spark, log_path).write.mode("overwrite").parquet(out_path)
+def compact(spark: SparkSession, log_path: str, out_path: str, mode: str = "error") -> None:
+    """Write the current table to ``out_path``, a snapshot readers can use without the log.
+
+    ``mode`` is the save mode; by default an existing folder is an error.
+    """
+    current_table(spark, log_path).write.mode(mode).parquet(out_path)

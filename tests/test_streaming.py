@@ -122,7 +122,7 @@ def test_email_counts_complete_mode(spark, tmp_path):
     landing.deliver(FIRST_DELIVERY)
     landing.deliver(SECOND_DELIVERY + ['{"fname": "nobody"}'])
     jobs.await_all(jobs.start_email_counts(landing.stream(), f"{base}/counts", f"{base}/ck", trigger=NOW))
-    counts = {r.is_email_valid: r.messages for r in spark.read.parquet(f"{base}/counts").collect()}
+    counts = {r.is_email_valid: r.messages for r in jobs.latest_table(spark, f"{base}/counts").collect()}
     assert counts == {True: 4, False: 3, None: 1}
 
 
