@@ -52,6 +52,8 @@ def normalize_seconds(c: Column | str) -> Column:
     return F.substring(_col(c).cast("timestamp_ntz").cast("string"), 1, 19)
 
 
+# 'yyyy-MM-dd HH:mm:ss.SSSSSS', exactly six fraction digits.
+TIMESTAMP_MICROS_TEXT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\.\d{6}$"
 # 'yyyy-MM-dd HH:mm:ss' with an optional fraction of up to six digits.
 TIMESTAMP_TEXT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
 # The same, where the time of day may also be missing (read as midnight).
@@ -93,14 +95,17 @@ def parse_dotted_timing(c: Column | str, keep_fraction: bool = True) -> Column:
     return F.when(c.rlike(DOTTED_TIMING_TEXT), text.try_cast("timestamp_ntz"))
 
 
-def zone_id(short_name: Column | str) -> Column:
-    """Full zone id for a short zone name; unknown names pass through unchanged."""
-    short_name = _col(short_name)
+def zone_id(name: Column | str) -> Column:
+    """Full zone id for a short zone name.
+
+    Region ids such as ``Europe/Paris`` and ``UTC`` pass through; any other
+    unknown name gives NULL, so one bad value cannot fail a job.
+    """
+    name = _col(name)
     expr = None
     for short, full in ZONE_IDS.items():
-        expr = (F.when(short_name == short, F.lit(full)) if expr is None
-                else expr.when(short_name == short, F.lit(full)))
-    return expr.otherwise(short_name)
+        expr = F.when(name == short, F.lit(full)) if expr is None else expr.when(name == short, F.lit(full))
+    return expr.when(name.rlike(r"^([A-Za-z_]+(/[A-Za-z0-9_+-]+)+|UTC)$"), name)
 
 
 def wall_time_to_utc(ts: Column | str, zone: Column | str) -> Column:

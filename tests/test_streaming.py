@@ -170,3 +170,22 @@ def test_replayed_batch_adds_no_versions(spark, tmp_path):
     write(batch, 0)
     current = keyed_stream.current_table(spark, log).collect()
     assert [(r.row_key, r.versions) for r in current] == [("ada-21", 1)]
+
+
+def test_stop_while_running_then_resume(spark, lookup, tmp_path):
+    import time
+
+    base = f"file://{tmp_path}"
+    landing = Landing(spark, f"{base}/landing")
+    for _ in range(4):
+        landing.deliver(FIRST_DELIVERY + SECOND_DELIVERY)
+    queries = jobs.start_enrichment(landing.stream(), lookup, f"{base}/out", f"{base}/ck", trigger="1 second")
+    deadline = time.time() + 60
+    while time.time() < deadline and not any(p["numInputRows"] for p in queries[0].recentProgress):
+        time.sleep(0.2)
+    queries[0].stop()
+    jobs.await_all(jobs.start_enrichment(landing.stream(), lookup, f"{base}/out", f"{base}/ck", trigger=NOW))
+    validated, _ = people.validate_people(spark.read.parquet(f"{base}/landing"))
+    expected = people.enrich_people(validated, lookup)
+    assert rows(spark.read.parquet(f"{base}/out").collect()) == rows(expected.collect())
+    assert expected.count() == 16
