@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from etlsmith.sources.files import relative_name
 from etlsmith.operators.jsonrecords import decode_messages
 from etlsmith.sinks import tables
+from etlsmith.sources.files import relative_name
 from etlsmith.streaming import people, sources
 from etlsmith.streaming.sinks import to_batches, to_console, to_files, to_kafka, to_table, to_writer
 
@@ -93,7 +93,9 @@ def start_json_publish(
     return [to_files(values, path, checkpoint, trigger=trigger)]
 
 
-def start_email_counts(messages: DataFrame, out: str, checkpoint: str, trigger: str | None = "5 seconds") -> list[StreamingQuery]:
+def start_email_counts(
+    messages: DataFrame, out: str, checkpoint: str, trigger: str | None = "5 seconds"
+) -> list[StreamingQuery]:
     """Running message counts per email flag, the whole table emitted each trigger.
 
     The counts live in the query's state store (in the checkpoint); complete
