@@ -85,12 +85,16 @@ def clean_people(
     realm: str = "HADOOP.COM",
     threshold: float = 3,
     max_phone: int = 10,
-    order_by: tuple[str, ...] = ("record_id",),
+    order_by: tuple[str, ...] | None = None,
 ) -> DataFrame:
     """Cleanse raw person rows into one published row per ``(fname, lname, emailid)``.
 
-    The surviving duplicate is the first by ``order_by`` (the lowest
-    ``record_id`` by default), so results do not depend on partitioning.
+    The surviving duplicate is the first by ``order_by``: by default the
+    lowest ``record_id``, or, without that column, the first by all other
+    columns.  Either way the result does not depend on partitioning.
     """
+    if order_by is None:
+        others = [c for c in raw.columns if c not in PERSON_KEYS]
+        order_by = ("record_id",) if "record_id" in raw.columns else tuple(others)
     kept = deduplicate(accepted_rows(raw), PERSON_KEYS, order_by)
     return derive_published(kept, as_of, realm, threshold, max_phone)

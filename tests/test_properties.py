@@ -93,3 +93,19 @@ def test_lookup_join_is_broadcast_only_when_small(spark):
     plan_big = spark.range(10).join(bounded_broadcast(big, 5), "id")._jdf.queryExecution().optimizedPlan().toString()
     assert "broadcast" in plan_small.lower()
     assert "broadcast" not in plan_big.lower()
+
+
+def test_newest_versions_are_limited_before_the_shuffle(spark):
+    from etlsmith.operators import keyed
+
+    lines = read_table(spark, data_dir("sf0.001"), "profile_lines")
+    history = keyed.version_history(keyed.accepted_profiles(lines), max_versions=10)
+    plan = history._jdf.queryExecution().executedPlan().toString()
+    assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_clean_people_without_record_ids_is_deterministic(spark):
+    raw = _raw(spark).drop("record_id")
+    a = cleansing.clean_people(raw.repartition(5))
+    b = cleansing.clean_people(raw.repartition(2, "fname"))
+    assert rows(a.collect()) == rows(b.collect())
