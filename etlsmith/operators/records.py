@@ -9,10 +9,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def split_fields(line: Column | str, sep: str = ",") -> Column:
-    """Split on every occurrence of the literal ``sep``, keeping empty and trailing fields."""
+def split_fields(line: Column | str, sep: str = ",", limit: int = -1) -> Column:
+    """Split on the literal ``sep``, keeping empty and trailing fields.
+
+    With a positive ``limit`` there are at most that many fields and the last
+    one holds the rest of the line.
+    """
     line = F.col(line) if isinstance(line, str) else line
-    return F.split(line, re.escape(sep), -1)
+    return F.split(line, re.escape(sep), limit)
 
 
 def field_count(line: Column | str, sep: str = ",") -> Column:

@@ -65,3 +65,19 @@ def test_partitioned_files_have_one_level_per_age(spark):
     root = spark.conf.get("spark.checkpoint.dir").replace("file:", "")
     folders = glob.glob(os.path.join(root, "etlsmith", "partitioned_files-*", "by_age", "age=*"))
     assert folders and all(os.path.isdir(f) for f in folders)
+
+
+def test_space_separated_rest_of_line(spark, tmp_path):
+    from etlsmith.sources.files import read_delimited
+
+    # Made-up sample rows for the test; the timestamp contains the separator.
+    (tmp_path / "sample.txt").write_text(
+        "fname lname age height dated timing\nAda Stone 35 170.5 2019-05-29 2019-05-29 23:15:17.000000\nBo Lane 40\n"
+    )
+    columns = [("fname", "string"), ("lname", "string"), ("age", "int"), ("height", "double"),
+               ("dated", "date"), ("timing", "timestamp_ntz")]
+    cut = read_delimited(spark, f"file://{tmp_path}", " ", columns, file_col=None).collect()
+    whole = read_delimited(spark, f"file://{tmp_path}", " ", columns, file_col=None, keep_rest=True).collect()
+    assert str(cut[0].timing) == "2019-05-29 00:00:00"
+    assert str(whole[0].timing) == "2019-05-29 23:15:17"
+    assert cut[1].height is None and whole[1].timing is None
