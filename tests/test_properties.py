@@ -109,3 +109,12 @@ def test_clean_people_without_record_ids_is_deterministic(spark):
     a = cleansing.clean_people(raw.repartition(5))
     b = cleansing.clean_people(raw.repartition(2, "fname"))
     assert rows(a.collect()) == rows(b.collect())
+
+
+def test_filters_and_columns_reach_the_scan(spark):
+    from etlsmith.plans import rules
+
+    plan = rules.reshape_people(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    pushed = plan[plan.index("PushedFilters: ["):].split("]")[0]
+    assert "IsNotNull(fname)" in pushed and "GreaterThanOrEqual(passport_expire" in pushed
+    assert "ReadSchema: struct<record_id:bigint,fname:string,lname:string,emailid:string,passport_expire" in plan
