@@ -117,11 +117,26 @@ def wall_time_to_utc(ts: Column | str, zone: Column | str) -> Column:
     return F.convert_timezone(zone_id(zone), F.lit("UTC"), _col(ts).cast("timestamp_ntz"))
 
 
-def epoch_seconds(ts: Column | str) -> Column:
-    """Whole seconds since 1970-01-01 UTC of ``ts`` read as a wall time in the session zone."""
-    return F.unix_timestamp(_col(ts).cast("timestamp"))
+EPOCH = "1970-01-01 00:00:00"
 
 
-def epoch_to_text(seconds: Column | str, pattern: str = DISPLAY_PATTERN) -> Column:
-    """Epoch seconds shown as wall-time text in the session zone."""
-    return F.from_unixtime(_col(seconds), pattern)
+def epoch_seconds(ts: Column | str, zone: str | None = None) -> Column:
+    """Whole seconds since 1970-01-01 UTC of ``ts`` read as a wall time in ``zone``.
+
+    With ``zone=None`` the session time zone is used (``unix_timestamp``);
+    with a named zone the result does not depend on the session.
+    """
+    ts = _col(ts)
+    if zone is None:
+        return F.unix_timestamp(ts.cast("timestamp"))
+    utc = F.convert_timezone(F.lit(zone), F.lit("UTC"), ts.cast("timestamp_ntz"))
+    return F.timestamp_diff("SECOND", F.lit(EPOCH).cast("timestamp_ntz"), utc)
+
+
+def epoch_to_text(seconds: Column | str, zone: str | None = None) -> Column:
+    """Epoch seconds shown as ``yyyy-MM-dd HH:mm:ss`` wall-time text in ``zone`` (the session's if None)."""
+    seconds = _col(seconds)
+    if zone is None:
+        return F.from_unixtime(seconds, DISPLAY_PATTERN)
+    utc = F.timestamp_add("SECOND", seconds, F.lit(EPOCH).cast("timestamp_ntz"))
+    return normalize_seconds(F.convert_timezone(F.lit("UTC"), F.lit(zone), utc))

@@ -74,16 +74,20 @@ FROM measurements
 """
 
 
-def epoch_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Timings as epoch seconds in the session time zone, and back to wall-time text."""
+def epoch_roundtrip(spark: SparkSession, tables_dir: str, zone: str | None = "UTC") -> DataFrame:
+    """Timings read as wall times in ``zone`` to epoch seconds, and back to wall-time text.
+
+    ``zone=None`` uses the session time zone.  Away from daylight-saving
+    gaps and repeats, the text equals the timing in any zone.
+    """
     df = _measurements(spark, tables_dir)
-    seconds = times.epoch_seconds("timing")
+    seconds = times.epoch_seconds("timing", zone)
     return df.select(
-        "sample_id", seconds.alias("epoch_seconds"), times.epoch_to_text(seconds).alias("back_text")
+        "sample_id", seconds.alias("epoch_seconds"), times.epoch_to_text(seconds, zone).alias("back_text")
     )
 
 
-# In a UTC session.
+# With the default zone, UTC.
 EPOCH_ROUNDTRIP_SQL = """
 SELECT sample_id, CAST(floor(epoch(timing)) AS BIGINT) AS epoch_seconds,
        strftime(make_timestamp(CAST(floor(epoch(timing)) AS BIGINT) * 1000000), '%Y-%m-%d %H:%M:%S') AS back_text

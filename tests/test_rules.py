@@ -145,3 +145,16 @@ def test_wall_time_to_utc_gaps_and_overlaps(spark):
     assert got[5] == dt.datetime(2024, 9, 28, 14, 30)
     assert got[6] == dt.datetime(2024, 11, 3, 8, 30)
     assert got[7] is None and got[8] is None
+
+
+def test_epoch_in_a_named_zone(spark):
+    from etlsmith.functions.times import epoch_seconds, epoch_to_text
+
+    df = spark.createDataFrame([(dt.datetime(2024, 1, 15, 12, 0),), (dt.datetime(2024, 7, 15, 12, 0),), (None,)],
+                               "t timestamp_ntz")
+    zone = "America/Los_Angeles"
+    got = df.select(epoch_seconds("t", zone).alias("s")).select("s", epoch_to_text("s", zone)).collect()
+    assert [tuple(r) for r in got] == [(1705348800, "2024-01-15 12:00:00"), (1721070000, "2024-07-15 12:00:00"),
+                                       (None, None)]
+    utc = df.select(epoch_seconds("t", "UTC")).collect()
+    assert utc[0][0] == 1705320000

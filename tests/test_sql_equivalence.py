@@ -82,3 +82,15 @@ def con(scale):
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_job_matches_sql(spark, scale, con, job, sql):
     assert_same(job(spark, data_dir(scale)), con, sql)
+
+
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_job_does_not_depend_on_session_zone(spark, job, sql):
+    con = duck("sf0.001")
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        df = job(spark, data_dir("sf0.001"))
+        assert_same(df, con, sql)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
