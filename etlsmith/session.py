@@ -30,20 +30,19 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def work_root(spark: SparkSession) -> str:
     """The shared folder for this session's outputs and checkpoints.
 
-    Taken from ``spark.checkpoint.dir``.  Only a local-mode session without
-    that setting gets a fresh temporary folder, which is then recorded as the
-    session's checkpoint folder; on a cluster the setting is required.
+    Taken from ``spark.checkpoint.dir``, or from a folder set with
+    ``SparkContext.setCheckpointDir``.  Only a local-mode session with
+    neither gets a fresh temporary folder, set as its checkpoint folder; on a
+    cluster one of the two is required.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None)
+    root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError(
                 f"set {CHECKPOINT_CONF} to a shared folder before running jobs that write"
             )
-        root = tempfile.mkdtemp(prefix="etlsmith-")
-        spark.conf.set(CHECKPOINT_CONF, root)
-        spark.sparkContext.setCheckpointDir(root)
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="etlsmith-"))
+        root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")
 
 

@@ -62,7 +62,9 @@ def test_csv_files_are_gzip_with_header(spark):
 
 def test_partitioned_files_have_one_level_per_age(spark):
     storage.partitioned_files_by_age(spark, data_dir("sf0.001")).collect()
-    root = spark.conf.get("spark.checkpoint.dir").replace("file:", "")
+    from etlsmith.session import work_root
+
+    root = work_root(spark).replace("file:", "")
     folders = glob.glob(os.path.join(root, "etlsmith", "partitioned_files-*", "by_age", "age=*"))
     assert folders and all(os.path.isdir(f) for f in folders)
 
