@@ -6,6 +6,7 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 
@@ -49,12 +50,17 @@ def to_table(df: DataFrame, name: str, checkpoint: str, trigger: str | None = "5
     return with_trigger(writer, trigger).toTable(name)
 
 
+def kafka_records(df: DataFrame) -> DataFrame:
+    """Rows as the Kafka sink takes them: a NULL key and the ``value`` text as bytes."""
+    return df.select(F.lit(None).cast("binary").alias("key"), F.col("value").cast("binary").alias("value"))
+
+
 def to_kafka(
     df: DataFrame, servers: str, topic: str, checkpoint: str, trigger: str | None = "5 seconds"
 ) -> StreamingQuery:
     """Publish the ``value`` column to a topic, with no message key."""
     writer = (
-        df.select("value").writeStream.format("kafka")
+        kafka_records(df).writeStream.format("kafka")
         .option("kafka.bootstrap.servers", servers)
         .option("topic", topic)
         .option("checkpointLocation", checkpoint)

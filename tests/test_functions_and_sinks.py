@@ -53,3 +53,27 @@ def test_interval_trigger(spark, tmp_path):
     q.processAllAvailable()
     q.stop()
     assert spark.read.parquet(f"file://{tmp_path}/out").count() == 5
+
+
+def test_kafka_and_socket_payload_handling(spark):
+    import datetime as dt
+
+    from etlsmith.streaming.sinks import kafka_records
+
+    # Made-up topic records for the test, in the Kafka source's column shape.
+    payload = '{"fname": "ada", "email": "ada@example.com", "mobile": "9812345678"}'
+    kafka_rows = spark.createDataFrame(
+        [(None, bytearray(payload, "utf-8"), "people-raw", 3, 17, dt.datetime(2024, 1, 1, 0, 0, 5))],
+        "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp",
+    )
+    messages = sources.kafka_envelope(kafka_rows)
+    assert messages.columns == [f.name for f in sources.MESSAGE_SCHEMA.fields]
+    row = messages.first()
+    assert (row.kafka_partition, row.msg_offset, row.msg_key, row.payload) == (3, 17, None, payload)
+    validated, _ = people.validate_people(messages)
+    assert validated.first().is_email_valid is True
+    socket = sources.socket_payloads(spark.createDataFrame([(payload,), ("",)], "value string"))
+    assert people.validate_people(socket)[0].count() == 1
+    out = kafka_records(people.json_values(validated.select("fname", "mobile")))
+    record = out.first()
+    assert record.key is None and bytes(record.value).decode() == '{"fname":"ada","mobile":9812345678}'
