@@ -79,9 +79,15 @@ def con(scale):
     return duck(scale)
 
 
+FORBIDDEN_IN_PLANS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython")
+
+
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_job_matches_sql(spark, scale, con, job, sql):
-    assert_same(job(spark, data_dir(scale)), con, sql)
+    df = job(spark, data_dir(scale))
+    assert_same(df, con, sql)
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert not [name for name in FORBIDDEN_IN_PLANS if name in plan]
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
