@@ -132,7 +132,8 @@ def publish_changes(
     it lies, with no shuffle.  A person whose earliest message moved them to
     another ``(network, priority)`` partition leaves the old one.  The table is
     then pointed at the new snapshot.  Replaying batch ``N`` rewrites ``v=N``
-    from the same ``v=N-1`` and the same changes, so it gives the same table.
+    from the same ``v=N-1`` and the same changes, so it gives the same table;
+    a missing ``v=N-1`` is an error rather than a table that forgets persons.
     """
     work = work.rstrip("/")
     changes = f"{work}/changes/batch_id={batch_id}"
@@ -141,7 +142,11 @@ def publish_changes(
     rows = spark.read.schema(published.schema).parquet(changes)
     path = f"{work}/snapshots/v={batch_id}"
     previous = f"{work}/snapshots/v={batch_id - 1}"
-    if batch_id > 0 and _path_exists(spark, previous):
+    if batch_id > 0:
+        if not _path_exists(spark, previous):
+            raise FileNotFoundError(
+                f"snapshot {previous} is missing; a work folder belongs to one checkpoint"
+            )
         base = spark.read.schema(published.schema).parquet(previous).select(*rows.columns)
         keys = bounded_broadcast(rows.select(*[F.col(k).alias(f"_changed_{k}") for k in cleansing.PERSON_KEYS]))
         same = [base[k].eqNullSafe(keys[f"_changed_{k}"]) for k in cleansing.PERSON_KEYS]
