@@ -189,3 +189,22 @@ def test_stop_while_running_then_resume(spark, lookup, tmp_path):
     expected = people.enrich_people(validated, lookup)
     assert rows(spark.read.parquet(f"{base}/out").collect()) == rows(expected.collect())
     assert expected.count() == 16
+
+
+def test_compacted_snapshot_equals_current_table(spark, tmp_path):
+    log, snapshot = f"file://{tmp_path}/log", f"file://{tmp_path}/snapshot"
+    # Made-up profile lines for the test.
+    first = spark.createDataFrame(
+        [(1, dt.datetime(2024, 1, 1), "ada,stone,21"), (2, dt.datetime(2024, 1, 1), "bo,lane,034")],
+        "line_id bigint, batch_time timestamp_ntz, line string")
+    second = spark.createDataFrame([(3, dt.datetime(2024, 1, 1, 0, 0, 10), "ada,STONE,21")],
+                                   "line_id bigint, batch_time timestamp_ntz, line string")
+    write = keyed_stream.log_writer(log)
+    write(first, 0)
+    write(second, 1)
+    keyed_stream.compact(spark, log, snapshot)
+    assert rows(spark.read.parquet(snapshot).collect()) == rows(keyed_stream.current_table(spark, log).collect())
+    assert rows(spark.read.parquet(snapshot).collect()) == [("ada-21", "ada", "STONE", "21", 2),
+                                                            ("bo-034", "bo", "lane", "034", 1)]
+    with pytest.raises(Exception):
+        keyed_stream.compact(spark, log, snapshot)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import glob
 import gzip
 import os
@@ -83,3 +84,23 @@ def test_space_separated_rest_of_line(spark, tmp_path):
     assert str(cut[0].timing) == "2019-05-29 00:00:00"
     assert str(whole[0].timing) == "2019-05-29 23:15:17"
     assert cut[1].height is None and whole[1].timing is None
+
+
+def test_json_lines_rows_and_quarantine(spark, tmp_path):
+    from etlsmith.sources.files import read_json_lines
+
+    # Made-up sample lines for the test, two of them deliberately broken.
+    (tmp_path / "a.json").write_text(
+        '{"fname": "Ada ", "age": 35, "height": 170.5, "dated": "2019-05-29", "timing": "2019-05-29 23:15:17.000001"}\n'
+        '{"fname": "Bo", "age": "x", "dated": "2019-02-30", "timing": "2019-05-29"}\r\n'
+        '{"fname": "Cy", "age": 1\n'
+        "\n"
+        "[1, 2]\n"
+    )
+    columns = [("fname", "string"), ("age", "bigint"), ("height", "double"), ("dated", "date"),
+               ("timing", "timestamp_ntz")]
+    good, bad = read_json_lines(spark, f"file://{tmp_path}", columns, name_root=f"file://{tmp_path}")
+    got = sorted((tuple(r) for r in good.collect()), key=repr)
+    assert got[0] == ("a.json", "Ada ", 35, 170.5, dt.date(2019, 5, 29), dt.datetime(2019, 5, 29, 23, 15, 17, 1))
+    assert got[1][1:] == ("Bo", None, None, None, dt.datetime(2019, 5, 29))
+    assert sorted(r.line for r in bad.collect()) == ['[1, 2]', '{"fname": "Cy", "age": 1']
