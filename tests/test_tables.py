@@ -1,4 +1,4 @@
-"""Catalog table behaviour: recovery, reload, partition overwrite, writer options."""
+"""Tables and files: recovery, reload, partition overwrite, writer options, delimited and JSON-lines reads."""
 
 from __future__ import annotations
 
