@@ -158,3 +158,17 @@ def test_epoch_in_a_named_zone(spark):
                                        (None, None)]
     utc = df.select(epoch_seconds("t", "UTC")).collect()
     assert utc[0][0] == 1705320000
+
+
+def test_clock_stamp_is_one_value_for_all_rows(spark):
+    import os
+
+    from etlsmith.plans.timekeeping import clock_stamp
+
+    tables_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    fixed = clock_stamp(spark, tables_dir, as_of="2024-01-01 12:30:00").repartition(4)
+    values = fixed.select("stamped_at", "stamped_on").distinct().collect()
+    assert [tuple(v) for v in values] == [(dt.datetime(2024, 1, 1, 12, 30), dt.date(2024, 1, 1))]
+    now = clock_stamp(spark, tables_dir).repartition(4)
+    assert now.select("stamped_at", "stamped_on").distinct().count() == 1
+    assert now.count() == fixed.count()
