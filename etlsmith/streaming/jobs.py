@@ -15,7 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from etlsmith.operators.jsonrecords import decode_messages
+from etlsmith.operators.jsonrecords import (
+    PERSON_MESSAGE_FIELDS,
+    decode_json,
+    decode_messages,
+    non_empty,
+    split_decoded,
+    text_schema,
+)
 from etlsmith.sinks import tables
 from etlsmith.sources.files import relative_name
 from etlsmith.streaming import people, sources
@@ -71,6 +78,33 @@ def start_enrichment(
     return [to_files(enriched, out, checkpoint, trigger=trigger)] + _quarantine(bad, quarantine, checkpoint, trigger)
 
 
+def start_enrichment_single_pass(
+    messages: DataFrame, lookup: DataFrame, out: str, quarantine: str, checkpoint: str,
+    trigger: str | None = "5 seconds",
+) -> list[StreamingQuery]:
+    """``start_enrichment`` reading and parsing each message once for both outputs.
+
+    One query hands each decoded batch to ``foreachBatch``, which persists it
+    and writes the enriched rows to ``out/batch_id=N`` and the quarantined
+    messages to ``quarantine/batch_id=N``.  A replayed batch rewrites its own
+    folders, so nothing is written twice.  Readers see ``batch_id`` as a
+    partition column.
+    """
+    decoded = decode_json(messages.where(non_empty("payload")), "payload", text_schema(PERSON_MESSAGE_FIELDS))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            rows, bad = split_decoded(batch)
+            enriched = people.enrich_people(people.validate_decoded(rows), lookup)
+            enriched.write.mode("overwrite").parquet(f"{out.rstrip('/')}/batch_id={batch_id}")
+            bad.write.mode("overwrite").parquet(f"{quarantine.rstrip('/')}/batch_id={batch_id}")
+        finally:
+            batch.unpersist()
+
+    return [to_batches(decoded, write, checkpoint, trigger=trigger)]
+
+
 def start_labelling(
     messages: DataFrame, lookup: DataFrame, out: str, checkpoint: str, quarantine: str | None = None,
     trigger: str | None = "5 seconds",

@@ -31,8 +31,13 @@ def validate_people(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
     readable expiry timestamp, else NULL.
     """
     rows, quarantine = decode_messages(messages)
+    return validate_decoded(rows), quarantine
+
+
+def validate_decoded(rows: DataFrame) -> DataFrame:
+    """``validate_people`` on message rows already decoded into the person fields."""
     mobile = F.col("mobile")
-    validated = rows.select(
+    return rows.select(
         "fname",
         "lname",
         "email",
@@ -40,7 +45,6 @@ def validate_people(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.year(parse_timestamp_text("passport_expiry_date")).alias("passport_expiry_year"),
         strict_ok("email").alias("is_email_valid"),
     )
-    return validated, quarantine
 
 
 def _join_lookup(validated: DataFrame, lookup: DataFrame) -> DataFrame:

@@ -208,3 +208,21 @@ def test_compacted_snapshot_equals_current_table(spark, tmp_path):
                                                             ("bo-034", "bo", "lane", "034", 1)]
     with pytest.raises(Exception):
         keyed_stream.compact(spark, log, snapshot)
+
+
+def test_single_pass_enrichment_equals_two_queries(spark, lookup, tmp_path):
+    base = f"file://{tmp_path}"
+    landing = Landing(spark, f"{base}/landing")
+    landing.deliver(FIRST_DELIVERY + ["   ", '{"fname": "cut'])
+    landing.deliver(SECOND_DELIVERY)
+    jobs.await_all(jobs.start_enrichment_single_pass(landing.stream(), lookup, f"{base}/out", f"{base}/bad",
+                                                     f"{base}/ck", trigger=NOW))
+    landing.deliver(SECOND_DELIVERY)
+    jobs.await_all(jobs.start_enrichment_single_pass(landing.stream(), lookup, f"{base}/out", f"{base}/bad",
+                                                     f"{base}/ck", trigger=NOW))
+    jobs.await_all(jobs.start_enrichment(landing.stream(), lookup, f"{base}/out2", f"{base}/ck2", f"{base}/bad2", NOW))
+    single = spark.read.parquet(f"{base}/out").drop("batch_id")
+    assert rows(single.collect()) == rows(spark.read.parquet(f"{base}/out2").collect())
+    bad = spark.read.parquet(f"{base}/bad").drop("batch_id")
+    assert rows(bad.collect()) == rows(spark.read.parquet(f"{base}/bad2").collect())
+    assert bad.count() == 2
