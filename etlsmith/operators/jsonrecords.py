@@ -51,7 +51,8 @@ def decode_json(
     with_corrupt = T.StructType(list(schema.fields) + [T.StructField(CORRUPT_COL, T.StringType(), True)])
     payload = F.col(payload_col).cast("string")
     parsed = F.from_json(payload, with_corrupt, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COL})
-    stripped = F.regexp_replace(payload, r"^\s+|\s+$", "")
+    # JSON allows exactly these four whitespace characters around a value.
+    stripped = F.btrim(payload, F.lit(" \t\n\r"))
     is_object = (
         parsed.isNotNull()
         & parsed.getField(CORRUPT_COL).isNull()
