@@ -66,8 +66,6 @@ def remove_header_lines(
     first = df.where(F.col(line_no_col) == 1)
     if has_header is not None:
         first = first.where(has_header)
-    headers = first.select(
-        F.col(file_col).alias("_h_file"), F.col(line_col).alias("_h_line")
-    ).distinct()
+    headers = first.select(F.col(file_col).alias("_h_file"), F.col(line_col).alias("_h_line"))
     cond = (F.col(file_col) == F.col("_h_file")) & (F.col(line_col) == F.col("_h_line"))
     return df.join(headers, cond, "left_anti")
