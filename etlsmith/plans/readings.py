@@ -108,19 +108,25 @@ def save_modes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     readings = _readings(spark, tables_dir)
     run = fresh_dir(spark, "save_modes")
-    results = []
+    failed = {}
     for mode in SAVE_MODES:
         path = f"{run}/{mode}"
         write_files(readings, path, "parquet", mode="error")
-        failed = False
+        failed[mode] = False
         try:
             write_files(readings, path, "parquet", mode=mode)
         except Exception as exc:  # the 'error' mode refuses an existing folder
             if mode != "error" or "already exists" not in str(exc).lower():
                 raise
-            failed = True
-        results.append((mode, spark.read.parquet(path).count(), failed))
-    return spark.createDataFrame(results, "mode string, rows_after bigint, second_failed boolean")
+            failed[mode] = True
+    # One job counts every folder.
+    folders = [spark.read.parquet(f"{run}/{mode}").select(F.lit(mode).alias("mode")) for mode in SAVE_MODES]
+    counted = folders[0]
+    for frame in folders[1:]:
+        counted = counted.unionByName(frame)
+    outcome = spark.createDataFrame(list(failed.items()), "mode string, second_failed boolean")
+    rows_after = counted.groupBy("mode").agg(F.count(F.lit(1)).alias("rows_after"))
+    return rows_after.join(outcome, "mode").select("mode", "rows_after", "second_failed")
 
 
 SAVE_MODES_SQL = """
