@@ -62,6 +62,21 @@ def decode_json(
     return df.withColumn(out_col, parsed).withColumn("_is_object", F.coalesce(is_object, F.lit(False)))
 
 
+def quarantine_kind(payload_col: str = "payload") -> Column:
+    """Why a payload was quarantined: ``blank``, ``not_object`` or ``malformed``.
+
+    ``blank`` is whitespace only; ``not_object`` does not start with ``{``
+    (an array, a bare value, junk); ``malformed`` starts like an object but
+    does not parse as exactly one (truncated, trailing text).
+    """
+    stripped = F.btrim(F.col(payload_col).cast("string"), F.lit(" \t\n\r"))
+    return (
+        F.when(stripped == "", F.lit("blank"))
+        .when(~stripped.startswith("{"), F.lit("not_object"))
+        .otherwise(F.lit("malformed"))
+    )
+
+
 def split_decoded(decoded: DataFrame, out_col: str = "record") -> tuple[DataFrame, DataFrame]:
     """Split a ``decode_json`` result into (objects, quarantine).
 

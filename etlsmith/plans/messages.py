@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from etlsmith.functions.times import parse_timestamp_text
-from etlsmith.operators.jsonrecords import PERSON_MESSAGE_FIELDS, decode_messages
+from etlsmith.operators.jsonrecords import PERSON_MESSAGE_FIELDS, decode_messages, quarantine_kind
 from etlsmith.session import fresh_dir, read_table
 
 ENVELOPE = ("topic", "kafka_partition", "msg_offset")
@@ -28,6 +28,30 @@ JSON_DECODE_MESSAGES_SQL = (
     + " FROM person_messages WHERE " + _OBJECT_SQL
 )
 
+def quarantine_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarantined message payloads counted per topic and kind, to watch producer health.
+
+    Repeated messages count each time.  Kinds: ``blank``, ``not_object``,
+    ``malformed`` (see ``quarantine_kind``).
+    """
+    _, quarantine = decode_messages(read_table(spark, tables_dir, "person_messages"))
+    return quarantine.groupBy("topic", quarantine_kind("payload").alias("kind")).agg(
+        F.count(F.lit(1)).alias("messages")
+    )
+
+
+QUARANTINE_COUNTS_SQL = """
+SELECT topic,
+       CASE WHEN trim(payload, ' ' || chr(9) || chr(10) || chr(13)) = '' THEN 'blank'
+            WHEN NOT starts_with(trim(payload, ' ' || chr(9) || chr(10) || chr(13)), '{') THEN 'not_object'
+            ELSE 'malformed' END AS kind,
+       count(*) AS messages
+FROM person_messages
+WHERE payload IS NOT NULL AND payload <> ''
+  AND NOT coalesce(CASE WHEN json_valid(payload) THEN json_type(payload) = 'OBJECT' END, false)
+GROUP BY ALL
+"""
+
 INTEGER_TEXT = r"^[+-]?[0-9]+$"
 
 

@@ -60,6 +60,7 @@ CASES = [
     (messages.json_decode_messages, messages.JSON_DECODE_MESSAGES_SQL),
     (messages.safe_casts, messages.SAFE_CASTS_SQL),
     (messages.from_records, messages.FROM_RECORDS_SQL),
+    (messages.quarantine_counts, messages.QUARANTINE_COUNTS_SQL),
     (profiles.parse_profile_lines, profiles.PARSE_PROFILE_LINES_SQL),
     (profiles.profile_line_rejects, profiles.PROFILE_LINE_REJECTS_SQL),
     (profiles.keyed_history_profiles, profiles.KEYED_HISTORY_PROFILES_SQL),
