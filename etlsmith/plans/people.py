@@ -13,7 +13,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from etlsmith.functions import times
 from etlsmith.functions.emails import PREFIX_PATTERN, STRICT_PATTERN
+from etlsmith.functions.network import network_label
 from etlsmith.operators import cleansing, dedup, quality
 from etlsmith.session import fresh_dir, read_table, unique_name
 from etlsmith.sinks import tables
@@ -103,6 +105,56 @@ PEOPLE_BY_PRIORITY_SQL = (
 )
 
 
+def priority_changes(
+    spark: SparkSession, tables_dir: str, before: str = "2024-01-01", after: str = "2025-01-01"
+) -> DataFrame:
+    """Cleansed persons whose priority differs between two as-of dates, to plan passport renewals.
+
+    The deduplication does not depend on the as-of date, so the records are
+    cleansed once and scored at both dates side by side; no join is needed.
+    """
+    kept = dedup.deduplicate(cleansing.accepted_rows(read_table(spark, tables_dir, "person_records")),
+                             PERSON_KEYS, ["record_id"])
+    years_before = times.years_until("passport_expire", before)
+    years_after = times.years_until("passport_expire", after)
+    scored = kept.select(
+        *PERSON_KEYS,
+        network_label("ipaddress").alias("network"),
+        years_before.alias("years_left_before"),
+        years_after.alias("years_left_after"),
+        times.expiry_priority(years_before).alias("priority_before"),
+        times.expiry_priority(years_after).alias("priority_after"),
+    )
+    return scored.where(F.col("priority_before") != F.col("priority_after"))
+
+
+PRIORITY_CHANGES_SQL = """
+WITH trimmed AS (
+  SELECT record_id, trim(fname) AS fname, trim(lname) AS lname, trim(emailid) AS emailid,
+         passport_expire, trim(ipaddress) AS ipaddress
+  FROM person_records
+), firsts AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY fname, lname, emailid ORDER BY record_id) AS rn
+    FROM trimmed WHERE regexp_matches(emailid, '""" + PREFIX_PATTERN + """')
+  ) WHERE rn = 1
+), scored AS (
+  SELECT fname, lname, emailid,
+         CASE WHEN regexp_full_match(split_part(ipaddress, '.', 1), '[0-9]+')
+               AND TRY_CAST(split_part(ipaddress, '.', 1) AS INTEGER) BETWEEN 190 AND 199
+              THEN 'BNZ' ELSE 'others' END AS network,
+         round(datediff('day', DATE '2024-01-01', CAST(passport_expire AS DATE)) / 365.0::DOUBLE, 2) AS years_left_before,
+         round(datediff('day', DATE '2025-01-01', CAST(passport_expire AS DATE)) / 365.0::DOUBLE, 2) AS years_left_after
+  FROM firsts
+)
+SELECT *, CASE WHEN years_left_before < 3 THEN 'CRITICAL' ELSE 'LOW' END AS priority_before,
+          CASE WHEN years_left_after < 3 THEN 'CRITICAL' ELSE 'LOW' END AS priority_after
+FROM scored
+WHERE (CASE WHEN years_left_before < 3 THEN 'CRITICAL' ELSE 'LOW' END)
+   <> (CASE WHEN years_left_after < 3 THEN 'CRITICAL' ELSE 'LOW' END)
+"""
+
+
 def clean_people_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw rows, unchanged, that cleansing rejects for a missing or badly formed email."""
     return cleansing.email_rejects(read_table(spark, tables_dir, "person_records"))

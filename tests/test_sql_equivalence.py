@@ -11,6 +11,7 @@ from tests.conftest import assert_same, data_dir, duck
 CASES = [
     (people.clean_people, people.CLEAN_PEOPLE_SQL),
     (people.people_by_priority, people.PEOPLE_BY_PRIORITY_SQL),
+    (people.priority_changes, people.PRIORITY_CHANGES_SQL),
     (people.clean_people_rejects, people.CLEAN_PEOPLE_REJECTS_SQL),
     (people.clean_people_quality, people.CLEAN_PEOPLE_QUALITY_SQL),
     (people.quality_by_source_file, people.QUALITY_BY_SOURCE_FILE_SQL),
