@@ -1,4 +1,4 @@
-"""Dotted timing text parsing against Python's calendar, on random texts."""
+"""Timestamp parsing and the network label against Python versions, on random texts."""
 
 from __future__ import annotations
 
@@ -60,3 +60,23 @@ def test_parsers_match_python(spark):
         assert frac == python_dotted(text, True), text
         assert whole == python_dotted(text, False), text
         assert colons == python_colons(text), text
+
+
+def test_network_label_matches_python(spark):
+    from etlsmith.functions.network import network_label
+
+    rnd = random.Random(9)
+    parts = ["190", "199", "189", "200", "195", "0195", "19", "", " ", "x", "1e2", "+195", "-195", "1955", "٣"]
+    texts = [rnd.choice(["", " "]) + ".".join(rnd.choice(parts) for _ in range(rnd.randint(1, 5))) + rnd.choice(["", " "])
+             for _ in range(400)] + [None]
+
+    def python_label(text):
+        if text is None:
+            return "others"
+        head = text.strip(" ").split(".")[0]
+        ok = re.fullmatch(r"[0-9]+", head) is not None and 190 <= int(head) <= 199
+        return "BNZ" if ok else "others"
+
+    df = spark.createDataFrame([(t,) for t in texts], "ip string")
+    got = [r[0] for r in df.select(network_label("ip")).collect()]
+    assert got == [python_label(t) for t in texts]
