@@ -52,6 +52,23 @@ WHERE payload IS NOT NULL AND payload <> ''
 GROUP BY ALL
 """
 
+_TIMESTAMP_TEXT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
+
+# Decoded messages in the shape of raw person records, numbered in message
+# order (time, topic, partition, offset) so that the earliest message of a
+# person has the lowest record_id.
+MESSAGE_RECORDS_SQL = """
+SELECT row_number() OVER (ORDER BY msg_time, topic, kafka_partition, msg_offset) AS record_id,
+       fname, lname, principal, email AS emailid, mobile,
+       CASE WHEN regexp_matches(passport_make_date, '""" + _TIMESTAMP_TEXT + """')
+            THEN TRY_CAST(passport_make_date AS TIMESTAMP) END AS passport_make,
+       CASE WHEN regexp_matches(passport_expiry_date, '""" + _TIMESTAMP_TEXT + """')
+            THEN TRY_CAST(passport_expiry_date AS TIMESTAMP) END AS passport_expire,
+       ipaddress
+FROM (SELECT msg_time, topic, kafka_partition, msg_offset, """ + ", ".join(
+    f"json_extract_string(payload, '$.{f}') AS {f}" for f in PERSON_MESSAGE_FIELDS
+) + " FROM person_messages WHERE " + _OBJECT_SQL + ")"
+
 INTEGER_TEXT = r"^[+-]?[0-9]+$"
 
 

@@ -17,8 +17,11 @@ from etlsmith.functions import times
 from etlsmith.functions.emails import PREFIX_PATTERN, STRICT_PATTERN
 from etlsmith.functions.network import network_label
 from etlsmith.operators import cleansing, dedup, quality
+from etlsmith.operators.jsonrecords import decode_messages
+from etlsmith.plans.messages import MESSAGE_RECORDS_SQL
 from etlsmith.session import fresh_dir, read_table, unique_name
 from etlsmith.sinks import tables
+from etlsmith.streaming.people import ORDER_FIELDS, as_person_records
 
 PERSON_KEYS = ["fname", "lname", "emailid"]
 
@@ -155,6 +158,53 @@ WHERE (CASE WHEN years_left_before < 3 THEN 'CRITICAL' ELSE 'LOW' END)
 """
 
 
+def reconcile_batch_and_stream(spark: SparkSession, tables_dir: str, as_of: str = "2024-01-01") -> DataFrame:
+    """Compare people cleansed from intake files with the same rules applied to the message topic.
+
+    Both sides are cleansed (the topic side keeps each person's earliest
+    message) and joined on the person key, which is unique on each side, so
+    the join has no hot keys.  One row per status with its person count:
+    ``same``, ``different`` (any published column differs), ``batch_only``
+    and ``stream_only``.
+    """
+    batch = cleansing.clean_people(read_table(spark, tables_dir, "person_records"), as_of)
+    rows, _ = decode_messages(read_table(spark, tables_dir, "person_messages"))
+    stream = cleansing.clean_people(as_person_records(rows), as_of, order_by=ORDER_FIELDS)
+    values = [c for c in cleansing.CLEAN_COLUMNS if c not in PERSON_KEYS]
+    left = batch.select(*PERSON_KEYS, F.lit(True).alias("_in_batch"), *[F.col(c).alias(f"b_{c}") for c in values])
+    right = stream.select(*[F.col(k).alias(f"s_{k}") for k in PERSON_KEYS], F.lit(True).alias("_in_stream"),
+                          *[F.col(c).alias(f"s_{c}") for c in values])
+    joined = left.join(right, [left[k].eqNullSafe(right[f"s_{k}"]) for k in PERSON_KEYS], "full_outer")
+    same = F.lit(True)
+    for c in values:
+        same = same & F.col(f"b_{c}").eqNullSafe(F.col(f"s_{c}"))
+    status = (
+        F.when(F.col("_in_stream").isNull(), F.lit("batch_only"))
+        .when(F.col("_in_batch").isNull(), F.lit("stream_only"))
+        .when(same, F.lit("same"))
+        .otherwise(F.lit("different"))
+    )
+    return joined.groupBy(status.alias("status")).agg(F.count(F.lit(1)).alias("people"))
+
+
+def _reconcile_sql() -> str:
+    body = CLEAN_PEOPLE_SQL.strip()[len("WITH"):]
+    stream = "WITH person_records AS (" + MESSAGE_RECORDS_SQL + ")," + body
+    values = [c for c in cleansing.CLEAN_COLUMNS if c not in PERSON_KEYS]
+    on = " AND ".join(f"b.{k} IS NOT DISTINCT FROM s.{k}" for k in PERSON_KEYS)
+    same = " AND ".join(f"b.{c} IS NOT DISTINCT FROM s.{c}" for c in values)
+    return f"""
+SELECT CASE WHEN s.emailid IS NULL THEN 'batch_only' WHEN b.emailid IS NULL THEN 'stream_only'
+            WHEN {same} THEN 'same' ELSE 'different' END AS status,
+       count(*) AS people
+FROM ({CLEAN_PEOPLE_SQL}) b FULL OUTER JOIN ({stream}) s ON {on}
+GROUP BY 1
+"""
+
+
+RECONCILE_BATCH_AND_STREAM_SQL = _reconcile_sql()
+
+
 def clean_people_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw rows, unchanged, that cleansing rejects for a missing or badly formed email."""
     return cleansing.email_rejects(read_table(spark, tables_dir, "person_records"))

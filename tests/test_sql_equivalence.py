@@ -12,6 +12,7 @@ CASES = [
     (people.clean_people, people.CLEAN_PEOPLE_SQL),
     (people.people_by_priority, people.PEOPLE_BY_PRIORITY_SQL),
     (people.priority_changes, people.PRIORITY_CHANGES_SQL),
+    (people.reconcile_batch_and_stream, people.RECONCILE_BATCH_AND_STREAM_SQL),
     (people.clean_people_rejects, people.CLEAN_PEOPLE_REJECTS_SQL),
     (people.clean_people_quality, people.CLEAN_PEOPLE_QUALITY_SQL),
     (people.quality_by_source_file, people.QUALITY_BY_SOURCE_FILE_SQL),
