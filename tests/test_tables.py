@@ -104,3 +104,14 @@ def test_json_lines_rows_and_quarantine(spark, tmp_path):
     assert got[0] == ("a.json", "Ada ", 35, 170.5, dt.date(2019, 5, 29), dt.datetime(2019, 5, 29, 23, 15, 17, 1))
     assert got[1][1:] == ("Bo", None, None, None, dt.datetime(2019, 5, 29))
     assert sorted(r.line for r in bad.collect()) == ['[1, 2]', '{"fname": "Cy", "age": 1']
+
+
+def test_file_names_relative_to_a_root_with_a_repeated_folder_name(spark, tmp_path):
+    from etlsmith.sources.files import read_delimited
+
+    root = tmp_path / "files" / "run" / "files"
+    (root / "landing").mkdir(parents=True)
+    (root / "landing" / "a.txt").write_text("x y\n")
+    for given in (str(root), f"file://{root}", f"file:{root}"):
+        got = read_delimited(spark, given, " ", [("a", "string"), ("b", "string")], header=False).collect()
+        assert [tuple(r) for r in got] == [("landing/a.txt", "x", "y")]
