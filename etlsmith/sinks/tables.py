@@ -27,6 +27,13 @@ def _literal(value) -> str:
     return str(value)
 
 
+def _make_folder(spark: SparkSession, location: str) -> None:
+    """Create the table's folder up front, so declaring the table finds it."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(location)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(path)
+
+
 def drop_table(spark: SparkSession, name: str, if_exists: bool = True) -> None:
     spark.sql(f"DROP TABLE {'IF EXISTS ' if if_exists else ''}{_quote(name)}")
 
@@ -50,6 +57,7 @@ def create_table(
     if parts:
         sql += " PARTITIONED BY (" + ", ".join(f"`{p}`" for p in parts) + ")"
     if location:
+        _make_folder(spark, location)
         sql += f" LOCATION {_literal(location)}"
     sql += f" OPTIONS ('partitionOverwriteMode' '{overwrite_mode}')"
     spark.sql(sql)
