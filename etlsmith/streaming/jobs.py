@@ -43,7 +43,9 @@ def await_all(queries: list[StreamingQuery]) -> None:
             raise RuntimeError(f"stream {q.name or q.id} failed: {q.exception()}")
 
 
-def _quarantine(quarantine_rows: DataFrame, path: str | None, checkpoint: str, trigger: str | None):
+def _quarantine(
+    quarantine_rows: DataFrame, path: str | None, checkpoint: str, trigger: str | None
+) -> list[StreamingQuery]:
     if path is None:
         return []
     return [to_files(quarantine_rows, path, side_checkpoint(checkpoint, "quarantine"), trigger=trigger)]

@@ -10,6 +10,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from etlsmith.functions.emails import strict_ok
 from etlsmith.functions.times import parse_timestamp_text
@@ -159,7 +160,7 @@ def publish_changes(
     point_table_at(spark, table, rows.schema, path)
 
 
-def point_table_at(spark: SparkSession, table: str, schema, location: str) -> None:
+def point_table_at(spark: SparkSession, table: str, schema: T.StructType, location: str) -> None:
     """Re-declare external table ``table`` over the snapshot at ``location``.
 
     Dropping an external table removes only its catalog entry; the files of
