@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
@@ -25,11 +25,11 @@ def register_sql_function(
 
 def register_python_function(
     spark: SparkSession, name: str, fn: Callable, return_type: DataType | str = "string"
-):
+) -> Callable[..., Column]:
     """Register ``fn`` for SQL under ``name``; the returned callable also works on columns."""
     return spark.udf.register(name, F.udf(fn, return_type, useArrow=True))
 
 
-def apply_function(fn: Callable, return_type: DataType | str = "string"):
+def apply_function(fn: Callable, return_type: DataType | str = "string") -> Callable[..., Column]:
     """Wrap a Python function as an Arrow-batched column function."""
     return F.udf(fn, return_type, useArrow=True)

@@ -9,13 +9,16 @@ checkpoint, because a new checkpoint restarts batch ids.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from etlsmith.operators import keyed
 from etlsmith.streaming.sinks import to_batches
 
 
-def log_writer(log_path: str):
+def log_writer(log_path: str) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` handler writing a batch's accepted lines to ``log_path/batch_id=N``."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -25,7 +28,9 @@ def log_writer(log_path: str):
     return write
 
 
-def start_profile_log(lines: DataFrame, log_path: str, checkpoint: str, trigger: str | None = "10 seconds"):
+def start_profile_log(
+    lines: DataFrame, log_path: str, checkpoint: str, trigger: str | None = "10 seconds"
+) -> StreamingQuery:
     """Start the stream that keeps the version log of profile lines."""
     return to_batches(lines, log_writer(log_path), checkpoint, trigger=trigger)
 
