@@ -87,7 +87,9 @@ def _index(size: int, percent: int, frequent: np.ndarray):
 
     def common(codes: np.ndarray) -> np.ndarray:
         hit = flags[codes >> np.uint64(44)]
-        hit[hit] = np.isin(codes[hit], frequent)
+        near = codes[hit]
+        if len(near):
+            hit[hit] = frequent[np.minimum(np.searchsorted(frequent, near), len(frequent) - 1)] == near
         return hit
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
