@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from etlsmith.llm.jaccard import jaccard_groups
+from etlsmith.llm.quality import judged
 from etlsmith.llm.repeats import remove_repeats
+from etlsmith.llm.toxicity import scored
 from etlsmith.session import read_table
 
 
@@ -19,3 +21,16 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words that each document repeats from earlier ones, and a digest of what is left."""
     cut = remove_repeats(read_table(spark, tables_dir, "documents"))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Text counts of each document and whether it passes the quality rules."""
+    rows = judged(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
+    return rows.select("doc_id", *(F.col("counts")[c].alias(c) for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")), "base_failed", "kept")
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity score of each document, learned from two thirds of the labels."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    rows = scored(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels").where(~held_out))
+    return rows.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
