@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from etlsmith.llm.archives import archived
 from etlsmith.llm.jaccard import jaccard_groups
+from etlsmith.llm.pages import extracted
 from etlsmith.llm.quality import judged
 from etlsmith.llm.repeats import remove_repeats
 from etlsmith.llm.toxicity import scored
@@ -34,3 +36,13 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
     rows = scored(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels").where(~held_out))
     return rows.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main text of each web page."""
+    return extracted(read_table(spark, tables_dir, "pages")).select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def page_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records of the archives that the web pages are written to, read back."""
+    return archived(read_table(spark, tables_dir, "pages"))
