@@ -23,22 +23,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from etlsmith.llm.stages import membership, settled
-from etlsmith.llm.words import mix, pieces, read_words, sequence_codes, windows
+from etlsmith.llm.words import mix, pieces, read_words, sequence_codes, smallest, windows
 
 SEED_WORDS = 16
 RUN = "key long, code long, id long, at int, n int, gone boolean"
 
 
-def _smallest(codes: np.ndarray, span: int) -> np.ndarray:
-    """The least of every ``span`` neighbouring codes."""
-    wide = 1
-    while 2 * wide <= span:
-        codes = np.minimum(codes[: len(codes) - wide], codes[wide:])
-        wide *= 2
-    rest = span - wide
-    return np.minimum(codes[: len(codes) - rest], codes[rest:]) if rest else codes
-
-
 def _rows(found: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
     """Runs of a batch.  Of equal stretches only the first document's go on to be compared with others."""
     key, code, owner, at, n = (np.concatenate(x) for x in zip(*found))
@@ -65,7 +55,7 @@ def _runs(length: int):
                 if not len(start):
                     continue
                 grams = sequence_codes(words, np.arange(len(words.code) - gram + 1), gram)
-                seed = _smallest(grams, length - gram + 1)[start]
+                seed = smallest(grams, length - gram + 1)[start]
                 first = np.flatnonzero(np.append(True, (seed[1:] != seed[:-1]) | (owner[1:] != owner[:-1])))
                 n = np.diff(np.append(first, len(start)))
                 begin, owner = start[first], owner[first]

@@ -46,7 +46,7 @@ def powers(factor: int, n: int) -> np.ndarray:
     return known[:n]
 
 
-def _joined(codes: np.ndarray, factor: int, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+def joined(codes: np.ndarray, factor: int, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     """Hash of each stretch ``codes[start:end]``, wherever it stands."""
     total = np.zeros(len(codes) + 1, np.uint64)
     np.cumsum(codes * powers(factor, len(codes)), out=total[1:])
@@ -110,13 +110,13 @@ def read_words(texts: pa.Array, lower: bool = False) -> Words:
     tails = offsets[1:][np.diff(offsets) > 0] - 1
     finishes[tails] = inside[1:-1][tails]
     start, end = np.flatnonzero(begins), np.flatnonzero(finishes) + 1
-    code = _joined(_BYTE_CODE[data], _FACTOR, start, end)
+    code = joined(_BYTE_CODE[data], _FACTOR, start, end)
     return Words(data, offsets, np.searchsorted(start, offsets), start, end, code)
 
 
 def sequence_codes(words: Words, start: np.ndarray, length: np.ndarray | int) -> np.ndarray:
     """Hash of the ``length`` words from each position in ``start``."""
-    return _joined(words.code, _GRAM, start, start + length)
+    return joined(words.code, _GRAM, start, start + length)
 
 
 def windows(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -124,3 +124,13 @@ def windows(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     counts = np.maximum(words.counts() - size + 1, 0)
     owner = np.repeat(np.arange(len(counts)), counts)
     return words.first[:-1][owner] + runs(counts), owner
+
+
+def smallest(codes: np.ndarray, span: int) -> np.ndarray:
+    """The least of every ``span`` neighbouring codes."""
+    wide = 1
+    while 2 * wide <= span:
+        codes = np.minimum(codes[: len(codes) - wide], codes[wide:])
+        wide *= 2
+    rest = span - wide
+    return np.minimum(codes[: len(codes) - rest], codes[rest:]) if rest else codes
