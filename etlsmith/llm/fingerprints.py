@@ -20,7 +20,7 @@ from pyspark.sql.types import DoubleType, StringType
 
 from etlsmith.llm.words import joined, mix, pieces, runs, smallest, text_bytes
 
-WIDTH, STRETCH, VOTES = 32, 32, 8
+WIDTH, STRETCH, VOTES = 32, 16, 4
 SHORT_TEXT, SHORT_WIDTH = 96, 8
 KINDS = 256
 FILTER_BYTES, PER_FILTER, BITS_EACH = 256, 160, 5
@@ -106,8 +106,8 @@ def likeness(a: str, b: str) -> float:
     for i, own in enumerate(a):
         shared = np.bitwise_count(own & b).sum(1, dtype=np.int64)
         chance = bits_a[i] * bits_b / (8 * FILTER_BYTES)
-        best[i] = np.clip((shared - chance) / np.maximum(np.minimum(bits_a[i], bits_b) - chance, 1), 0, 1).max()
-    return float((best * bits_a).sum() / max(bits_a.sum(), bits_b.sum()) if len(b) > len(a) + 1 else np.average(best, weights=bits_a))
+        best[i] = np.clip((shared - chance) / np.maximum(np.maximum(bits_a[i], bits_b) - chance, 1), 0, 1).max()
+    return float((best * bits_a).sum() / bits_b.sum()) if bits_b.sum() > bits_a.sum() else float(np.average(best, weights=bits_a))
 
 
 def _kinds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from etlsmith.llm.archives import archived
 from etlsmith.llm.jaccard import jaccard_groups
+from etlsmith.llm.packing import packed, token_counts
 from etlsmith.llm.pages import extracted
+from etlsmith.llm.pieces import Vocabulary, segmented
 from etlsmith.llm.quality import judged
 from etlsmith.llm.repeats import remove_repeats
 from etlsmith.llm.toxicity import scored
@@ -46,3 +50,16 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records of the archives that the web pages are written to, read back."""
     return archived(read_table(spark, tables_dir, "pages"))
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Training sequences of 1,024 to 8,192 tokens that hold all documents.  The vocabulary is in TOKENIZER_DIR."""
+    docs = read_table(spark, tables_dir, "documents")
+    return packed(docs.select("doc_id", token_counts(os.environ["TOKENIZER_DIR"])(F.col("text")).alias("n_tokens")))
+
+
+def dropout_segmentations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pieces of each document under merge dropout, as a count and a hash, and whether they decode to its text."""
+    vocabulary = Vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    rows = segmented(read_table(spark, tables_dir, "documents"), vocabulary)
+    return rows.select("doc_id", F.size("pieces").cast("long").alias("n_pieces"), F.xxhash64("pieces").alias("pieces_hash"), "lossless")
