@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from etlsmith.llm.stages import membership, settled
-from etlsmith.llm.words import mix, pieces, read_words, sequence_codes, windows
+from etlsmith.llm.words import pieces, read_words, sequence_codes, windows
 
 #: Letters that a digit or mark is used for.
 LOOKS_LIKE = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g", "@": "a", "$": "s", "!": "il", "|": "il", "+": "t", "€": "e", "(": "c", "*": "aeiou", "#": "h"}
@@ -33,6 +33,7 @@ STRETCHED = re.compile(r"(\w)\1\1")
 EDGE = ".,;:!?\"'()[]{}«»“”…%&*#$|<>"
 BEGINNINGS = (4, 5, 6)
 MAX_LETTERS = 40
+SKETCH = 8
 
 
 class Letters:
@@ -117,16 +118,14 @@ def character_model(docs: DataFrame, size: int = 200_000) -> Letters:
 
 
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Adds the least hash of five words in a row, which most edited copies share."""
+    """Adds the least hashes of five words in a row, of which edited copies share some."""
     for batch in batches:
         for part in pieces(batch, "text"):
             words = read_words(part.column("text"))
-            start, owner = windows(words, 5)
-            least = np.full(part.num_rows, np.uint64(2**64 - 1))
-            np.minimum.at(least, owner, sequence_codes(words, start, 5))
-            short = words.counts() < 5
-            least[short] = mix(np.arange(part.num_rows))[short]
-            yield pa.RecordBatch.from_arrays([part.column("text"), part.column("toxic"), pa.array(least.view(np.int64))], ["text", "toxic", "sketch"])
+            codes = sequence_codes(words, windows(words, 5)[0], 5).view(np.int64)
+            at = np.append(0, np.cumsum(np.maximum(words.counts() - 4, 0)))
+            least = [np.unique(codes[a:b])[:SKETCH] for a, b in zip(at, at[1:])]
+            yield pa.RecordBatch.from_arrays([*(part.column(c) for c in ("id", "text", "toxic")), pa.array(least, pa.list_(pa.int64()))], ["id", "text", "toxic", "sketch"])
 
 
 def _seen(letters: Letters):
@@ -154,8 +153,11 @@ def learned(docs: DataFrame, labels: DataFrame, letters: Letters, sample: int =
     labels = labels.where("toxic is not null and id is not null")
     part = min(1.0, sample / max(labels.count(), 1))
     labels = settled(labels.where(F.pmod(F.xxhash64("id"), F.lit(1 << 20)) < int(part * (1 << 20))).dropDuplicates(["id"]), "labels")
-    texts = docs.where(membership(labels, "id")(F.col("id"))).join(labels, "id").select("text", F.col("toxic").cast("int").alias("toxic"))
-    texts = texts.mapInArrow(_sketch, "text string, toxic int, sketch long").dropDuplicates(["sketch", "toxic"]).select("text", "toxic")
+    texts = docs.where(membership(labels, "id")(F.col("id"))).join(labels, "id").select("id", "text", F.col("toxic").cast("int").alias("toxic"))
+    texts = settled(texts.mapInArrow(_sketch, "id long, text string, toxic int, sketch array<long>"), "examples")
+    shared = texts.select("id", "toxic", F.explode("sketch").alias("code"))
+    copies = shared.join(shared.groupBy("code", "toxic").agg(F.min("id").alias("first")), ["code", "toxic"]).where("first < id").select("id").distinct()
+    texts = texts.join(copies, "id", "left_anti").select("text", "toxic")
     counts = (
         texts.mapInArrow(_seen(letters), "feature string, toxic int, n long").groupBy("feature")
         .agg(F.coalesce(F.sum(F.when(F.col("toxic") > 0, F.col("n"))), F.lit(0)).alias("bad"), F.sum("n").alias("n"))
@@ -167,7 +169,7 @@ def learned(docs: DataFrame, labels: DataFrame, letters: Letters, sample: int =
     usual = total.bad / total.n
     share = (F.col("bad") + 0.5) / (F.col("n") + 1)
     surprise = F.col("bad") * F.log(share / usual) + (F.col("n") - F.col("bad")) * F.log((1 - share) / (1 - usual))
-    marked = counts.where((F.col("feature") != "") & (share >= 0.8) & (surprise > log(max(counts.count(), 1)) + 2))
+    marked = counts.where((F.col("feature") != "") & (share >= 0.9) & (surprise > log(max(counts.count(), 1)) + 2))
     return {r.feature: r.share for r in marked.select("feature", share.alias("share"), surprise.alias("surprise")).orderBy(F.desc("surprise"), "feature").limit(most).collect()}
 
 
