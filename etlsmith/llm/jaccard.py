@@ -26,11 +26,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from etlsmith.llm.stages import connected, membership, settled
-from etlsmith.llm.words import pieces, read_words, sequence_codes, windows
+from etlsmith.llm.words import pieces, read_words, runs, sequence_codes, windows
 
 BITMAP_BITS = 1024
 FREQUENT_SHINGLES = 1 << 16
 TILE_ROWS = 1024
+PAIRS_AT_ONCE = 1 << 18
 
 
 def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
@@ -129,7 +130,10 @@ def could_link(a: np.ndarray, b: np.ndarray, n_a: np.ndarray, n_b: np.ndarray, p
 
 
 def _bitmaps(column: pa.Array) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), np.uint64).reshape(len(column), -1)
+    """Bitmaps of one width, a row each."""
+    held, width = column.buffers()[2], BITMAP_BITS // 8
+    first = column.offset * width if len(column) == 0 else np.frombuffer(column.buffers()[1], np.int32)[column.offset]
+    return np.frombuffer(held, np.uint8)[first : first + len(column) * width].view(np.uint64).reshape(len(column), -1) if len(column) else np.empty((0, width // 8), np.uint64)
 
 
 def _promising(percent: int):
@@ -148,17 +152,22 @@ def _tiles(percent: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for names, parts, sizes, bits, sides in zip(*(batch.column(c) for c in ("names", "components", "sizes", "bitmaps", "sides"))):
-                names, parts, n, sides = (np.array(x.values) for x in (names, parts, sizes, sides))
-                maps = _bitmaps(bits.values)
-                left, right = np.flatnonzero(sides <= 1), np.flatnonzero(sides >= 1)
-                pairs = [np.empty((0, 2), np.int64)]
-                for i in left:
-                    others = right[(parts[right] != parts[i]) & ((sides[right] != sides[i]) | (sides[i] == 1) & (right > i))]
-                    others = others[could_link(maps[i], maps[others], n[i], n[others], percent)]
-                    pairs.append(np.stack([np.full(len(others), names[i]), names[others]], 1))
-                found = np.concatenate(pairs)
-                yield pa.RecordBatch.from_pydict({"a": pa.array(found.min(1, initial=2**63 - 1)), "b": pa.array(found.max(1, initial=-(2**63)))})
+            if not batch.num_rows:
+                continue
+            names, parts, n, sides = (batch.column(c).flatten().to_numpy() for c in ("names", "components", "sizes", "sides"))
+            maps = _bitmaps(batch.column("bitmaps").flatten())
+            sizes = np.array(batch.column("names").value_lengths())
+            after = np.repeat(np.cumsum(sizes), sizes) - np.arange(len(names)) - 1
+            part = np.cumsum(after) // PAIRS_AT_ONCE
+            for rows in np.split(np.arange(len(names)), np.flatnonzero(np.diff(part)) + 1):
+                left = np.repeat(rows, after[rows])
+                right = left + 1 + runs(after[rows])
+                near = 100 * np.minimum(n[left], n[right]) >= percent * np.maximum(n[left], n[right])
+                apart = near & (parts[left] != parts[right]) & ((sides[left] != sides[right]) | (sides[left] == 1))
+                left, right = left[apart], right[apart]
+                keep = could_link(maps[left], maps[right], n[left], n[right], percent)
+                a, b = names[left[keep]], names[right[keep]]
+                yield pa.RecordBatch.from_pydict({"a": pa.array(np.minimum(a, b)), "b": pa.array(np.maximum(a, b))})
 
     return run
 
