@@ -13,7 +13,7 @@ def _col(c: Column | str) -> Column:
 def first_octet(c: Column | str) -> Column:
     """The trimmed address up to its first dot, as an int; NULL unless all digits."""
     head = F.substring_index(F.trim(_col(c)), ".", 1)
-    return F.when(head.rlike(r"^[0-9]+$"), head.try_cast("int"))
+    return F.when(head.rlike(r"^[0-9]+\z"), head.try_cast("int"))
 
 
 def network_label(

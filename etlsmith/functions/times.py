@@ -53,14 +53,14 @@ def normalize_seconds(c: Column | str) -> Column:
 
 
 # 'yyyy-MM-dd HH:mm:ss.SSSSSS', exactly six fraction digits.
-TIMESTAMP_MICROS_TEXT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\.\d{6}$"
+TIMESTAMP_MICROS_TEXT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\.\d{6}\z"
 # 'yyyy-MM-dd HH:mm:ss' with an optional fraction of up to six digits.
-TIMESTAMP_TEXT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
+TIMESTAMP_TEXT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?\z"
 # The same, where the time of day may also be missing (read as midnight).
-TIMESTAMP_OR_DATE_TEXT = r"^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2}(\.\d{1,6})?)?$"
-DATE_TEXT = r"^\d{4}-\d{2}-\d{2}$"
+TIMESTAMP_OR_DATE_TEXT = r"^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2}(\.\d{1,6})?)?\z"
+DATE_TEXT = r"^\d{4}-\d{2}-\d{2}\z"
 # Dotted timing text 'yyyy-MM-dd HH.mm.ss.F' with F exactly 3 or 6 digits.
-DOTTED_TIMING_TEXT = r"^(\d{4}-\d{2}-\d{2}) (\d{2})\.(\d{2})\.(\d{2})\.(\d{3}|\d{6})$"
+DOTTED_TIMING_TEXT = r"^(\d{4}-\d{2}-\d{2}) (\d{2})\.(\d{2})\.(\d{2})\.(\d{3}|\d{6})\z"
 
 
 def parse_timestamp_text(c: Column | str, allow_date_only: bool = False) -> Column:
@@ -105,7 +105,7 @@ def zone_id(name: Column | str) -> Column:
     expr = None
     for short, full in ZONE_IDS.items():
         expr = F.when(name == short, F.lit(full)) if expr is None else expr.when(name == short, F.lit(full))
-    return expr.when(name.rlike(r"^([A-Za-z_]+(/[A-Za-z0-9_+-]+)+|UTC)$"), name)
+    return expr.when(name.rlike(r"^([A-Za-z_]+(/[A-Za-z0-9_+-]+)+|UTC)\z"), name)
 
 
 def wall_time_to_utc(ts: Column | str, zone: Column | str) -> Column:

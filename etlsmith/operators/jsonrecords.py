@@ -50,7 +50,10 @@ def decode_json(
     """
     with_corrupt = T.StructType(list(schema.fields) + [T.StructField(CORRUPT_COL, T.StringType(), True)])
     payload = F.col(payload_col).cast("string")
-    parsed = F.from_json(payload, with_corrupt, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COL})
+    parsed = F.from_json(payload, with_corrupt, {
+        "mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COL,
+        "allowSingleQuotes": "false", "allowNonNumericNumbers": "false",
+    })
     # JSON allows exactly these four whitespace characters around a value.
     stripped = F.btrim(payload, F.lit(" \t\n\r"))
     is_object = (
@@ -58,6 +61,9 @@ def decode_json(
         & parsed.getField(CORRUPT_COL).isNull()
         & stripped.startswith("{")
         & stripped.endswith("}")
+        # The parser stops after the first value.  Text after it can't fit both into an array and into an object.
+        & (F.json_array_length(F.concat(F.lit("["), stripped, F.lit("]"))) == 1)
+        & (F.size(F.json_object_keys(F.concat(F.lit('{"a":'), stripped, F.lit("}")))) == 1)
     )
     return df.withColumn(out_col, parsed).withColumn("_is_object", F.coalesce(is_object, F.lit(False)))
 

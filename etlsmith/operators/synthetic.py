@@ -25,18 +25,11 @@ LAST_NAMES = (
     "Kessby", "Lorwood", "Marwood", "Norby", "Orrby", "Pellby", "Quarby", "Ravford",
     "Stanwood", "Thornford", "Udby",
 )
-# Email suffixes appended to 'fname_lname'.  The first 13 pass the batch email
-# rule; the last 6 fail it: two with '@@', one without '@', one each with
-# '#', '@#' and '##'.
-EMAIL_SUFFIXES = (
-    "@mail.example.com", "@post.example.com", "@inbox.example.org", "@webmail.example.net",
-    "@corp.example.com", "@news.example.com", "@letters.example.com", "@ymail.example.org",
-    "@consult.example.com", "@bank.example.co.nz", "@quickmail.example.in",
-    "@outpost.example.com", "@mail.example.co.uk",
-    "@@post.example.com", "@@inbox.example.org", "webmail.example.net", "#corp.example.com",
-    "@#consult.example.com", "##corp.example.com",
-)
-BAD_EMAIL_SUFFIXES = EMAIL_SUFFIXES[13:]
+# Email suffixes appended to 'fname_lname': 13 that the batch email rule accepts, and
+# 6 that it rejects for a doubled '@' (twice), no '@', '#', '@#' and '##'.
+GOOD_EMAIL_SUFFIXES = tuple(f"@host{i:02}.example.com" for i in range(13))
+BAD_EMAIL_SUFFIXES = tuple(f"{mark}host{i:02}.example.com" for i, mark in enumerate(("@@", "@@", "", "#", "@#", "##")))
+EMAIL_SUFFIXES = GOOD_EMAIL_SUFFIXES + BAD_EMAIL_SUFFIXES
 
 PEOPLE_COLUMNS = (
     "id", "fname", "lname", "principal", "emailid", "mobile",

@@ -3,9 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from etlsmith.operators import cleansing
 from etlsmith.operators.synthetic import generate_people as generate, write_people
 from etlsmith.session import fresh_dir, read_table
 
@@ -28,18 +26,3 @@ def generate_people(
     people = generate(spark, n, seed, as_of)
     write_people(people, f"{fresh_dir(spark, 'generate_people')}/{layout}", layout)
     return people
-
-
-def clean_generated_people(
-    spark: SparkSession, tables_dir: str, n: int | None = None, seed: int = 42, as_of: str = "2024-01-01"
-) -> DataFrame:
-    """Generate dirty rows at the scale of ``person_records``, cleanse them, count per partition.
-
-    The generated ids serve as record ids, so deduplication keeps the lowest
-    id per person, as it does for intake rows.
-    """
-    if n is None:
-        n = read_table(spark, tables_dir, "person_records").count()
-    raw = generate(spark, n, seed, as_of).withColumnRenamed("id", "record_id")
-    cleaned = cleansing.clean_people(raw, as_of)
-    return cleaned.groupBy("network", "priority").agg(F.count(F.lit(1)).alias("people"))

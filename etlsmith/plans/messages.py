@@ -69,7 +69,7 @@ FROM (SELECT msg_time, topic, kafka_partition, msg_offset, """ + ", ".join(
     f"json_extract_string(payload, '$.{f}') AS {f}" for f in PERSON_MESSAGE_FIELDS
 ) + " FROM person_messages WHERE " + _OBJECT_SQL + ")"
 
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 
 
 def safe_casts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -44,15 +44,16 @@ def publish_clean_people(
     location: str,
     quarantine: str,
     as_of: str | dt.date = "2024-01-01",
+    run: str = "intake",
 ) -> DataFrame:
     """Run the cleansing pipeline on ``raw`` and publish it; returns the published table.
 
-    Rejected rows are appended, unchanged and with a reason, to the
-    ``quarantine`` folder.  The table is declared if absent, partitioned by
+    Rejected rows are written, unchanged and with a reason, to the folder
+    ``run`` in ``quarantine``; repeating a run replaces its rejects.  The table is declared if absent, partitioned by
     ``(network, priority)``; re-running with the same input leaves it as it
     was, and partitions that get no rows keep theirs.
     """
-    cleansing.email_rejects(raw).write.mode("append").parquet(quarantine)
+    cleansing.email_rejects(raw).write.mode("overwrite").parquet(f"{quarantine}/{run}")
     cleaned = cleansing.clean_people(raw, as_of)
     tables.create_table(spark, table, cleaned.schema, cleansing.PARTITION_COLUMNS, location=location)
     tables.overwrite_partitions(cleaned, table)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from etlsmith.operators.cleansing import trim_strings
 from etlsmith.session import fresh_dir, read_table, unique_name
 from etlsmith.sinks import tables
 from etlsmith.sinks.files import write_files
@@ -55,8 +56,9 @@ CSV_OPTIONS = {
     "dateFormat": "yyyy-MM-dd",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
     "timestampFormat": "yyyy-MM-dd HH:mm:ss",
-    "ignoreLeadingWhiteSpace": "true",
-    "ignoreTrailingWhiteSpace": "true",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "escape": '"',
 }
 
 
@@ -65,10 +67,10 @@ def csv_writer_options(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = f"{fresh_dir(spark, 'csv_writer_options')}/measurements"
     cols = [f.split()[0] for f in CSV_COLUMNS.split(", ")]
     write_files(
-        _measurements(spark, tables_dir).select(*cols), path, "csv", mode="overwrite",
+        trim_strings(_measurements(spark, tables_dir).select(*cols)), path, "csv", mode="overwrite",
         header="true", sep="|", compression="gzip", **CSV_OPTIONS,
     )
-    return read_csv(spark, path, CSV_COLUMNS, sep="|", header=True, **CSV_OPTIONS)
+    return read_csv(spark, path, CSV_COLUMNS, sep="|", header=True, multiLine="true", **CSV_OPTIONS)
 
 
 CSV_WRITER_OPTIONS_SQL = """

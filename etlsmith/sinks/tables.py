@@ -9,7 +9,9 @@ partitions that receive rows, and untouched partitions keep their data;
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Mapping, Sequence
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -24,6 +26,10 @@ def _quote(name: str) -> str:
 def _literal(value) -> str:
     if isinstance(value, str):
         return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    if isinstance(value, dt.datetime):
+        return f"TIMESTAMP'{value}'"
+    if isinstance(value, dt.date):
+        return f"DATE'{value}'"
     return str(value)
 
 
@@ -103,17 +109,18 @@ def recover_partitions(spark: SparkSession, name: str) -> None:
     spark.catalog.recoverPartitions(name)
 
 
-def add_partition(spark: SparkSession, name: str, spec: Mapping[str, object]) -> None:
-    """Register one partition whose folder was written directly."""
+def add_partition(spark: SparkSession, name: str, spec: Mapping[str, object], folder: str | None = None) -> None:
+    """Register one partition whose folder was written directly, under the table or in ``folder``."""
     where = ", ".join(f"`{k}` = {_literal(v)}" for k, v in spec.items())
-    spark.sql(f"ALTER TABLE {_quote(name)} ADD IF NOT EXISTS PARTITION ({where})")
+    at = f" LOCATION {_literal(folder)}" if folder else ""
+    spark.sql(f"ALTER TABLE {_quote(name)} ADD IF NOT EXISTS PARTITION ({where}){at}")
 
 
 def load_partition(df: DataFrame, name: str, location: str, spec: Mapping[str, object], fmt: str = "parquet") -> None:
     """Write files for one partition straight into its ``k=v`` folder, then register it."""
-    folder = location.rstrip("/") + "/" + "/".join(f"{k}={v}" for k, v in spec.items())
+    folder = location.rstrip("/") + "/" + "/".join(f"{k}={quote(str(v), safe=' -_.,+@')}" for k, v in spec.items())
     df.drop(*spec.keys()).write.mode("overwrite").format(fmt).save(folder)
-    add_partition(df.sparkSession, name, spec)
+    add_partition(df.sparkSession, name, spec, folder)
 
 
 def save_table(df: DataFrame, name: str, partition_by: Sequence[str] = (), fmt: str = "parquet") -> None:

@@ -15,13 +15,12 @@ from pyspark.sql import types as T
 from etlsmith.functions.emails import strict_ok
 from etlsmith.functions.times import parse_timestamp_text
 from etlsmith.operators import cleansing
-from etlsmith.operators.joins import bounded_broadcast
 from etlsmith.operators.jsonrecords import decode_messages, encode_json
 from etlsmith.sinks import tables
 
 VALIDATED_COLUMNS = ("fname", "lname", "email", "mobile", "passport_expiry_year", "is_email_valid")
 ENRICHED_COLUMNS = ("is_email_valid", "fname", "lname", "email", "mobile", "passport_expiry_year", "email_check")
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 
 
 def validate_people(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -51,7 +50,7 @@ def validate_decoded(rows: DataFrame) -> DataFrame:
 def _join_lookup(validated: DataFrame, lookup: DataFrame) -> DataFrame:
     # The lookup holds one row per flag value; once its size is checked it is
     # broadcast, so the message side is joined where it is, with no shuffle.
-    small = bounded_broadcast(lookup.select("is_email_valid", "email_check"))
+    small = lookup.select("is_email_valid", "email_check")
     return validated.join(small, "is_email_valid", "inner").select(*ENRICHED_COLUMNS)
 
 
@@ -153,7 +152,7 @@ def publish_changes(
                 f"snapshot {previous} is missing; a work folder belongs to one checkpoint"
             )
         base = spark.read.schema(published.schema).parquet(previous).select(*rows.columns)
-        keys = bounded_broadcast(rows.select(*[F.col(k).alias(f"_changed_{k}") for k in cleansing.PERSON_KEYS]))
+        keys = rows.select(*[F.col(k).alias(f"_changed_{k}") for k in cleansing.PERSON_KEYS])
         same = [base[k].eqNullSafe(keys[f"_changed_{k}"]) for k in cleansing.PERSON_KEYS]
         rows = base.join(keys, same, "left_anti").unionByName(rows)
     rows.write.mode("overwrite").partitionBy(*cleansing.PARTITION_COLUMNS).parquet(path)

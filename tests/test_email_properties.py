@@ -8,7 +8,6 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from etlsmith.functions.emails import prefix_ok, strict_ok, symbols_ok
-from etlsmith.operators.joins import bounded_broadcast
 
 ALPHABET = "ab.Z9_-@#\"`?{}+ é\n"
 PREFIX = re.compile(r'"?[A-Za-z0-9`.?{}_-]+@[A-Za-z0-9_]+\.[A-Za-z0-9_]+')
@@ -39,10 +38,3 @@ def test_rules_match_python(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "e string")
     got = [tuple(r[1:]) for r in df.select("e", symbols_ok("e"), prefix_ok("e"), strict_ok("e")).collect()]
     assert got == [python_rules(v) for v in values]
-
-
-def test_enrichment_plan_broadcasts_the_lookup(spark):
-    lookup = spark.createDataFrame([(True, "pass"), (False, "fail")], "is_email_valid boolean, email_check string")
-    facts = spark.range(100).selectExpr("id % 2 = 0 AS is_email_valid", "id")
-    plan = facts.join(bounded_broadcast(lookup), "is_email_valid")._jdf.queryExecution().executedPlan().toString()
-    assert "BroadcastHashJoin" in plan

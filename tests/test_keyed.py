@@ -1,4 +1,4 @@
-"""Keyed version history: the upsert case of two batches and the ten-version limit."""
+"""Keyed version history: the newest line per key and the ten-version limit."""
 
 from __future__ import annotations
 
@@ -16,22 +16,16 @@ def _lines(spark, batches):
     return spark.createDataFrame(data, "line_id bigint, batch_time timestamp_ntz, line string")
 
 
-def test_two_batches(spark):
-    # Made-up profile lines for the test.
-    lines = _lines(spark, [
-        ["ada,stone,21", "ben,marsh,34,leeds", "cy,field,47", "dee,brook,58"],
-        ["ada,STONE,21", "cy,FIELD,47", "dee,BROOK,58"],
-    ])
+def test_newest_line_per_key(spark):
+    # Made-up lines: padded ages and upper case make other keys, and two lines have no three fields.
+    lines = _lines(spark, [["kit,ash,34", "kit,oak,034", "kit,elm", "kit,elm,34,"], ["kit,fir,34"], ["Kit,yew,34", "kit,bay,34"]])
     versions = keyed.accepted_profiles(lines)
-    current = {r.row_key: r for r in keyed.latest_versions(versions).collect()}
-    assert set(current) == {"ada-21", "cy-47", "dee-58"}
-    assert {r.lname for r in current.values()} == {"STONE", "FIELD", "BROOK"}
-    assert {r.versions for r in current.values()} == {2}
-    cells = keyed.to_cells(keyed.latest_versions(versions, count_col=None)).collect()
-    assert len(cells) == 9
-    assert ("ada-21", "info:lname", "STONE") in [tuple(c) for c in cells]
+    current = {r.row_key: (r.lname, r.versions) for r in keyed.latest_versions(versions).collect()}
+    assert current == {"kit-34": ("bay", 3), "kit-034": ("oak", 1), "Kit-34": ("yew", 1)}
+    cells = [tuple(c) for c in keyed.to_cells(keyed.latest_versions(versions, count_col=None)).collect()]
+    assert len(cells) == 9 and ("kit-034", "info:lname", "oak") in cells
     before = {r.row_key: r.lname for r in keyed.as_of(versions, "2024-01-01 00:00:05").collect()}
-    assert before == {"ada-21": "stone", "cy-47": "field", "dee-58": "brook"}
+    assert before == {"kit-34": "ash", "kit-034": "oak"}
 
 
 def test_ten_newest_versions(spark):

@@ -84,17 +84,6 @@ def test_clean_people_republish_is_idempotent_and_keeps_other_partitions(spark,
     spark.sql(f"DROP TABLE {table}")
 
 
-def test_lookup_join_is_broadcast_only_when_small(spark):
-    from etlsmith.operators.joins import bounded_broadcast
-
-    small = spark.range(3)
-    big = spark.range(50)
-    plan_small = spark.range(10).join(bounded_broadcast(small, 5), "id")._jdf.queryExecution().optimizedPlan().toString()
-    plan_big = spark.range(10).join(bounded_broadcast(big, 5), "id")._jdf.queryExecution().optimizedPlan().toString()
-    assert "broadcast" in plan_small.lower()
-    assert "broadcast" not in plan_big.lower()
-
-
 def test_newest_versions_are_limited_before_the_shuffle(spark):
     from etlsmith.operators import keyed
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from etlsmith.plans import landing, messages, people, profiles, readings, rules, storage, timekeeping
+from etlsmith.plans import audits, landing, messages, people, profiles, readings, rules, storage, timekeeping
 from tests.conftest import assert_same, data_dir, duck
 
 CASES = [
@@ -69,6 +69,8 @@ CASES = [
     (profiles.keyed_cells_profiles, profiles.KEYED_CELLS_PROFILES_SQL),
     (profiles.keyed_value_as_of, profiles.KEYED_VALUE_AS_OF_SQL),
     (landing.remove_header_lines, landing.REMOVE_HEADER_LINES_SQL),
+    (audits.people_changes_between_runs, audits.PEOPLE_CHANGES_SQL),
+    (audits.replace_placeholders, audits.REPLACE_PLACEHOLDERS_SQL),
 ]
 
 

@@ -24,10 +24,10 @@ def person(fname, lname, email, mobile="9812345678", expiry="2030-05-01 10:00:00
     })
 
 
-FIRST_DELIVERY = [person("ada", "stone", "ada_stone@example.com"), person("bo", "marsh", "bo_marsh@@example.com"),
-           person("cy", "field", "cy_field#example.com"), person("dee", "brook", "dee_brook@mail.example.org")]
-SECOND_DELIVERY = [person("eve", "lane", "eve_lane@example.com"), person("fay", "moss", "fay_moss@@example.com"),
-           person("gus", "reed", "gus_reed@example.net")]
+# Made-up messages around the strict email rule: a domain without a top level, a tag, and a mark at the end fail.
+FIRST_DELIVERY = [person("rook", "holt", "rook@home"), person("tern", "weir", "t-1@a-b.c.org"), person("sage", "fell", "sage+tag@home.org")]
+SECOND_DELIVERY = [person("quill", "combe", "QUILL@Home.ORG"), person("wren", "tarn", "_w@home.info"),
+                   person("yew", "scar", "yew@home.org."), person("zinnia", "beck", "z.z@home.nz")]
 
 
 class Landing:
@@ -60,13 +60,13 @@ def test_enrichment_deliveries(spark, lookup, tmp_path):
     jobs.await_all(jobs.start_enrichment(landing.stream(), lookup, f"{base}/out", f"{base}/ck", f"{base}/bad", NOW))
     out = spark.read.parquet(f"{base}/out")
     assert out.columns == list(people.ENRICHED_COLUMNS)
-    assert sorted(r.fname for r in out.collect()) == ["ada", "dee"]
+    assert sorted(r.fname for r in out.collect()) == ["tern"]
     # The second delivery twice, with blank lines: duplicates are kept, blanks dropped.
     landing.deliver(SECOND_DELIVERY + ["", "   "])
     landing.deliver(SECOND_DELIVERY + [""])
     jobs.await_all(jobs.start_enrichment(landing.stream(), lookup, f"{base}/out", f"{base}/ck", f"{base}/bad", NOW))
     names = sorted(r.fname for r in spark.read.parquet(f"{base}/out").collect())
-    assert names == ["ada", "dee", "eve", "eve", "gus", "gus"]
+    assert names == ["quill", "quill", "tern", "wren", "wren", "zinnia", "zinnia"]
     assert [r.payload for r in spark.read.parquet(f"{base}/bad").collect()] == ["   "]
 
 
@@ -113,7 +113,7 @@ def test_failed_write_fails_the_batch_and_the_replay_writes_once(spark, lookup,
         jobs.await_all(jobs.start_custom_delivery(landing.stream(), lookup, writer, f"{base}/ck", trigger=NOW))
     jobs.await_all(jobs.start_custom_delivery(landing.stream(), lookup, writer, f"{base}/ck", trigger=NOW))
     got = spark.read.json(f"{base}/target").select("fname").collect()
-    assert sorted(r.fname for r in got) == ["ada", "dee", "eve", "gus"]
+    assert sorted(r.fname for r in got) == ["quill", "tern", "wren", "zinnia"]
 
 
 def test_email_counts_complete_mode(spark, tmp_path):
