@@ -42,7 +42,7 @@ class Vocabulary:
         self.chars = {ord(n.replace(SPACE, " ")): i for n, i in plain.items() if len(n) == 1}
         merges = sorted((plain[n[:k]] * self.size + plain[n[k:]], -model.get_score(i), i) for n, i in plain.items() for k in range(1, len(n)) if n[:k] in plain and n[k:] in plain)
         self.pair = np.array([m[0] for m in merges], np.int64)
-        self.rank = np.array([m[1] for m in merges], np.int64)
+        self.rank = np.unique([m[1] for m in merges], return_inverse=True)[1].astype(np.int64)
         self.made = np.array([m[2] for m in merges], np.int64)
 
     def encode(self, chunks: list[str], dropout: float, key: int) -> list[bytes]:
@@ -65,11 +65,15 @@ class Vocabulary:
                 draw = mix(mix(self.made[row].astype(np.uint64) + np.array([key], np.uint64)) + offset[at].astype(np.uint64))
                 good = draw >= np.uint64(int(dropout * 2**64))
                 at, row = at[good], row[good]
-            order = np.lexsort((at, self.rank[row], owner[at]))
-            at, row = at[order], row[order]
-            best = np.append(True, owner[at][1:] != owner[at][:-1])[: len(at)]
-            at, row = at[best], row[best]
-            live = np.isin(owner, owner[at], kind="table") if len(at) else np.zeros(len(owner), bool)
+            whose = owner[at]
+            heads = np.flatnonzero(np.append(True, whose[1:] != whose[:-1])[: len(at)])
+            if len(at):
+                # The best rank of each chunk, the leftmost of equal ones.
+                best = np.minimum.reduceat(self.rank[row] * len(at) + np.arange(len(at)), heads) % len(at)
+                at, row = at[best], row[best]
+            going = np.zeros(len(chunks), bool)
+            going[whose] = True
+            live = going[owner]
             done.append((place[~live], owner[~live], piece[~live]))
             piece[at] = self.made[row]
             live[at + 1] = False
