@@ -131,7 +131,10 @@ def remove_repeats(docs: DataFrame, length: int = 50, id_column: str = "doc_id",
 
     part = runs.where("not gone").groupBy("id").agg(F.collect_list(F.struct("at", "n")).alias("runs"))
     around = texts.where(membership(runs.where("not gone"), "id")(F.col("id"))).join(part, "id")
-    single = _judged(around.mapInArrow(_extended(length), RUN)).where("gone").select("id", "at", "n")
+    around = settled(around.mapInArrow(_extended(length), RUN).select("code", "id", "at", "n"), "windows")
+    # A passage that many documents share has as many rows per window: they are summed up first, and a join can be split.
+    first = around.groupBy("code").agg(F.min("id").alias("first"))
+    single = around.join(first, "code").where("first < id").select("id", "at", "n")
     gone = runs.where("gone").select("id", "at", "n").union(single)
     gone = settled(gone.groupBy("id").agg(F.collect_list(F.struct("at", (F.col("at") + F.col("n") + length - 1).alias("end"))).alias("runs")), "repeats")
 
