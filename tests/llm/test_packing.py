@@ -27,7 +27,8 @@ def test_every_token_is_packed_once(spark):
     assert held == expected
     assert len({(r.shard, r.number) for r in got}) == len(got)
     one_size = packed(docs, lengths=(8192,), shard_rows=200).count() * 8192
-    assert sum(r.capacity for r in got) < one_size
+    # Every piece over 4,096 tokens needs a sequence of the greatest length, and all smaller pieces fit in beside them.
+    assert sum(r.capacity for r in got) <= one_size
     assert packed(docs.limit(0)).collect() == []
 
 
@@ -36,6 +37,11 @@ def test_sizes_follow_contents():
     assert [c for c, _ in pack([(3000, 1, 0), (1000, 2, 0)])] == [4096]
 
 
+def test_several_lengths_take_less_room_than_one():
+    pieces = [(3000, i, 0) for i in range(3)] + [(700, 3, 0)]
+    assert sum(c for c, _ in pack(pieces)) < sum(c for c, _ in pack(pieces, (8192,)))
+
+
 def test_token_counts_match_whole_texts(spark):
     folder = os.environ.get("TOKENIZER_DIR", "")
     if not os.path.exists(os.path.join(folder, "byte_bpe_50k.tiktoken")):
