@@ -16,37 +16,37 @@ from etlsmith.llm.jaccard import jaccard_groups
 from etlsmith.llm.packing import packed, token_counts
 from etlsmith.llm.quality import judged
 from etlsmith.llm.repeats import remove_repeats
-from etlsmith.llm.stages import membership, settled
+from etlsmith.llm.stages import in_small_batches, membership, settled
 from etlsmith.llm.toxicity import scored
 from etlsmith.session import read_table
 
 
 def quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    return judged(docs, read_table(spark, tables_dir, "labels")).where("kept").select(docs.columns)
+    return judged(in_small_batches(docs), read_table(spark, tables_dir, "labels")).where("kept").select(docs.columns)
 
 
 def toxicity(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that are not scored as toxic."""
-    return scored(docs, read_table(spark, tables_dir, "labels")).where("score < 0.7").select(docs.columns)
+    return scored(in_small_batches(docs), read_table(spark, tables_dir, "labels")).where("score < 0.7").select(docs.columns)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The first document of each group of near duplicates."""
-    later = settled(jaccard_groups(docs).where("component_id <> doc_id").select("doc_id"), "later")
+    later = settled(jaccard_groups(in_small_batches(docs)).where("component_id <> doc_id").select("doc_id"), "later")
     passes = membership(later, "doc_id")(F.coalesce("doc_id", F.lit(0)))
     return docs.where(~passes).union(docs.where(passes).join(later, "doc_id", "left_anti").select(docs.columns))
 
 
 def repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """All documents, without passages that earlier ones have."""
-    cut = remove_repeats(docs)
+    cut = remove_repeats(in_small_batches(docs))
     return cut.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
 def packing(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Training sequences that hold every document.  The vocabulary is in TOKENIZER_DIR."""
-    return packed(docs.select("doc_id", token_counts(os.environ["TOKENIZER_DIR"])(F.col("text")).alias("n_tokens")))
+    return packed(in_small_batches(docs).select("doc_id", token_counts(os.environ["TOKENIZER_DIR"])(F.col("text")).alias("n_tokens")))
 
 
 STAGES = [

@@ -11,17 +11,21 @@ pieces, and nothing is dropped.
 from __future__ import annotations
 
 import os
+from base64 import b64decode
 from bisect import bisect_left, insort
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
+from etlsmith.llm.stages import settled
+
 LENGTHS = (1024, 2048, 4096, 8192)
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-KNOWN_WORDS = 1 << 20
+KNOWN_WORDS = 1 << 18
 SEQUENCE = "shard int, number long, capacity int, used int, doc_ids array<long>, starts array<long>, lengths array<int>"
 
 
@@ -78,7 +82,7 @@ def packed(docs: DataFrame, lengths: tuple[int, ...] = LENGTHS, shard_rows: int
     """
     lengths = tuple(sorted(lengths))
     tokens = F.col(f"`{tokens_column}`").cast("long")
-    rows = docs.select(F.col(f"`{id_column}`").cast("long").alias("id"), tokens.alias("tokens")).where("tokens > 0")
+    rows = settled(docs.select(F.col(f"`{id_column}`").cast("long").alias("id"), tokens.alias("tokens")), "lengths").where("tokens > 0")
     shards = max(1, -(-rows.count() // shard_rows))
     pieces = rows.select("id", "tokens", F.explode(F.sequence(F.lit(0).cast("long"), F.col("tokens") - 1, F.lit(lengths[-1]).cast("long"))).alias("start"))
     pieces = pieces.select("id", "start", F.least(F.lit(lengths[-1]), F.col("tokens") - F.col("start")).cast("int").alias("length"))
@@ -103,30 +107,39 @@ def token_counts(tokenizer_dir: str, file: str = "byte_bpe_50k.tiktoken"):
         vocabulary = ranks.read()
 
     @F.arrow_udf(LongType())
-    def count(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        from base64 import b64decode
-
-        from tiktoken import Encoding
-
-        ranks = {b64decode(a): int(b) for a, b in map(bytes.split, vocabulary.splitlines())}
-        encode = Encoding("documents", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
-        known: dict[str, int] = {}
-
-        def number(text: str | None) -> int:
-            if not text or "  " in text:
-                return len(encode(text or ""))
-            first, *words = text.split(" ")
-            total = len(encode(first))
-            for word in words:
-                n = known.get(word)
-                if n is None:
-                    n = known[word] = len(encode(f" {word}"))
-                total += n
-            return total
-
-        for texts in columns:
-            if len(known) > KNOWN_WORDS:
-                known.clear()
-            yield pa.array([number(t.as_py()) for t in texts], pa.int64())
+    def count(texts: pa.Array) -> pa.Array:
+        number = _token_counter(vocabulary)
+        return pa.array([number(t.as_py()) for t in texts], pa.int64())
 
     return count
+
+
+class _WordTokens(dict):
+    """Tokens of each word after a space, counted once."""
+
+    def __init__(self, encode: Callable[[str], list[int]]):
+        self.encode = encode
+
+    def __missing__(self, word: str) -> int:
+        n = self[word] = len(self.encode(f" {word}"))
+        return n
+
+
+@lru_cache(maxsize=1)
+def _token_counter(vocabulary: bytes) -> Callable[[str | None], int]:
+    """Counts a text's tokens.  A worker keeps it, and the words it has seen, from task to task."""
+    from tiktoken import Encoding
+
+    ranks = {b64decode(a): int(b) for a, b in map(bytes.split, vocabulary.splitlines())}
+    encode = Encoding("documents", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    known = _WordTokens(encode)
+
+    def number(text: str | None) -> int:
+        if not text or "  " in text:
+            return len(encode(text or ""))
+        if len(known) > KNOWN_WORDS:
+            known.clear()
+        first, *words = text.split(" ")
+        return len(encode(first)) + sum(map(known.__getitem__, words))
+
+    return number

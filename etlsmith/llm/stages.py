@@ -24,6 +24,16 @@ def settled(rows: DataFrame, name: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def in_small_batches(texts: DataFrame) -> DataFrame:
+    """The same rows; from now on their session hands rows to Python 8 MB at a time.
+
+    A batch is held several times over, in the JVM and in each Python worker, so
+    with long texts the default of 64 MB fills an executor.
+    """
+    texts.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "8m")
+    return texts
+
+
 def membership(ids: DataFrame, column: str) -> Callable[[Column], Column]:
     """A filter that passes every value found in ``ids[column]``, and few others.
 

@@ -14,6 +14,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from math import log, prod
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +35,8 @@ EDGE = ".,;:!?\"'()[]{}«»“”…%&*#$|<>"
 BEGINNINGS = (4, 5, 6)
 MAX_LETTERS = 40
 SKETCH = 8
+#: Words that a worker remembers, and those that it remembers with all their features.
+KNOWN_WORDS, KNOWN_FEATURES = 1 << 18, 1 << 16
 
 
 class Letters:
@@ -85,7 +88,7 @@ class Reader:
     def text(self, text: str | None) -> set[str]:
         """Features of a whole text; none for null or empty text."""
         text, known = (text or "").lower(), self.known
-        if len(known) > 1 << 19:
+        if len(known) > (KNOWN_FEATURES if self.wanted is None else KNOWN_WORDS):
             known.clear()
         found: set[str] = set()
         for raw in {*text.split(), *SPACED.findall(text)}:
@@ -98,17 +101,24 @@ class Reader:
 
 
 def _triples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    words = Counter()
     for batch in batches:
-        words = Counter()
-        for text in batch.column("text").to_pylist():
-            words.update((text or "").lower().split())
-        found = Counter()
-        for word, n in words.items():
-            if word.isalpha() and len(word) <= MAX_LETTERS:
-                word = f"^^{word}$"
-                for i in range(len(word) - 2):
-                    found[word[i : i + 3]] += n
-        yield pa.RecordBatch.from_arrays([pa.array(list(found), pa.string()), pa.array(list(found.values()), pa.int64())], ["triple", "n"])
+        for text in batch.column("text"):
+            words.update((text.as_py() or "").lower().split())
+            if len(words) > KNOWN_WORDS:
+                yield _letter_triples(words)
+                words.clear()
+    yield _letter_triples(words)
+
+
+def _letter_triples(words: Counter) -> pa.RecordBatch:
+    found = Counter()
+    for word, n in words.items():
+        if word.isalpha() and len(word) <= MAX_LETTERS:
+            word = f"^^{word}$"
+            for i in range(len(word) - 2):
+                found[word[i : i + 3]] += n
+    return pa.RecordBatch.from_arrays([pa.array(list(found), pa.string()), pa.array(list(found.values()), pa.int64())], ["triple", "n"])
 
 
 def character_model(docs: DataFrame, size: int = 200_000) -> Letters:
@@ -182,21 +192,22 @@ def scored(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_c
     plain = docs.select(F.col(f"`{id_column}`").alias("id"), F.col(f"`{text_column}`").alias("text"))
     letters = character_model(plain)
     weights = learned(plain, labels.select(F.col(id_column).alias("id"), "toxic"), letters)
+    model = uuid4().hex
 
     @F.arrow_udf(DoubleType())
     def score(texts: pa.Array) -> pa.Array:
-        reader = _reader(letters, weights)
+        reader = _reader(model, letters, weights)
         return pa.array([1 - 0.95 * prod(1 - weights[f] for f in reader.text(t)) for t in texts.to_pylist()], pa.float64())
 
     return docs.withColumn("score", score(F.col(f"`{text_column}`")))
 
 
-_kept: dict[int, Reader] = {}
+_kept: dict[str, Reader] = {}
 
 
-def _reader(letters: Letters, weights: dict[str, float]) -> Reader:
-    """The reader of this worker for one model, with the words it already knows."""
-    if id(weights) not in _kept:
+def _reader(model: str, letters: Letters, weights: dict[str, float]) -> Reader:
+    """The reader of this worker for one model, with the words it knows from earlier tasks."""
+    if model not in _kept:
         _kept.clear()
-        _kept[id(weights)] = Reader(letters, weights)
-    return _kept[id(weights)]
+        _kept[model] = Reader(letters, weights)
+    return _kept[model]
