@@ -11,8 +11,9 @@ never compares all pairs:
 3. Sets under one shingle are compared with the most central of them first.
    What is then still unconnected meets in tiles: blocks of sets of one size
    band and the next.
-4. Bit counts bound each overlap from above; the pairs left are decided on the
-   sorted shingle arrays.
+4. Bit counts bound each overlap from above, first on bitmaps of one width, then
+   on signatures that are wider the larger the set.  The pairs left are decided on
+   the sorted shingle arrays, so only these travel with whole arrays.
 """
 
 from __future__ import annotations
@@ -31,7 +32,7 @@ from etlsmith.llm.words import pieces, read_words, runs, sequence_codes, windows
 BITMAP_BITS = 1024
 FREQUENT_SHINGLES = 1 << 16
 TILE_ROWS = 1024
-PAIRS_AT_ONCE = 1 << 18
+PAIRS_AT_ONCE = 1 << 15
 
 
 def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
@@ -61,6 +62,13 @@ def bitmap(own: np.ndarray) -> bytes:
     return np.packbits(bits).tobytes()
 
 
+def signature(own: np.ndarray) -> bytes:
+    """A bitmap of two to four bits per shingle.  Laid in halves over itself, it is that of a smaller set's width."""
+    bits = np.zeros(max(64, 1 << (2 * len(own)).bit_length()), np.uint8)
+    bits[own & np.uint64(len(bits) - 1)] = 1
+    return np.packbits(bits).tobytes()
+
+
 def _describe(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -70,13 +78,13 @@ def _describe(size: int):
                 every += sets
                 yield pa.RecordBatch.from_pydict({
                     "id": part.column("id"), "n": pa.array([len(s) for s in sets], pa.int64()),
-                    "name": pa.array(map(set_name, sets), pa.int64()), "bits": pa.array(map(bitmap, sets), pa.binary()),
+                    "name": pa.array(map(set_name, sets), pa.int64()), "bits": pa.array(map(bitmap, sets), pa.binary()), "wide": pa.array(map(signature, sets), pa.binary()),
                     "key": pa.nulls(len(sets), pa.int64()), "found": pa.nulls(len(sets), pa.int64()),
                 })
             keys, found = np.unique(np.concatenate(every or [np.empty(0, np.uint64)]), return_counts=True)
             keys, found = keys[found > 3], found[found > 3]
             none = lambda kind: pa.nulls(len(keys), kind)
-            yield pa.RecordBatch.from_pydict({"id": none(pa.int64()), "n": none(pa.int64()), "name": none(pa.int64()), "bits": none(pa.binary()), "key": pa.array(keys.view(np.int64)), "found": pa.array(found)})
+            yield pa.RecordBatch.from_pydict({"id": none(pa.int64()), "n": none(pa.int64()), "name": none(pa.int64()), "bits": none(pa.binary()), "wide": none(pa.binary()), "key": pa.array(keys.view(np.int64)), "found": pa.array(found)})
 
     return run
 
@@ -147,6 +155,20 @@ def _promising(percent: int):
     return run
 
 
+def _likely(percent: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keep = []
+            for a, b, n_a, n_b in zip(batch.column("wide_a"), batch.column("wide_b"), batch.column("n_a").to_pylist(), batch.column("n_b").to_pylist()):
+                a, b = (np.frombuffer(x.as_buffer(), np.uint8) for x in (a, b))
+                width = min(len(a), len(b))
+                a, b = (np.bitwise_or.reduce(x.reshape(-1, width)) for x in (a, b))
+                keep.append(bool(could_link(a, b, n_a, n_b, percent)))
+            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+    return run
+
+
 def _tiles(percent: int):
     """Pairs of unconnected sets in each tile that bit counts can't rule out."""
 
@@ -198,8 +220,10 @@ def _exact(percent: int):
 
 def _links(docs: DataFrame, sets: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
     """Those of ``pairs`` that link: bit counts first, then the shingles themselves."""
-    side = lambda x: sets.select(F.col("name").alias(x), F.col("n").alias(f"n_{x}"), F.col("bits").alias(f"bits_{x}"))
-    left = settled(pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(_promising(percent), "a long, b long"), "promising")
+    left = pairs
+    for bits, test in (("bits", _promising), ("wide", _likely)):
+        side = lambda x: sets.select(F.col("name").alias(x), F.col("n").alias(f"n_{x}"), F.col(bits).alias(f"{bits}_{x}"))
+        left = settled(left.join(side("a"), "a").join(side("b"), "b").mapInArrow(test(percent), "a long, b long"), "promising")
     named = left.select(F.explode(F.array("a", "b")).alias("name")).distinct()
     wanted = settled(sets.join(named, "name").select("id"), "wanted")
     held = docs.where(membership(wanted, "id")(F.col("id"))).join(wanted, "id", "left_semi").mapInArrow(_sets(size), "name long, shingles binary")
@@ -217,11 +241,11 @@ def jaccard_groups(docs: DataFrame, percent: int = 75, size: int = 5, id_column:
     rows without an id join a group but never name it.
     """
     docs = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    read = settled(docs.mapInArrow(_describe(size), "id long, n long, name long, bits binary, key long, found long"), "described")
+    read = settled(docs.mapInArrow(_describe(size), "id long, n long, name long, bits binary, wide binary, key long, found long"), "described")
     top = read.where("key is not null").groupBy("key").agg(F.sum("found").alias("found")).orderBy(F.desc("found"), "key").limit(FREQUENT_SHINGLES)
     frequent = np.sort(np.array([r.key for r in top.select("key").collect()], np.int64).view(np.uint64))
-    rows = read.where("key is null").select("id", "n", "name", "bits")
-    sets = settled(rows.where("name is not null").groupBy("name").agg(F.min("id").alias("id"), F.first("n").alias("n"), F.first("bits").alias("bits")), "named")
+    rows = read.where("key is null").select("id", "n", "name", "bits", "wide")
+    sets = settled(rows.where("name is not null").groupBy("name").agg(F.min("id").alias("id"), F.first("n").alias("n"), F.first("bits").alias("bits"), F.first("wide").alias("wide")), "named")
 
     shared = Window.partitionBy("key")
     postings = (

@@ -3,6 +3,8 @@
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from etlsmith.llm import jaccard
@@ -63,3 +65,17 @@ def test_repeated_rows_and_missing_ids(spark):
     docs = spark.createDataFrame([(3, "a b"), (3, "a b"), (None, "a b"), (9, "A b")], "doc_id long, text string")
     got = [tuple(r) for r in jaccard.jaccard_groups(docs).collect()]
     assert sorted(got, key=str) == sorted([(3, 1, 3), (3, 1, 3), (None, 1, 3), (9, 1, 3)], key=str)
+
+
+def test_signatures_never_rule_out_a_link():
+    pick = np.random.default_rng(4)
+    batch = {c: [] for c in ("a", "b", "n_a", "n_b", "wide_a", "wide_b")}
+    for i, n in enumerate([1, 3, 31, 32, 33, 500, 4096, 5000]):
+        a = np.sort(pick.integers(0, 1 << 63, n).astype(np.uint64))
+        for b in (a, a[: -(-3 * n // 4)], np.sort(pick.integers(0, 1 << 63, n).astype(np.uint64))):
+            for key, value in zip(batch, (i, len(batch["a"]) % 3, len(a), len(b), jaccard.signature(a), jaccard.signature(b))):
+                batch[key].append(value)
+    (kept,) = jaccard._likely(75)([pa.RecordBatch.from_pydict(batch)])
+    kept = set(zip(*kept.to_pydict().values()))
+    assert {(i, side) for i in range(8) for side in (0, 1)} <= kept
+    assert not kept & {(i, 2) for i in range(5, 8)}
