@@ -1,15 +1,17 @@
 """SentencePiece encoding with seeded merge dropout, and its exact inverse.
 
 Text is cut into chunks of spaces and the word after them.  In each chunk the best
-possible merge is applied again and again; a candidate whose keyed hash falls below
-``dropout`` is skipped, so each seed and variant gives another segmentation made of
-the same merges.  Without dropout the result is the usual one.  All new chunks of a
-batch are merged side by side in arrays, and each is worked out once.
+possible merge is applied again and again; with dropout, each merge that comes up is
+skipped with that probability.  Every chunk of every text draws on its own, so a word
+may be cut differently each time.  Without dropout the result is the usual one.  What
+follows from a chunk and its skipped merges is worked out once and remembered, and all
+new ones of a batch are merged side by side in arrays.
 """
 
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,11 +20,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StructField, StructType
 
-from etlsmith.llm.words import mix
+from etlsmith.llm.words import mix, runs
 
 CHUNK = re.compile(r" *[^ ]+| +")
 SPACE = "▁"
-KNOWN_CHUNKS = 1 << 19
+KNOWN_STATES = 1 << 20
+#: Longer chunks hardly ever skip the same merges twice, so they aren't remembered.
+LONG_CHUNK = 24
 
 
 class Vocabulary:
@@ -46,38 +50,56 @@ class Vocabulary:
         self.made = np.array([m[2] for m in merges], np.int64)
 
     def encode(self, chunks: list[str], dropout: float, key: int) -> list[bytes]:
-        """Piece ids of each chunk as 32-bit integers."""
+        """Piece ids of each chunk of one text as 32-bit integers; ``key`` stands for the text."""
+        return Segmenter(self, dropout).encode(chunks, chunk_keys(np.array([key]), [len(chunks)]))
+
+    def merged(self, chunks: list[str], skipped: list[tuple[int, ...]]) -> tuple[list[bytes], np.ndarray]:
+        """Piece ids of each chunk, and how many merges came up in it.
+
+        ``skipped`` has the numbers of the merges that are not applied, in the order in which they come up.
+        """
         codes = np.frombuffer("".join(chunks).encode("utf-32-le"), np.uint32).astype(np.int64)
         known, back = np.unique(codes, return_inverse=True)
         piece = np.array([self.chars.get(c, -1 - c) for c in known.tolist()], np.int64)[back]
         owner = np.repeat(np.arange(len(chunks)), [len(c) for c in chunks])
         place = np.arange(len(codes))
-        offset = place - np.searchsorted(owner, owner)
-        done = []
+        # The merge of each piece with the next one, or -1 if there is none or it was skipped.
+        merge = self._merges(piece, owner, np.arange(len(piece)))
+        skips: dict[int, list[int]] = {}
+        for i, own in enumerate(skipped):
+            for turn in own:
+                skips.setdefault(turn, []).append(i)
+        turns = np.zeros(len(chunks), np.int64)
+        turn, done = 0, []
         while len(piece):
-            both = (owner[1:] == owner[:-1]) & (piece[1:] >= 0) & (piece[:-1] >= 0)
-            at = np.flatnonzero(both)
-            want = piece[at] * self.size + piece[at + 1]
-            row = np.minimum(np.searchsorted(self.pair, want), len(self.pair) - 1)
-            good = self.pair[row] == want
-            at, row = at[good], row[good]
-            if dropout:
-                draw = mix(mix(self.made[row].astype(np.uint64) + np.array([key], np.uint64)) + offset[at].astype(np.uint64))
-                good = draw >= np.uint64(int(dropout * 2**64))
-                at, row = at[good], row[good]
+            at = np.flatnonzero(merge >= 0)
             whose = owner[at]
             heads = np.flatnonzero(np.append(True, whose[1:] != whose[:-1])[: len(at)])
             if len(at):
                 # The best rank of each chunk, the leftmost of equal ones.
-                best = np.minimum.reduceat(self.rank[row] * len(at) + np.arange(len(at)), heads) % len(at)
-                at, row = at[best], row[best]
+                at = at[np.minimum.reduceat(self.rank[merge[at]] * len(at) + np.arange(len(at)), heads) % len(at)]
             going = np.zeros(len(chunks), bool)
             going[whose] = True
+            turns += going
             live = going[owner]
-            done.append((place[~live], owner[~live], piece[~live]))
-            piece[at] = self.made[row]
+            if not live.all():
+                done.append((place[~live], owner[~live], piece[~live]))
+            if turn in skips:
+                skip = np.zeros(len(chunks), bool)
+                skip[skips[turn]] = True
+                skip = skip[owner[at]]
+                merge[at[skip]] = -1
+                at = at[~skip]
+            piece[at] = self.made[merge[at]]
             live[at + 1] = False
-            piece, owner, place, offset = piece[live], owner[live], place[live], offset[live]
+            now = (np.cumsum(live) - 1)[at]
+            piece, owner, place, merge = piece[live], owner[live], place[live], merge[live]
+            # A merged piece makes new pairs with both neighbours.
+            merge[now] = self._merges(piece, owner, now)
+            now = now[now > 0] - 1
+            now = now[owner[now] == owner[now + 1]]
+            merge[now] = self._merges(piece, owner, now)
+            turn += 1
         place, owner, piece = (np.concatenate(x) for x in zip(*done)) if done else (np.empty(0, np.int64),) * 3
         order = np.argsort(place)
         owner, piece = owner[order], piece[order]
@@ -91,55 +113,120 @@ class Vocabulary:
             for i, s in zip(first[unknown].tolist(), spelled):
                 piece[i : i + len(s)] = s
         data, ends = piece.astype(np.int32).tobytes(), 4 * np.searchsorted(owner, np.arange(len(chunks) + 1))
-        return [data[a:b] for a, b in zip(ends[:-1].tolist(), ends[1:].tolist())]
+        return [data[a:b] for a, b in zip(ends[:-1].tolist(), ends[1:].tolist())], turns
+
+    def _merges(self, piece: np.ndarray, owner: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """The merge of each piece ``at`` with the next one of its chunk, or -1."""
+        after = np.minimum(at + 1, len(piece) - 1)
+        able = (after > at) & (owner[at] == owner[after]) & (piece[at] >= 0) & (piece[after] >= 0)
+        want = np.where(able, piece[at] * self.size + piece[after], -1)
+        row = np.minimum(np.searchsorted(self.pair, want), len(self.pair) - 1)
+        return np.where(self.pair[row] == want, row, -1)
 
     def decode(self, ids: list[int]) -> str:
         return b"".join(map(self.text.__getitem__, ids)).decode()[1:]
 
 
-def _segment(vocabulary: Vocabulary, dropout: float, seed: int, variants: int):
-    """Adds ids to texts; ``variant`` picks one of several keys."""
-    known: list[dict[str, bytes]] = [{} for _ in range(variants)]
+def chunk_keys(text_keys: np.ndarray, counts: list[int]) -> np.ndarray:
+    """A key for each chunk of each text, from the text's key and the chunk's position."""
+    return mix(np.repeat(mix(text_keys.astype(np.uint64)), counts) + runs(np.array(counts, np.int64)).astype(np.uint64))
 
-    def encode(texts: list[str | None], variant: list[int]) -> pa.Array:
-        chunks = [CHUNK.findall(f" {t}") if t else [] for t in texts]
-        new: list[dict[str, None]] = [{} for _ in range(variants)]
-        for own, v in zip(chunks, variant):
-            new[v].update(dict.fromkeys(own))
-        for v, wanted in enumerate(new):
-            if len(known[v]) > KNOWN_CHUNKS // variants:
-                known[v].clear()
-            missing = [c for c in wanted if c not in known[v]]
-            key = int(mix(np.array([seed * variants + v + 1]))[0])
-            known[v].update(zip(missing, vocabulary.encode(missing, dropout, key)))
-        rows = [b"".join(map(known[v].__getitem__, own)) for own, v in zip(chunks, variant)]
-        offsets = np.append(0, np.cumsum([len(r) // 4 for r in rows])).astype(np.int32)
-        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(rows), np.int32)))
 
-    return encode
+def _drawn(keys: np.ndarray) -> np.ndarray:
+    """Numbers between 0 and 1."""
+    return ((mix(keys) >> np.uint64(11)) + 0.5) * 2.0**-53
 
 
-def segmented(docs: DataFrame, vocabulary: Vocabulary, dropout: float = 0.1, seed: int = 0, variants: int = 4, text_column: str = "text") -> DataFrame:
+class Segmenter:
+    """Encodes chunks with dropout.
+
+    A state is a chunk with the merges skipped so far.  It knows the pieces that it
+    ends in if nothing more is skipped, and how many merges are still to come up.  A
+    draw says how many of these pass before the next one is skipped, which leads to
+    another state.
+    """
+
+    def __init__(self, vocabulary: Vocabulary, dropout: float):
+        self.vocabulary, self.dropout = vocabulary, dropout
+        self.scale = np.log1p(-dropout) if dropout < 1 else -np.inf
+        self._forget()
+
+    def _forget(self) -> None:
+        #: States by chunk, or by the state before and the number of merges passed since.
+        self.known: dict[str | int, int] = {}
+        self.ways: list[tuple[str, tuple[int, ...]]] = []
+        self.pieces: list[bytes] = []
+        self.left = array("q")
+
+    def _states(self, names: list) -> np.ndarray:
+        new = [n for n in dict.fromkeys(names) if n not in self.known]
+        if new:
+            ways = []
+            for name in new:
+                if isinstance(name, str):
+                    ways.append((name, ()))
+                else:
+                    chunk, skipped = self.ways[name >> 32]
+                    ways.append((chunk, (*skipped, (skipped[-1] + 1 if skipped else 0) + (name & 0xFFFFFFFF))))
+            found, turns = self.vocabulary.merged(*map(list, zip(*ways)))
+            self.known.update(zip(new, range(len(self.ways), len(self.ways) + len(new))))
+            self.ways += ways
+            self.pieces += found
+            self.left.extend(t - (w[1][-1] + 1 if w[1] else 0) for t, w in zip(turns.tolist(), ways))
+        return np.fromiter(map(self.known.__getitem__, names), np.int64, len(names))
+
+    def encode(self, chunks: list[str], keys: np.ndarray) -> list[bytes]:
+        """Piece ids of each chunk as 32-bit integers; the chunk's key decides what is skipped."""
+        if len(self.ways) > KNOWN_STATES:
+            self._forget()
+        long = np.flatnonzero(np.fromiter(map(len, chunks), np.int64, len(chunks)) > LONG_CHUNK).tolist()
+        whole = [chunks[i] for i in long]
+        if long:
+            chunks = chunks.copy()
+            for i in long:
+                chunks[i] = ""
+        state, rest, skips = self._states(chunks), np.arange(len(chunks)), 0
+        while self.scale and len(rest):
+            passed = np.log(_drawn(keys[rest] + np.uint64(skips))) / self.scale
+            due = passed < np.frombuffer(self.left, np.int64)[state[rest]]
+            rest = rest[due]
+            state[rest] = self._states((state[rest] << 32 | passed[due].astype(np.int64)).tolist())
+            skips += 1
+        found = list(map(self.pieces.__getitem__, state.tolist()))
+        if long:
+            # A chunk has less than three pairs to merge for each of its characters.
+            skipped = [tuple(np.flatnonzero(_drawn(keys[i] + np.arange(3 * len(c), dtype=np.uint64)) < self.dropout).tolist()) for i, c in zip(long, whole)]
+            for i, own in zip(long, self.vocabulary.merged(whole, skipped)[0]):
+                found[i] = own
+        return found
+
+
+def segmented(docs: DataFrame, vocabulary: Vocabulary, dropout: float = 0.1, seed: int = 0, text_column: str = "text") -> DataFrame:
     """The same rows plus ``pieces`` (ids) and ``lossless`` (whether they decode to the text).
 
-    Each text uses one of ``variants`` keys, chosen by its hash and ``seed``; equal
-    texts get equal pieces.  Null and empty texts have no pieces.
+    Draws depend on ``seed``, the whole text and the place in it, so equal texts get
+    equal pieces.  Null and empty texts have no pieces.
     """
 
     @F.arrow_udf(StructType([StructField("pieces", ArrayType(IntegerType())), StructField("lossless", BooleanType())]))
     def run(columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        encode = _segment(vocabulary, dropout, seed, variants)
-        for texts, variant in columns:
+        segmenter = Segmenter(vocabulary, dropout)
+        for texts, keys in columns:
             found, right = [], []
             for at in range(0, len(texts), 500):
                 part = texts[at : at + 500].to_pylist()
-                ids = encode(part, variant[at : at + 500].to_pylist())
-                right += [vocabulary.decode(own.values.to_pylist()) == (text or "") for own, text in zip(ids, part)]
-                found.append(ids)
+                chunks = [CHUNK.findall(f" {t}") if t else [] for t in part]
+                counts = [len(own) for own in chunks]
+                made = segmenter.encode([c for own in chunks for c in own], chunk_keys(keys[at : at + 500].to_numpy(), counts))
+                ends = np.cumsum(counts).tolist()
+                rows = [np.frombuffer(b"".join(made[end - n : end]), np.int32) for n, end in zip(counts, ends)]
+                right += [vocabulary.decode(own.tolist()) == (text or "") for own, text in zip(rows, part)]
+                offsets = np.append(0, np.cumsum([len(own) for own in rows])).astype(np.int32)
+                found.append(pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(rows))))
             made = pa.concat_arrays(found) if found else pa.array([], pa.list_(pa.int32()))
             yield pa.StructArray.from_arrays([made, pa.array(right, pa.bool_())], ["pieces", "lossless"])
 
     text = F.col(f"`{text_column}`")
     own = [F.col(f"`{c}`") for c in docs.columns if c not in ("pieces", "lossless")]
-    rows = docs.select(*own, run(text, F.pmod(F.xxhash64(text, F.lit(seed)), F.lit(variants)).cast("int")).alias("_made"))
+    rows = docs.select(*own, run(text, F.xxhash64(text, F.lit(seed))).alias("_made"))
     return rows.select(*own, "_made.pieces", "_made.lossless")

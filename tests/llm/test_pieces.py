@@ -35,6 +35,25 @@ def test_dropout_varies_and_decodes():
     assert ids(vocabulary, long, 0.3, 7) == ids(vocabulary, long, 0.3, 7)
 
 
+def test_each_occurrence_is_cut_anew():
+    vocabulary = Vocabulary(MODEL)
+    for word in ("organisation", "organisationssegmentationsverfahren"):
+        made = vocabulary.encode([f" {word}"] * 4000, 0.1, 1)
+        assert len(set(made)) > 30
+        # The usual way is taken at least as often as all of its merges pass.
+        usual, turns = vocabulary.merged([f" {word}"], [()])
+        assert 0.9 ** turns[0] - 0.03 < made.count(usual[0]) / 4000 < 0.9
+    assert vocabulary.encode([" organisation"], 1.0, 1) == vocabulary.merged([" organisation"], [tuple(range(50))])[0]
+
+
+def test_equal_words_differ_between_texts(spark):
+    # Made-up texts that share all words but one.
+    docs = spark.createDataFrame([(i, f"international organisation of segmentation {i}") for i in range(60)], "doc_id long, text string")
+    rows = segmented(docs, Vocabulary(MODEL), 0.3).collect()
+    assert all(r.lossless for r in rows)
+    assert len({tuple(r.pieces[:8]) for r in rows}) > 20
+
+
 def test_frame(spark):
     docs = spark.createDataFrame([(i, t, 1) for i, t in enumerate([*TEXTS, None, "", TEXTS[0]])], "doc_id long, text string, pieces int")
     got = sorted(segmented(docs, Vocabulary(MODEL)).collect())
