@@ -45,6 +45,8 @@ def blocks(html: str) -> list[tuple[str, Block]]:
     """Text blocks in page order, white space settled and character references decoded."""
     found: list[Block] = []
     open_tags: list[tuple[str, bool, bool, int]] = [("", False, False, 0)]
+    # Where in open_tags each name stands.
+    places: dict[str, list[int]] = {}
     links, at, made, fresh, lowered = 0, 0, 0, True, None
 
     def say(text: str) -> None:
@@ -74,10 +76,11 @@ def blocks(html: str) -> list[tuple[str, Block]]:
         if tag == "a":
             links = 0 if close else 1
         if close:
-            for i in range(len(open_tags) - 1, max(0, len(open_tags) - 200), -1):
-                if open_tags[i][0] == tag:
-                    del open_tags[i:]
-                    break
+            if places.get(tag):
+                i = places[tag][-1]
+                for name, *_ in open_tags[i:]:
+                    places[name].pop()
+                del open_tags[i:]
         elif tag in UNREAD or HIDDEN.search(rest) and tag not in VOID:
             lowered = lowered or html.lower() if html.isascii() else lowered or "".join(c.lower() if c < "\x80" else c for c in html)
             end = lowered.find(f"</{tag}", at)
@@ -85,10 +88,12 @@ def blocks(html: str) -> list[tuple[str, Block]]:
         elif tag not in VOID and tag not in INLINE:
             if tag in ("p", "li") and open_tags[-1][0] == tag:
                 open_tags.pop()
+                places[tag].pop()
             _, noise, main, _ = open_tags[-1]
             names = {w for n in NAMED.findall(rest) for w in re.split(r"[^a-z]+", "".join(n).lower())} if "=" in rest else ()
             noise = noise or tag in NOISE_TAGS or tag == "header" and not main or not NOISE_NAMES.isdisjoint(names) and tag != "body"
             made += 1
+            places.setdefault(tag, []).append(len(open_tags))
             open_tags.append((tag, noise, main or tag in MAIN_TAGS, made if tag not in ("p", "li") and tag[0] != "h" else open_tags[-1][3]))
     say(html[at:])
     settled = ((" ".join(unescape("".join(b.parts)).split()), b) for b in found)

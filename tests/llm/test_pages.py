@@ -21,6 +21,13 @@ def test_main_text():
     assert main_text('<p title="open>One.</p><p>Two.</p>') == "One.\nTwo."
 
 
+def test_unclosed_tags_in_boilerplate():
+    # Made-up pages; closing tags of list items, paragraphs and cells may be left out.
+    for inside in ("<ul>" + "<li><p>Link" * 300 + "</ul>", "<table>" + "<tr><td>Cell" * 300 + "</table>", "<li><p>Link" * 300):
+        for tag in ("nav", "aside", "footer"):
+            assert main_text(f"<{tag}>{inside}</{tag}><p>The article is here.</p>") == "The article is here."
+
+
 def test_cut_is_minimal():
     pick = random.Random(5)
     for _ in range(200):
