@@ -21,9 +21,17 @@ TAG = re.compile(r"""<(?:(!--)|(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>"']|"[^"]*"|'[
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|/|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
 
+#: A slash at the end of a tag that belongs to an unquoted value.
+SLASH_IN_VALUE = re.compile(r"""=\s*[^\s"'>=]*/$""")
+
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr br img".split())
-UNREAD = set("script style noscript template svg iframe object textarea title select math canvas video audio".split())
+#: Formulas stand in the middle of sentences.
+MATH = set("""math annotation annotation-xml maction menclose merror mfenced mfrac mi mmultiscripts mn mo mover mpadded mphantom mprescripts mroot mrow ms mspace msqrt mstyle
+msub msubsup msup mtable mtd mtext mtr munder munderover none semantics""".split())
+INLINE = MATH | set("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr br img".split())
+UNREAD = set("script style noscript template svg iframe object textarea title select annotation annotation-xml canvas video audio".split())
+#: Elements that a slash at the end of the tag closes; in others it means nothing.
+SELF_CLOSING = MATH | {"svg"}
 NOISE_TAGS = set("nav footer aside form button menu dialog".split())
 MAIN_TAGS = {"article", "main"}
 NOISE_NAMES = set("""ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies
@@ -81,6 +89,8 @@ def blocks(html: str) -> list[tuple[str, Block]]:
                 for name, *_ in open_tags[i:]:
                     places[name].pop()
                 del open_tags[i:]
+        elif tag in SELF_CLOSING and rest.endswith("/") and not SLASH_IN_VALUE.search(rest):
+            continue
         elif tag in UNREAD or HIDDEN.search(rest) and tag not in VOID:
             lowered = lowered or html.lower() if html.isascii() else lowered or "".join(c.lower() if c < "\x80" else c for c in html)
             end = lowered.find(f"</{tag}", at)

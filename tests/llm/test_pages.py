@@ -28,6 +28,14 @@ def test_unclosed_tags_in_boilerplate():
             assert main_text(f"<{tag}>{inside}</{tag}><p>The article is here.</p>") == "The article is here."
 
 
+def test_drawings_and_formulas():
+    # Made-up pages.
+    for empty in ('<svg class="x" />', "<svg/>", "<math/>", '<svg href="a=b/"/>', "<svg aria-hidden=true />", "<svg width=1/>drawn</svg>", "<svg><text>drawn</text></svg>"):
+        assert main_text(f"<p>One.{empty}</p><p>Two.</p><svg>drawn</svg><p>Three.</p>") == "One.\nTwo.\nThree.", empty
+    formula = "<math><semantics><mrow><mi>x</mi><mo>=</mo><mn>2</mn></mrow><annotation encoding=tex>x{=}2</annotation></semantics></math>"
+    assert main_text(f"<p>Let {formula} hold.</p>") == "Let x=2 hold."
+
+
 def test_cut_is_minimal():
     pick = random.Random(5)
     for _ in range(200):
