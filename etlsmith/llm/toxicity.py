@@ -3,8 +3,10 @@
 A disguised word (``1d1ot``, ``i.d.i.o.t``, ``idiooot``) is seen as a message that a
 noisy channel has garbled.  Each of its characters may stand for several letters
 or for nothing, at a cost; a Viterbi search finds the reading that the character
-model of the language of the corpus finds likeliest.  Words without digits,
-inner marks, single-letter runs or long repetitions have one reading only: themselves.
+model of the language of the corpus finds likeliest.  A second search may also end
+words and begin new ones, for whole sentences that are spelled letter by letter.  Words
+without digits, marks, single-letter runs or long repetitions have one reading only:
+themselves.
 The score joins the evidence of all marked words and word beginnings in the restored text.
 """
 
@@ -33,7 +35,6 @@ SPACED = re.compile(r"(?<!\S)(?:\w[ .\-_*]){3,}\w(?!\S)")
 STRETCHED = re.compile(r"(\w)\1\1")
 EDGE = ".,;:!?\"'()[]{}«»“”…%&*#$|<>"
 BEGINNINGS = (4, 5, 6)
-MAX_LETTERS = 40
 SKETCH = 8
 #: Words that a worker remembers, and those that it remembers with all their features.
 KNOWN_WORDS, KNOWN_FEATURES = 1 << 18, 1 << 16
@@ -43,30 +44,46 @@ class Letters:
     """Log-probability of a letter after the two before it, from counts of triples."""
 
     def __init__(self, triples: dict[str, int]):
-        self.triples, self.pairs = triples, Counter()
+        self.triples, self.pairs, self.costs = triples, Counter(), {}
         for triple, n in triples.items():
             self.pairs[triple[:2]] += n
 
     def cost(self, before: str, letter: str) -> float:
-        return -log((self.triples.get(before + letter, 0) + 0.1) / (self.pairs.get(before, 0) + 4))
-
-
-def restored(word: str, letters: Letters, swap: float = 1.0, drop: float = 0.5) -> str:
-    """The likeliest plain word behind a disguised one."""
-    word = "".join(word.lower().split())[:MAX_LETTERS]
-    paths = {"^^": (0.0, "")}
-    for c in word:
+        triple = before + letter
+        known = self.costs.get(triple)
+        if known is None:
+            if len(self.costs) > KNOWN_WORDS:
+                self.costs.clear()
+            known = self.costs[triple] = -log((self.triples.get(triple, 0) + 0.1) / (self.pairs.get(before, 0) + 4))
+        return known
+
+
+def restored(word: str, letters: Letters, swap: float = 1.0, drop: float = 0.5, breaks: bool = False) -> str:
+    """The likeliest plain word behind a disguised one; with ``breaks``, the likeliest words, joined by spaces."""
+    # Each path's text is a chain of (text before, letter), so that long runs take time by their length only.
+    paths: dict[str, tuple[float, tuple | None]] = {"^^": (0.0, None)}
+    for c in "".join(word.lower().split()):
+        if breaks:
+            ends = [(cost + letters.cost(state, "$"), state) for state, (cost, _) in paths.items() if state != "^^"]
+            total, state = min(ends, default=(0.0, "^^"))
+            if ends and ("^^" not in paths or total < paths["^^"][0]):
+                paths["^^"] = total, (paths[state][1], " ")
         options = [(x, swap) for x in LOOKS_LIKE.get(c, "")] + [(c, 0.0)] * (c.isalpha() or c not in LOOKS_LIKE and c not in FILLERS)
-        after: dict[str, tuple[float, str]] = {}
+        after: dict[str, tuple[float, tuple | None]] = {}
         for state, (cost, text) in paths.items():
-            reach = [(cost + extra + letters.cost(state, x), text + x, state[1] + x) for x, extra in options]
-            if c in FILLERS or c in LOOKS_LIKE and not c.isdigit() or text[-1:] == c:
-                reach.append((cost + drop, text, state))
-            for total, said, end in reach:
-                if end not in after or (total, said) < after[end]:
-                    after[end] = total, said
+            for x, extra in options:
+                total, end = cost + extra + letters.cost(state, x), state[1] + x
+                if end not in after or total < after[end][0]:
+                    after[end] = total, (text, x)
+            if (c in FILLERS or c in LOOKS_LIKE and not c.isdigit() or state[1] == c) and (state not in after or cost + drop < after[state][0]):
+                after[state] = cost + drop, text
         paths = after
-    return min((cost + letters.cost(state, "$"), text) for state, (cost, text) in paths.items())[1]
+    _, state = min((cost + letters.cost(state, "$"), state) for state, (cost, _) in paths.items())
+    text, said = paths[state][1], []
+    while text:
+        text, x = text
+        said.append(x)
+    return "".join(reversed(said))
 
 
 class Reader:
@@ -80,8 +97,9 @@ class Reader:
         if not word:
             return ()
         forms = {word}
-        if len(word) <= MAX_LETTERS and any(map(str.isalpha, word)) and (not word.isalpha() or STRETCHED.search(word)):
+        if any(map(str.isalpha, word)) and (not word.isalpha() or STRETCHED.search(word)):
             forms.add(restored(word, self.letters))
+            forms.update(restored(word, self.letters, breaks=True).split())
         found = forms | {f"{w[:k]}-" for w in forms for k in BEGINNINGS if len(w) > k}
         return tuple(found if self.wanted is None else found & self.wanted.keys())
 
@@ -114,17 +132,17 @@ def _triples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _letter_triples(words: Counter) -> pa.RecordBatch:
     found = Counter()
     for word, n in words.items():
-        if word.isalpha() and len(word) <= MAX_LETTERS:
+        if word.isalpha() and not STRETCHED.search(word):
             word = f"^^{word}$"
             for i in range(len(word) - 2):
                 found[word[i : i + 3]] += n
     return pa.RecordBatch.from_arrays([pa.array(list(found), pa.string()), pa.array(list(found.values()), pa.int64())], ["triple", "n"])
 
 
-def character_model(docs: DataFrame, size: int = 200_000) -> Letters:
-    """Letter triples counted over all texts; the ``size`` most frequent are kept."""
+def character_model(docs: DataFrame) -> Letters:
+    """Letter triples counted over all texts."""
     counted = docs.select("text").mapInArrow(_triples, "triple string, n long").groupBy("triple").agg(F.sum("n").alias("n"))
-    return Letters({r.triple: r.n for r in counted.orderBy(F.desc("n"), "triple").limit(size).collect()})
+    return Letters({r.triple: r.n for r in counted.collect()})
 
 
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

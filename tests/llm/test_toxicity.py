@@ -24,6 +24,13 @@ def test_restores_disguised_words():
     assert Reader(model).text(None) == Reader(model).text(" \n") == set()
 
 
+def test_restores_long_runs():
+    # Made-up sentences, spelled letter by letter or with one letter held.
+    model = letters()
+    for text in ("y e l l o w m a r b l e g a r d e n n i t w i t s i l v e r", "yellow.marble.garden.nitwit.silver.candle.bottle", "n" + "i" * 60 + "twit", "banana-" * 2000 + "n1twit"):
+        assert "nitwit" in Reader(model).text(text), text[:60]
+
+
 def test_held_out_accuracy(spark):
     # Made-up documents; the insults are invented words, some of them disguised.
     pick = random.Random(3)
