@@ -31,7 +31,7 @@ from etlsmith.llm.words import pieces, read_words, sequence_codes, windows
 LOOKS_LIKE = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g", "@": "a", "$": "s", "!": "il", "|": "il", "+": "t", "€": "e", "(": "c", "*": "aeiou", "#": "h"}
 #: Marks that are put between letters.
 FILLERS = ".-_*~^'`,"
-SPACED = re.compile(r"(?<!\S)(?:\w[ .\-_*]){3,}\w(?!\S)")
+SPACED = re.compile(r"(?<!\w)(?<!\w['’])(?:\w[ .\-_*]){3,}\w(?!\w)")
 STRETCHED = re.compile(r"(\w)\1\1")
 EDGE = ".,;:!?\"'()[]{}«»“”…%&*#$|<>"
 BEGINNINGS = (4, 5, 6)
@@ -97,9 +97,13 @@ class Reader:
         if not word:
             return ()
         forms = {word}
-        if any(map(str.isalpha, word)) and (not word.isalpha() or STRETCHED.search(word)):
-            forms.add(restored(word, self.letters))
-            forms.update(restored(word, self.letters, breaks=True).split())
+        # Marks at the edges may be punctuation or letters, as in "$tupid!".
+        start = len(raw) - len(raw.lstrip(EDGE))
+        before, after = ("".join(c for c in marks if c in LOOKS_LIKE) for marks in (raw[:start], raw[start + len(word) :]))
+        for guise in {word, before + word + after}:
+            if any(map(str.isalpha, guise)) and (not guise.isalpha() or STRETCHED.search(guise)):
+                forms.add(restored(guise, self.letters))
+                forms.update(restored(guise, self.letters, breaks=True).split())
         found = forms | {f"{w[:k]}-" for w in forms for k in BEGINNINGS if len(w) > k}
         return tuple(found if self.wanted is None else found & self.wanted.keys())
 

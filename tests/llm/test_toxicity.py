@@ -20,7 +20,10 @@ def test_restores_disguised_words():
     model = letters()
     for disguise in ("n1tw1t", "n.i.t.w.i.t", "n i t w i t", "niiitwiit", "N!TW!T", "nitwit"):
         assert restored(disguise, model) == "nitwit"
-    assert "nitwit" in Reader(model).text("a n i t w i t!") | Reader(model).text("you n-1-t-w-1-t")
+    for text in ("a n i t w i t!", "you n-1-t-w-1-t", "n i t w i t.", "n i t w i t!", '"n i t w i t", they said'):
+        assert "nitwit" in Reader(model).text(text), text
+    for text in ("$ilver", '("$ilver!!")', "a $ilver."):
+        assert "silver" in Reader(model).text(text), text
     assert Reader(model).text(None) == Reader(model).text(" \n") == set()
 
 
