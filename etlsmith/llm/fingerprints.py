@@ -2,8 +2,9 @@
 
 The entropy of a 32-byte window says what kind of content it holds; kinds that are
 rare in the corpus make better features.  In every stretch of a text the window of
-the rarest kind wins a vote, and windows with enough votes are the features.  They
-go into a chain of Bloom filters, 160 to a filter, so a fingerprint grows with its
+the rarest kind wins a vote, and windows with enough votes are the features.  Where a
+phrase comes again and again all windows tie and none wins, so texts that mostly repeat
+themselves have features for their repetitions too.  Features go into a chain of Bloom filters, 160 to a filter, so a fingerprint grows with its
 text.  Two fingerprints are compared by the bits that their filters share beyond
 what chance would give.
 """
@@ -22,6 +23,8 @@ from etlsmith.llm.words import joined, mix, pieces, runs, smallest, text_bytes
 
 WIDTH, STRETCH, VOTES = 32, 16, 4
 SHORT_TEXT, SHORT_WIDTH = 96, 8
+#: Lengths of phrases whose repetition leaves no window enough votes.
+TIED = (1, 2, 3, 4, 8, 16, 32)
 KINDS = 256
 FILTER_BYTES, PER_FILTER, BITS_EACH = 256, 160, 5
 
@@ -55,11 +58,41 @@ def _owned(offsets: np.ndarray, span: int, n: int) -> np.ndarray:
     return left >= span
 
 
+def _repetitions(data: np.ndarray) -> np.ndarray:
+    """A code for every ``WIDTH`` short windows that repeat a near one, or all distinct ones if none does.
+
+    Codes are numbered, so that two texts share more of them the longer both repeat the same phrase.
+    """
+    start = np.arange(len(data) - SHORT_WIDTH + 1)
+    codes = joined(_CODE[data], 0x9E3779B97F4A7C15, start, start + SHORT_WIDTH)
+    again = np.zeros(len(codes), bool)
+    for lag in TIED:
+        same = codes[lag:] == codes[:-lag]
+        again[lag:] |= same
+        again[:-lag] |= same
+    if not again.any():
+        return np.unique(codes)
+    codes = codes[again]
+    least = np.minimum.reduceat(codes, np.arange(0, len(codes), WIDTH))
+    return mix(least + np.arange(len(least), dtype=np.uint64))
+
+
+def _repetitive(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Which texts repeat themselves for half of their length or more."""
+    sizes, found = np.diff(offsets), np.zeros(len(offsets) - 1, bool)
+    for lag in (3, WIDTH):
+        same = np.zeros(len(data) + 1, np.int64)
+        np.cumsum(data[:-lag] == data[lag:], out=same[1 : max(len(data) - lag, 0) + 1])
+        inner = np.maximum(sizes - lag, 0)
+        found |= 2 * (same[offsets[:-1] + inner] - same[offsets[:-1]]) >= np.maximum(inner, 1)
+    return found
+
+
 def features(texts: pa.Array, rarity: np.ndarray) -> list[np.ndarray]:
     """Codes of the chosen windows of each text, in order.
 
     Texts too short for a vote give all their windows of eight bytes; those shorter
-    still are one feature, and empty ones have none.
+    still are one feature, and only empty ones have none.
     """
     data, offsets = text_bytes(texts)
     n = max(len(data) - WIDTH + 1, 0)
@@ -82,7 +115,13 @@ def features(texts: pa.Array, rarity: np.ndarray) -> list[np.ndarray]:
     order = np.argsort(start, kind="stable")
     start, end = start[order], end[order]
     codes = joined(_CODE[data], 0x9E3779B97F4A7C15, start, end)
-    return np.split(codes, np.searchsorted(start, offsets[1:-1])) if len(texts) else []
+    if not len(texts):
+        return []
+    found = np.split(codes, np.searchsorted(start, offsets[1:-1]))
+    bare = np.array([len(own) == 0 for own in found])
+    for i in np.flatnonzero((sizes >= SHORT_TEXT) & (bare | _repetitive(data, offsets))):
+        found[i] = np.append(_repetitions(data[offsets[i] : offsets[i + 1]]), found[i])
+    return found
 
 
 def filters(codes: np.ndarray) -> np.ndarray:

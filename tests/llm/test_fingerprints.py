@@ -5,9 +5,10 @@ from collections import Counter
 from math import log2
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from etlsmith.llm.fingerprints import KINDS, WIDTH, alike, fingerprint, kind_rarity, window_kinds
+from etlsmith.llm.fingerprints import KINDS, WIDTH, alike, features, filters, fingerprint, kind_rarity, likeness, window_kinds
 
 
 def test_window_entropy():
@@ -38,3 +39,17 @@ def test_likeness(spark):
     for r in got:
         assert 0 <= r.far < 0.2 and r.near > 0.5, r.text
     assert kind_rarity(texts.limit(0)).shape == (KINDS,)
+
+
+def test_repetitive_texts():
+    # Made-up junk; the edited texts have their last quarter replaced.
+    phrases = ["buy now ", "a", "ab", "abc", "sell", "sixteen letters ", "a phrase of thirty-two letters. "]
+    pick = random.Random(6)
+    for size in (96, 200, 3000, 40000):
+        whole = [(p * size)[:size] for p in phrases]
+        edited = [t[: size - size // 4] + "".join(pick.choices("aeioubcdlmnrst ", k=size // 4)) for t in whole]
+        marks = [filters(own).tobytes().hex() for own in features(pa.array(whole + edited), np.arange(KINDS, dtype=np.uint8))]
+        assert all(marks)
+        for i, mark in enumerate(marks[: len(whole)]):
+            assert likeness(mark, marks[len(whole) + i]) > 0.3, (phrases[i], size)
+            assert all(likeness(mark, other) < 0.2 for other in marks[i + 1 : len(whole)]), (phrases[i], size)
