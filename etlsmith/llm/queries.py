@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from etlsmith.llm.archives import archived
+from etlsmith.llm.infill import infilled, restored
 from etlsmith.llm.jaccard import jaccard_groups
+from etlsmith.llm.language import identified, trained
 from etlsmith.llm.packing import packed, token_counts
 from etlsmith.llm.pages import extracted
 from etlsmith.llm.pieces import Vocabulary, segmented
@@ -16,6 +18,7 @@ from etlsmith.llm.quality import judged
 from etlsmith.llm.repeats import remove_repeats
 from etlsmith.llm.stages import in_small_batches
 from etlsmith.llm.toxicity import scored
+from etlsmith.llm.whitening import whitened
 from etlsmith.session import read_table
 
 
@@ -64,3 +67,25 @@ def dropout_segmentations(spark: SparkSession, tables_dir: str) -> DataFrame:
     vocabulary = Vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     rows = segmented(in_small_batches(read_table(spark, tables_dir, "documents")), vocabulary)
     return rows.select("doc_id", F.size("pieces").cast("long").alias("n_pieces"), F.xxhash64("pieces").alias("pieces_hash"), "lossless")
+
+
+def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of each document, learned from two thirds of the documents."""
+    docs = in_small_batches(read_table(spark, tables_dir, "documents"))
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    model = trained(docs.where(~held_out).select("text", F.col("lang").alias("language")))
+    return identified(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Up to 32 uncorrelated components of variance one for each embedding."""
+    return whitened(read_table(spark, tables_dir, "embeddings"))
+
+
+def infilled_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of each document's fill-in-the-middle text and of the text restored from it."""
+    rows = infilled(in_small_batches(read_table(spark, tables_dir, "documents")))
+    return rows.select(
+        "doc_id", F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"), F.sha2(restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
