@@ -32,3 +32,8 @@ def repair_phone(c: Column | str, max_len: int = 10, keep: str = "left") -> Colu
     if keep == "right":
         return F.right(c, F.lit(max_len))
     raise ValueError(f"keep must be 'left' or 'right', not {keep!r}")
+
+
+def ten_digits(c: Column | str) -> Column:
+    """The last ten digits of a number of ten or eleven digits and nothing else; NULL otherwise."""
+    return F.when(_col(c).rlike(r"^[0-9]{10,11}\z"), F.right(_col(c), F.lit(10)))

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import DataFrame
@@ -140,11 +139,3 @@ class JsonLinesPartitionWriter:
             self.fs.delete_file(self.temp)
             raise error
         self.fs.move(self.temp, self.final)
-
-
-def local_dir(path: str) -> str:
-    """Local path of a ``file:`` URI or plain path."""
-    for prefix in ("file://", "file:"):
-        if path.startswith(prefix):
-            return path[len(prefix):]
-    return os.path.abspath(path)
