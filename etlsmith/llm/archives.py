@@ -24,8 +24,7 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from etlsmith.llm.stages import settled
-from etlsmith.session import fresh_dir
+from etlsmith.session import fresh_dir, settled
 
 ARCHIVE_BYTES = 64 << 20
 CHUNK = 1 << 20

@@ -26,8 +26,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from etlsmith.llm.stages import connected, membership, settled
+from etlsmith.llm.stages import membership
 from etlsmith.llm.words import pieces, read_words, runs, sequence_codes, windows
+from etlsmith.operators.components import connected
+from etlsmith.session import settled
 
 BITMAP_BITS = 1024
 FREQUENT_SHINGLES = 1 << 16

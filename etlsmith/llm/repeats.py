@@ -22,8 +22,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from etlsmith.llm.stages import membership, settled
+from etlsmith.llm.stages import membership
 from etlsmith.llm.words import mix, pieces, read_words, sequence_codes, smallest, windows
+from etlsmith.session import settled
 
 SEED_WORDS = 16
 RUN = "key long, code long, id long, at int, n int, gone boolean"

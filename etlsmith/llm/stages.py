@@ -9,21 +9,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from etlsmith.session import fresh_dir
-
 FILTER_BITS = 1 << 23
 
 
-def settled(rows: DataFrame, name: str) -> DataFrame:
-    """Write ``rows`` to the shared work folder and read them back.
-
-    Later jobs then neither repeat the work nor depend on the executors that did it.
-    """
-    path = fresh_dir(rows.sparkSession, name)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
 def in_small_batches(texts: DataFrame) -> DataFrame:
     """The same rows; from now on their session hands rows to Python 8 MB at a time.
 
@@ -60,25 +48,3 @@ def membership(ids: DataFrame, column: str) -> Callable[[Column], Column]:
         return pd.Series((flags[at >> 3] >> (at & 7)) & 1 == 1)
 
     return lambda value: passes(F.xxhash64(value))
-
-
-def connected(edges: DataFrame) -> DataFrame:
-    """Components of the graph with edges ``a``, ``b``: each ``id`` with its smallest reachable id.
-
-    Every pass takes the smallest label among neighbours and then the label of
-    that label, so passes grow with the logarithm of the longest path.
-    """
-    both = settled(edges.select("a", "b").union(edges.select("b", "a")).distinct(), "edges")
-    labels = settled(both.groupBy(F.col("a").alias("id")).agg(F.least("a", F.min("b")).alias("component")), "labels")
-    while True:
-        near = (
-            both.join(labels.select(F.col("id").alias("b"), "component"), "b")
-            .groupBy(F.col("a").alias("id"))
-            .agg(F.min("component").alias("near"))
-        )
-        best = labels.join(near, "id").select("id", F.col("component").alias("old"), F.least("component", "near").alias("near"))
-        jump = labels.select(F.col("id").alias("near"), F.col("component").alias("far"))
-        moved = settled(best.join(jump, "near").select("id", F.least("near", "far").alias("component"), (F.least("near", "far") < F.col("old")).alias("moved")), "labels")
-        labels = moved.select("id", "component")
-        if moved.where("moved").isEmpty():
-            return labels

@@ -24,8 +24,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from etlsmith.llm.stages import membership, settled
+from etlsmith.llm.stages import membership
 from etlsmith.llm.words import pieces, read_words, sequence_codes, windows
+from etlsmith.session import settled
 
 #: Letters that a digit or mark is used for.
 LOOKS_LIKE = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g", "@": "a", "$": "s", "!": "il", "|": "il", "+": "t", "€": "e", "(": "c", "*": "aeiou", "#": "h"}
