@@ -16,9 +16,9 @@ from etlsmith.llm.jaccard import jaccard_groups
 from etlsmith.llm.packing import packed, token_counts
 from etlsmith.llm.quality import judged
 from etlsmith.llm.repeats import remove_repeats
-from etlsmith.llm.stages import in_small_batches, membership, settled
+from etlsmith.llm.stages import in_small_batches, membership
 from etlsmith.llm.toxicity import scored
-from etlsmith.session import read_table
+from etlsmith.session import read_table, settled
 
 
 def quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
