@@ -39,32 +39,58 @@ def non_empty(c: Column | str) -> Column:
     return c.isNotNull() & (c != "")
 
 
-def decode_json(
-    df: DataFrame, payload_col: str, schema: T.StructType, out_col: str = "record"
-) -> DataFrame:
-    """Parse ``payload_col`` into struct ``out_col`` and flag payloads that are not one object.
+# A number outside of strings, with all that stands between it and the number before.
+_NUMBER = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)(-?[0-9][0-9.eE+-]*+)'
+# A code point that is reserved for use within programs, so texts don't hold it.
+_MARK = "\ufdd0"
 
-    Adds boolean ``_is_object``: false for blank text, malformed JSON or a
-    value that is not an object.  A JSON number read into a string field
-    keeps its digits; escapes are decoded; extra fields are ignored.
-    """
-    with_corrupt = T.StructType(list(schema.fields) + [T.StructField(CORRUPT_COL, T.StringType(), True)])
-    payload = F.col(payload_col).cast("string")
-    parsed = F.from_json(payload, with_corrupt, {
-        "mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COL,
-        "allowSingleQuotes": "false", "allowNonNumericNumbers": "false",
-    })
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def _numbers_marked(payload: Column) -> Column:
+    """JSON text with its numbers as marked strings, which the parser leaves as they are written."""
+    return F.regexp_replace(payload, _NUMBER, f'$1"{_MARK}$2{_MARK}"')
+
+
+def _unmarked(text: Column) -> Column:
+    """A parsed value with its numbers, also those inside nested JSON text, as they were written."""
+    for mark in (f'"{_MARK}', f'{_MARK}"', _MARK):
+        text = F.replace(text, F.lit(mark), F.lit(""))
+    return text
+
+
+def text_map(payload: Column) -> Column:
+    """The fields of a JSON object as a map of texts; the last one counts where a name is repeated."""
+    parsed = F.from_json(_numbers_marked(payload), "map<string,string>", STRICT)
+    return F.transform_values(parsed, lambda _, value: _unmarked(value))
+
+
+def is_one_object(payload: Column) -> Column:
+    """True for text that is exactly one JSON object; NULL for some other texts."""
     # JSON allows exactly these four whitespace characters around a value.
     stripped = F.btrim(payload, F.lit(" \t\n\r"))
-    is_object = (
-        parsed.isNotNull()
-        & parsed.getField(CORRUPT_COL).isNull()
-        & stripped.startswith("{")
+    return (
+        stripped.startswith("{")
         & stripped.endswith("}")
         # The parser stops after the first value.  Text after it can't fit both into an array and into an object.
         & (F.json_array_length(F.concat(F.lit("["), stripped, F.lit("]"))) == 1)
         & (F.size(F.json_object_keys(F.concat(F.lit('{"a":'), stripped, F.lit("}")))) == 1)
     )
+
+
+def decode_json(
+    df: DataFrame, payload_col: str, schema: T.StructType, out_col: str = "record"
+) -> DataFrame:
+    """Parse ``payload_col`` into struct ``out_col`` and flag payloads that are not one object.
+
+    ``schema`` has text fields.  Adds boolean ``_is_object``: false for blank text,
+    malformed JSON or a value that is not an object.  A JSON number keeps its digits as
+    they are written; escapes are decoded; extra fields are ignored.
+    """
+    with_corrupt = T.StructType(list(schema.fields) + [T.StructField(CORRUPT_COL, T.StringType(), True)])
+    payload = F.col(payload_col).cast("string")
+    parsed = F.from_json(_numbers_marked(payload), with_corrupt, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COL, **STRICT})
+    is_object = parsed.isNotNull() & parsed.getField(CORRUPT_COL).isNull() & is_one_object(payload)
     return df.withColumn(out_col, parsed).withColumn("_is_object", F.coalesce(is_object, F.lit(False)))
 
 
@@ -91,7 +117,7 @@ def split_decoded(decoded: DataFrame, out_col: str = "record") -> tuple[DataFram
     """
     other = [c for c in decoded.columns if c not in (out_col, "_is_object")]
     fields = [f.name for f in decoded.schema[out_col].dataType.fields if f.name != CORRUPT_COL]
-    good = decoded.where("_is_object").select(*other, *[F.col(f"{out_col}.{f}").alias(f) for f in fields])
+    good = decoded.where("_is_object").select(*other, *[_unmarked(F.col(f"{out_col}.{f}")).alias(f) for f in fields])
     bad = decoded.where(~F.col("_is_object")).select(*other)
     return good, bad
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import functions as F
 
 from etlsmith.operators.jsonrecords import JSON_OPTIONS, decode_messages, encode_json
@@ -38,3 +40,23 @@ def test_decode_quarantines_non_objects(spark):
     assert got[0].mobile == "9812345678" and got[0].lname is None
     assert got[2].fname == "Zöe"
     assert sorted(r.id for r in bad.collect()) == [3, 4, 7, 8]
+
+
+def test_numbers_keep_their_digits(spark):
+    # Made-up payloads: numbers in every notation, and texts that only look like some.
+    numbers = ["1.50", "1e3", "-0.0", "0", "12345678901234567890123", "1.0E+400"]
+    texts = ['say \\" 1.50, 2', "a: 1.50, b", "\\\\", "\\u0031.50 " * 3000]
+    payloads = [f'{{"fname": {n}, "lname": [{n}, "{n}"], "email":"{n}"}}' for n in numbers] + [f'{{"mobile": 7.10, "fname": "{t}"}}' for t in texts]
+    good, bad = decode_messages(spark.createDataFrame([(i, p) for i, p in enumerate(payloads)], "id int, payload string"))
+    got = {r.id: r for r in good.collect()}
+    assert bad.count() == 0
+    for i, n in enumerate(numbers):
+        assert (got[i].fname, got[i].lname, got[i].email) == (n, f'[{n},"{n}"]', n)
+    for i, t in enumerate(texts, len(numbers)):
+        assert (got[i].mobile, got[i].fname) == ("7.10", json.loads(f'"{t}"'))
+
+
+def test_broken_numbers_stay_broken(spark):
+    payloads = ['{"fname": 01}', "{1: 2}", '{"fname": 1 2}', '{"fname": -}', '{"fname": 1.}', '{"fname": "x 1']
+    good, bad = decode_messages(spark.createDataFrame([(p,) for p in payloads], "payload string"))
+    assert good.collect() == [] and bad.count() == len(payloads)
