@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,10 +37,13 @@ def to_console(df: DataFrame, rows: int = 20, mode: str = "append", trigger: str
 
 
 def to_files(
-    df: DataFrame, path: str, checkpoint: str, fmt: str = "parquet", trigger: str | None = "5 seconds"
+    df: DataFrame, path: str, checkpoint: str, fmt: str = "parquet", trigger: str | None = "5 seconds",
+    partition_by: Sequence[str] = (),
 ) -> StreamingQuery:
-    """Append files to ``path``; the sink's own log makes each batch land exactly once."""
+    """Append files to ``path``, in folders by ``partition_by``; the sink's own log makes each batch land exactly once."""
     writer = df.writeStream.format(fmt).outputMode("append").option("checkpointLocation", checkpoint)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
     return with_trigger(writer, trigger).start(path)
 
 
