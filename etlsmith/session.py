@@ -42,7 +42,13 @@ def work_root(spark: SparkSession) -> str:
             )
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="etlsmith-"))
         root = spark.sparkContext.getCheckpointDir()
-    return root.rstrip("/")
+    return full_uri(spark, root).rstrip("/")
+
+
+def full_uri(spark: SparkSession, path: str) -> str:
+    """``path`` with its file system, so that Spark and other readers in tasks take it for the same place."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(place).toString()
 
 
 def fresh_dir(spark: SparkSession, job: str) -> str:

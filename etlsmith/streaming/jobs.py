@@ -10,7 +10,12 @@ object go to a quarantine query with its own checkpoint next to the main one.
 from __future__ import annotations
 
 import datetime as dt
+import os
+from collections.abc import Iterator
+from urllib.parse import quote
 
+import pyarrow as pa
+from pyarrow.fs import FileSystem, FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -23,6 +28,7 @@ from etlsmith.operators.jsonrecords import (
     split_decoded,
     text_schema,
 )
+from etlsmith.session import full_uri
 from etlsmith.sinks import tables
 from etlsmith.sources.files import relative_name
 from etlsmith.streaming import people, sources
@@ -119,18 +125,19 @@ def start_labelling(
 
 def start_json_publish(
     messages: DataFrame, lookup: DataFrame, checkpoint: str, servers: str | None = None,
-    topic: str | None = None, path: str | None = None, trigger: str | None = "5 seconds",
+    topic: str | None = None, path: str | None = None, quarantine: str | None = None,
+    trigger: str | None = "5 seconds",
 ) -> list[StreamingQuery]:
     """Enriched rows published as keyless JSON values to a topic, or to a folder of ``value`` rows."""
-    validated, _ = people.validate_people(messages)
+    validated, bad = people.validate_people(messages)
     values = people.json_values(people.enrich_people(validated, lookup))
-    if servers:
-        return [to_kafka(values, servers, topic, checkpoint, trigger)]
-    return [to_files(values, path, checkpoint, trigger=trigger)]
+    main = to_kafka(values, servers, topic, checkpoint, trigger) if servers else to_files(values, path, checkpoint, trigger=trigger)
+    return [main] + _quarantine(bad, quarantine, checkpoint, trigger)
 
 
 def start_email_counts(
-    messages: DataFrame, out: str, checkpoint: str, trigger: str | None = "5 seconds"
+    messages: DataFrame, out: str, checkpoint: str, quarantine: str | None = None,
+    trigger: str | None = "5 seconds",
 ) -> list[StreamingQuery]:
     """Running message counts per email flag, the whole table emitted each trigger.
 
@@ -139,13 +146,14 @@ def start_email_counts(
     ``out/batch_id=N`` (a replay rewrites the same folder).  ``latest_table``
     reads the newest one.
     """
-    validated, _ = people.validate_people(messages)
+    validated, bad = people.validate_people(messages)
     counts = validated.groupBy("is_email_valid").agg(F.count(F.lit(1)).alias("messages"))
 
     def emit(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{out.rstrip('/')}/batch_id={batch_id}")
 
-    return [to_batches(counts, emit, checkpoint, mode="complete", trigger=trigger)]
+    main = to_batches(counts, emit, checkpoint, mode="complete", trigger=trigger)
+    return [main] + _quarantine(bad, quarantine, checkpoint, trigger)
 
 
 def latest_table(spark: SparkSession, out: str) -> DataFrame:
@@ -156,11 +164,13 @@ def latest_table(spark: SparkSession, out: str) -> DataFrame:
 
 
 def start_custom_delivery(
-    messages: DataFrame, lookup: DataFrame, writer, checkpoint: str, trigger: str | None = "5 seconds"
+    messages: DataFrame, lookup: DataFrame, writer, checkpoint: str, quarantine: str | None = None,
+    trigger: str | None = "5 seconds",
 ) -> list[StreamingQuery]:
     """Enriched rows delivered through ``writer``, opened once per partition per batch."""
-    validated, _ = people.validate_people(messages)
-    return [to_writer(people.enrich_people(validated, lookup), writer, checkpoint, trigger)]
+    validated, bad = people.validate_people(messages)
+    main = to_writer(people.enrich_people(validated, lookup), writer, checkpoint, trigger)
+    return [main] + _quarantine(bad, quarantine, checkpoint, trigger)
 
 
 def start_console_preview(
@@ -214,25 +224,35 @@ def start_spool_ingest(
     return start_landing_lines(lines.where(F.col("line") != ""), spool, out, checkpoint, trigger)
 
 
-def finish_spool(spark: SparkSession, spool: str, archive: str, out: str, file_col: str = "file_name") -> int:
-    """Move every file that the committed output shows as consumed, and still in the spool, to the archive.
+def consumed_files(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """``path`` of every file that a stream's committed batches have read, from the log in its checkpoint."""
+    done = spark.read.text(f"{checkpoint.rstrip('/')}/commits").select(F.max(F.col("_metadata.file_name").try_cast("long"))).first()[0]
+    log = spark.read.text(f"{checkpoint.rstrip('/')}/sources/0").select(F.from_json("value", "path string, batchId long").alias("file"))
+    return log.where(F.col("file.batchId") <= F.lit(done)).select(F.url_decode(F.replace(F.col("file.path"), F.lit("+"), F.lit("%2B"))).alias("path")).distinct()
+
+
+def _archived(archive: str):
+    """Moves files to their full path below ``archive``; gives the paths of those that were still there."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        target = FileSystem.from_uri(archive)[1].rstrip("/")
+        for batch in batches:
+            moved = []
+            for uri in batch.column("path").to_pylist():
+                scheme, _, rest = uri.partition(":")
+                files, path = FileSystem.from_uri(f"{scheme}:{quote(rest)}")
+                if files.get_file_info(path).type == FileType.File:
+                    files.create_dir(os.path.dirname(target + path), recursive=True)
+                    files.move(path, target + path)
+                    moved.append(uri)
+            yield pa.RecordBatch.from_arrays([pa.array(moved, pa.string())], ["path"])
+
+    return run
+
+
+def finish_spool(spark: SparkSession, archive: str, checkpoint: str) -> int:
+    """Move every consumed file that is still in the spool to the archive, those without any event included.
 
-    Files keep their full path under ``archive``, as Spark's own archiving
-    does.  Returns the number of files moved.  Only file names (one per file)
-    reach the driver.
+    Files keep their full path under ``archive``, as with Spark's own archiving.
+    Tasks move them; only their number comes back.
     """
-    names = [r[0] for r in spark.read.parquet(out).select(file_col).distinct().collect()]
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    moved = 0
-    for name in names:
-        src = jvm.org.apache.hadoop.fs.Path(spool.rstrip("/") + "/" + name)
-        fs = src.getFileSystem(conf)
-        if not fs.exists(src):
-            continue
-        dst = jvm.org.apache.hadoop.fs.Path(archive.rstrip("/") + src.toUri().getPath())
-        fs.mkdirs(dst.getParent())
-        if not fs.rename(src, dst):
-            raise OSError(f"could not archive {src.toString()}")
-        moved += 1
-    return moved
+    return consumed_files(spark, checkpoint).mapInArrow(_archived(full_uri(spark, archive)), "path string").count()

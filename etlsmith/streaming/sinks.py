@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import json
+import os
 import uuid
 from collections.abc import Sequence
 
+from pyarrow.fs import FileSystem, FileType
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -80,14 +84,35 @@ def to_memory(df: DataFrame, name: str, mode: str = "append", trigger: str | Non
 def to_writer(
     df: DataFrame, writer, checkpoint: str, trigger: str | None = "5 seconds"
 ) -> StreamingQuery:
-    """Deliver rows to ``writer`` (an object with ``open``, ``process`` and ``close``).
+    """Deliver rows to ``writer``, which makes each batch visible as a whole.
 
-    Spark calls ``open(partition_id, epoch_id)`` once per partition per batch
-    on the executors.  An exception fails the batch, which is then replayed
-    with the same epoch id when the query restarts.
+    ``begin(epoch_id)`` and ``publish(epoch_id)`` are called where the query runs,
+    before and after a batch.  In between, ``open(partition_id, epoch_id)``,
+    ``process(row)`` and ``close(error)`` are called in the tasks, for one partition
+    each.  An exception fails the batch, which is then replayed with the same epoch
+    id when the query restarts, perhaps in other partitions.
     """
-    stream = df.writeStream.foreach(writer).option("checkpointLocation", checkpoint)
-    return with_trigger(stream, trigger).start()
+    def deliver(batch: DataFrame, epoch_id: int) -> None:
+        writer.begin(epoch_id)
+        batch.foreachPartition(_written(writer, epoch_id))
+        writer.publish(epoch_id)
+
+    return to_batches(df, deliver, checkpoint, trigger=trigger)
+
+
+def _written(writer, epoch_id: int):
+    def write(rows) -> None:
+        if not writer.open(TaskContext.get().partitionId(), epoch_id):
+            return
+        try:
+            for row in rows:
+                writer.process(row)
+        except Exception as error:
+            writer.close(error)
+            raise
+        writer.close(None)
+
+    return write
 
 
 def to_batches(
@@ -99,47 +124,45 @@ def to_batches(
 
 
 class JsonLinesPartitionWriter:
-    """Writes each partition of each batch to its own JSON-lines file under ``target``.
+    """Writes each batch as JSON-lines files, one per partition, to a folder ``epoch=N`` under ``target``.
 
-    The file for ``(epoch, partition)`` is written to a temporary name and
-    renamed when the partition is complete, so a replayed batch replaces its
-    own files and never adds a second copy.  A failed write raises, failing
-    the batch.  Paths are opened with ``pyarrow.fs``, so ``target`` may be on
-    any shared file system pyarrow supports.
+    Every attempt at a batch has a hidden folder of its own, which gets its final name
+    once all partitions are written.  So readers see each batch once and whole, also
+    when a failed one is replayed in fewer partitions.  ``target`` may be on any file
+    system that pyarrow supports and that renames folders in one step.
     """
 
     def __init__(self, target: str):
         self.target = target.rstrip("/")
 
-    def _fs(self):
-        from pyarrow import fs as pafs
+    def _place(self, folder: str) -> tuple[FileSystem, str]:
+        return FileSystem.from_uri(f"{self.target}/{folder}" if ":" in self.target else f"{os.path.abspath(self.target)}/{folder}")
 
-        if self.target.startswith("file:") or "://" not in self.target:
-            path = self.target
-            for prefix in ("file://", "file:"):
-                if path.startswith(prefix):
-                    path = path[len(prefix):]
-                    break
-            return pafs.LocalFileSystem(), path
-        return pafs.FileSystem.from_uri(self.target)
+    def begin(self, epoch_id: int) -> None:
+        self.attempt = f".epoch={epoch_id}-{uuid.uuid4().hex}"
+        files, folder = self._place(self.attempt)
+        files.create_dir(folder, recursive=True)
 
     def open(self, partition_id: int, epoch_id: int) -> bool:
-        self.fs, base = self._fs()
-        folder = f"{base}/epoch={epoch_id}"
-        self.fs.create_dir(folder, recursive=True)
+        self.files, folder = self._place(self.attempt)
         self.final = f"{folder}/part-{partition_id:05d}.jsonl"
-        self.temp = f"{folder}/.part-{partition_id:05d}-{uuid.uuid4().hex}.tmp"
-        self.out = self.fs.open_output_stream(self.temp)
+        self.draft = f"{folder}/.part-{partition_id:05d}-{uuid.uuid4().hex}"
+        self.out = self.files.open_output_stream(self.draft)
         return True
 
     def process(self, row) -> None:
-        import json
-
         self.out.write((json.dumps(row.asDict(), default=str, ensure_ascii=False) + "\n").encode("utf-8"))
 
-    def close(self, error) -> None:
+    def close(self, error: Exception | None) -> None:
         self.out.close()
-        if error is not None:
-            self.fs.delete_file(self.temp)
-            raise error
-        self.fs.move(self.temp, self.final)
+        if error is None:
+            self.files.move(self.draft, self.final)
+
+    def publish(self, epoch_id: int) -> None:
+        files, attempt = self._place(self.attempt)
+        final = self._place(f"epoch={epoch_id}")[1]
+        if files.get_file_info(final).type == FileType.NotFound:
+            files.move(attempt, final)
+        else:
+            # Published before, by a run that ended before the query could note it.
+            files.delete_dir(attempt)

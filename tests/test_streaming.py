@@ -9,7 +9,7 @@ import os
 import pytest
 
 from etlsmith.streaming import jobs, keyed as keyed_stream, people, sources
-from etlsmith.streaming.sinks import JsonLinesPartitionWriter
+from etlsmith.streaming.sinks import JsonLinesPartitionWriter, to_writer
 from tests.conftest import rows
 
 NOW = "available_now"
@@ -116,12 +116,44 @@ def test_failed_write_fails_the_batch_and_the_replay_writes_once(spark, lookup,
     assert sorted(r.fname for r in got) == ["quill", "tern", "wren", "zinnia"]
 
 
+class FailingLateWriter(JsonLinesPartitionWriter):
+    """Fails at the last partition of the first attempt, when others may be written."""
+
+    def __init__(self, target, marker, partition):
+        super().__init__(target)
+        self.marker, self.partition = marker, partition
+
+    def open(self, partition_id, epoch_id):
+        if partition_id == self.partition and not os.path.exists(self.marker):
+            open(self.marker, "w").close()
+            raise OSError("open failed")
+        return super().open(partition_id, epoch_id)
+
+
+def test_a_replay_in_fewer_partitions_writes_once(spark, lookup, tmp_path):
+    base = f"file://{tmp_path}"
+    landing = Landing(spark, f"{base}/landing")
+    landing.deliver(SECOND_DELIVERY * 20)
+    writer = FailingLateWriter(f"{base}/target", str(tmp_path / "failed-once"), 7)
+    deliver = lambda parts: jobs.await_all([to_writer(landing.stream().select("payload").repartition(parts), writer, f"{base}/ck", NOW)])
+    with pytest.raises(Exception):
+        deliver(8)
+    assert not list((tmp_path / "target").glob("epoch=*"))
+    deliver(2)
+    assert spark.read.json(f"{base}/target").count() == 20 * len(SECOND_DELIVERY)
+    # A batch that was published, but not noted by the query, stays as it is.
+    writer.begin(0)
+    writer.publish(0)
+    assert spark.read.json(f"{base}/target").count() == 20 * len(SECOND_DELIVERY)
+
+
 def test_email_counts_complete_mode(spark, tmp_path):
     base = f"file://{tmp_path}"
     landing = Landing(spark, f"{base}/landing")
     landing.deliver(FIRST_DELIVERY)
-    landing.deliver(SECOND_DELIVERY + ['{"fname": "nobody"}'])
-    jobs.await_all(jobs.start_email_counts(landing.stream(), f"{base}/counts", f"{base}/ck", trigger=NOW))
+    landing.deliver(SECOND_DELIVERY + ['{"fname": "nobody"}', "[broken"])
+    jobs.await_all(jobs.start_email_counts(landing.stream(), f"{base}/counts", f"{base}/ck", f"{base}/bad", trigger=NOW))
+    assert [r.payload for r in spark.read.parquet(f"{base}/bad").collect()] == ["[broken"]
     counts = {r.is_email_valid: r.messages for r in jobs.latest_table(spark, f"{base}/counts").collect()}
     assert counts == {True: 4, False: 3, None: 1}
 
@@ -149,14 +181,15 @@ def test_spool_folder_is_archived(spark, tmp_path):
     (spool / "a").mkdir(parents=True)
     (spool / "a" / "one.txt").write_text("x 1\n\ny 2\n")
     (spool / "two.txt").write_text("z 3\r\n")
+    (spool / "a" / "blank +%20é.txt").write_text("\n\n")
     root, out = f"file://{spool}", f"file://{tmp_path}/out"
     jobs.await_all(jobs.start_spool_ingest(spark, root, f"file://{archive}", out, f"file://{tmp_path}/ck", trigger=NOW))
-    jobs.finish_spool(spark, root, f"file://{archive}", out)
+    jobs.finish_spool(spark, f"file://{archive}", f"file://{tmp_path}/ck")
     got = sorted(tuple(r) for r in spark.read.parquet(out).collect())
     assert got == [("a/one.txt", "x 1"), ("a/one.txt", "y 2"), ("two.txt", "z 3\r")]
     left = [f for _, _, files in os.walk(spool) for f in files]
     archived = [f for _, _, files in os.walk(archive) for f in files]
-    assert left == [] and sorted(archived) == ["one.txt", "two.txt"]
+    assert left == [] and sorted(archived) == ["blank +%20é.txt", "one.txt", "two.txt"]
 
 
 def test_replayed_batch_adds_no_versions(spark, tmp_path):
