@@ -61,6 +61,18 @@ def latest_versions(
     return out.select(*cols)
 
 
+def merged_versions(
+    versions: DataFrame,
+    key: str = "row_key",
+    order: Sequence[str] = ("batch_time", "line_id"),
+    values: Sequence[str] = PROFILE_FIELDS,
+) -> DataFrame:
+    """One row per key with its newest version and the sum of ``versions``, to be merged with later ones."""
+    newest = F.max(F.struct(*order, *values)).alias("_newest")
+    merged = versions.groupBy(key).agg(newest, F.sum("versions").alias("versions"))
+    return merged.select(key, "_newest.*", "versions")
+
+
 def version_history(
     versions: DataFrame,
     key: str = "row_key",

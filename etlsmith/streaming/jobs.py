@@ -184,19 +184,20 @@ def start_console_preview(
 def start_stream_cleansing(
     spark: SparkSession, messages: DataFrame, work: str, table: str, checkpoint: str,
     quarantine: str | None = None, as_of: str | dt.date = "2024-01-01", trigger: str | None = "5 seconds",
+    merge_every: int = 50,
 ) -> list[StreamingQuery]:
     """Cleanse streamed person messages into a deduplicated, partitioned table.
 
     The earliest message per person is kept in the state store; each batch
-    receives the persons it changed (update mode), records them under
-    ``work/changes`` and publishes a new snapshot of the table under
-    ``work/snapshots``, both keyed by batch id so a replay changes nothing.
+    receives the persons it changed (update mode) and writes them under
+    ``work/changes``, keyed by batch id so a replay changes nothing.  Now and then
+    they are merged into a partitioned snapshot under ``work/snapshots``.
     """
     decoded, bad = decode_messages(messages)
     earliest = people.earliest_per_person(people.as_person_records(decoded))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        people.publish_changes(spark, people.flatten_earliest(batch), batch_id, work, table, as_of)
+        people.publish_changes(spark, people.flatten_earliest(batch), batch_id, work, table, as_of, merge_every)
 
     main = to_batches(earliest, publish, checkpoint, mode="update", trigger=trigger)
     return [main] + _quarantine(bad, quarantine, checkpoint, trigger)

@@ -10,13 +10,13 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from etlsmith.functions.emails import strict_ok
 from etlsmith.functions.times import parse_timestamp_text
 from etlsmith.operators import cleansing
 from etlsmith.operators.jsonrecords import decode_messages, encode_json
-from etlsmith.sinks import tables
+from etlsmith.session import full_uri
+from etlsmith.sinks.snapshots import NONE, merge_due, newest_snapshot
 
 VALIDATED_COLUMNS = ("fname", "lname", "email", "mobile", "passport_expiry_year", "is_email_valid")
 ENRICHED_COLUMNS = ("is_email_valid", "fname", "lname", "email", "mobile", "passport_expiry_year", "email_check")
@@ -111,60 +111,44 @@ def flatten_earliest(df: DataFrame) -> DataFrame:
     return df.select(*cleansing.PERSON_KEYS, "first.*")
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
-
-
 def publish_changes(
-    spark: SparkSession,
-    changed: DataFrame,
-    batch_id: int,
-    work: str,
-    table: str,
-    as_of: str | dt.date = "2024-01-01",
+    spark: SparkSession, changed: DataFrame, batch_id: int, work: str, table: str,
+    as_of: str | dt.date = "2024-01-01", merge_every: int = 50,
 ) -> None:
-    """Publish one batch of changed persons as a new snapshot of the cleansed table.
-
-    ``changed`` holds, for each person the batch touched, the earliest
-    message so far (flattened).  It is evaluated once, written to
-    ``work/changes/batch_id=N``; everything after reads those files.
-    Snapshot ``work/snapshots/v=N`` is snapshot ``v=N-1`` without
-    those persons, plus their new rows; the changed keys are few, so they are
-    broadcast after a size check and the previous snapshot is filtered where
-    it lies, with no shuffle.  A person whose earliest message moved them to
-    another ``(network, priority)`` partition leaves the old one.  The table is
-    then pointed at the new snapshot.  Replaying batch ``N`` rewrites ``v=N``
-    from the same ``v=N-1`` and the same changes, so it gives the same table;
-    a missing ``v=N-1`` is an error rather than a table that forgets persons.
+    """Publish one batch of changed persons to the cleansed table.
+
+    ``changed`` holds, for each person the batch touched, the earliest message so far
+    (flattened).  Only these persons are written, to ``work/changes/batch_id=N``, where
+    readers of ``table`` find them at once.  Every ``merge_every`` batches, the changes
+    since the last snapshot are merged into a new one under ``work/snapshots``,
+    partitioned by network and priority.  ``table`` is a view that is replaced in one
+    step, so it can be read at any time.  A replayed batch writes the same changes again.
     """
-    work = work.rstrip("/")
-    changes = f"{work}/changes/batch_id={batch_id}"
-    published = cleansing.derive_published(changed, as_of)
-    published.write.mode("overwrite").parquet(changes)
-    rows = spark.read.schema(published.schema).parquet(changes)
-    path = f"{work}/snapshots/v={batch_id}"
-    previous = f"{work}/snapshots/v={batch_id - 1}"
-    if batch_id > 0:
-        if not _path_exists(spark, previous):
-            raise FileNotFoundError(
-                f"snapshot {previous} is missing; a work folder belongs to one checkpoint"
-            )
-        base = spark.read.schema(published.schema).parquet(previous).select(*rows.columns)
-        keys = rows.select(*[F.col(k).alias(f"_changed_{k}") for k in cleansing.PERSON_KEYS])
-        same = [base[k].eqNullSafe(keys[f"_changed_{k}"]) for k in cleansing.PERSON_KEYS]
-        rows = base.join(keys, same, "left_anti").unionByName(rows)
-    rows.write.mode("overwrite").partitionBy(*cleansing.PARTITION_COLUMNS).parquet(path)
-    point_table_at(spark, table, rows.schema, path)
-
-
-def point_table_at(spark: SparkSession, table: str, schema: T.StructType, location: str) -> None:
-    """Re-declare external table ``table`` over the snapshot at ``location``.
-
-    Dropping an external table removes only its catalog entry; the files of
-    earlier snapshots stay where they are.
+    work = full_uri(spark, work).rstrip("/")
+    changes, merged = f"{work}/changes", f"{work}/snapshots"
+    cleansing.derive_published(changed, as_of).write.mode("overwrite").parquet(f"{changes}/batch_id={batch_id}")
+    current = lambda: spark.sql(published_sql(changes, merged, newest_snapshot(spark, merged)))
+    write = lambda path: current().write.mode("overwrite").partitionBy(*cleansing.PARTITION_COLUMNS).parquet(path)
+    if merge_due(spark, merged, batch_id, merge_every, write) or not spark.catalog.tableExists(table):
+        spark.sql(f"CREATE OR REPLACE VIEW `{table}` AS {published_sql(changes, merged, newest_snapshot(spark, merged))}")
+
+
+def published_sql(changes: str, merged: str, upto: int) -> str:
+    """Every person's latest row: from the changes after batch ``upto``, or else from its snapshot.
+
+    The changes are few, so the snapshot is filtered where it lies.
     """
-    tables.drop_table(spark, table, if_exists=True)
-    tables.create_table(spark, table, schema, cleansing.PARTITION_COLUMNS, location=location, overwrite_mode="static")
-    tables.recover_partitions(spark, table)
+    keys = ", ".join(cleansing.PERSON_KEYS)
+    others = ", ".join(c for c in cleansing.CLEAN_COLUMNS if c not in cleansing.PERSON_KEYS)
+    columns = ", ".join(cleansing.CLEAN_COLUMNS)
+    latest = f"""
+        SELECT {columns} FROM (
+          SELECT {keys}, last.* FROM (
+            SELECT {keys}, max(struct(batch_id, {others})) AS last FROM parquet.`{changes}` WHERE batch_id > {upto} GROUP BY {keys}))"""
+    if upto == NONE:
+        return latest
+    same = " AND ".join(f"s.{k} <=> c.{k}" for k in cleansing.PERSON_KEYS)
+    return f"""
+        WITH latest AS ({latest})
+        SELECT {columns} FROM parquet.`{merged}/upto={upto}` s LEFT ANTI JOIN latest c ON {same}
+        UNION ALL SELECT {columns} FROM latest"""

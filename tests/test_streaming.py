@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import os
+import re
 
 import pytest
 
@@ -173,7 +174,28 @@ def test_stream_cleansing_keeps_the_earliest_message(spark, tmp_path):
     assert set(got) == {"ada", "bo"}
     assert got["ada"].network == "BNZ" and got["ada"].ipaddress == "191.0.0.1"
     assert got["bo"].priority == "CRITICAL" and got["bo"].principal == "bomarsh@HADOOP.COM"
-    spark.sql(f"DROP TABLE {table}")
+    spark.sql(f"DROP VIEW {table}")
+
+
+def test_stream_cleansing_merges_changes_into_snapshots(spark, tmp_path):
+    base = f"file://{tmp_path}"
+    landing = Landing(spark, f"{base}/landing")
+    names = ["ada", "bo", "cy", "dee", "eve"]
+    for i in range(5):
+        # Each delivery has one new person and an earlier message of the one before.
+        landing.deliver([person(names[i], "stone", f"{names[i]}@example.com", ip="10.0.0.1")], time=dt.datetime(2024, 1, 9))
+        landing.deliver([person(names[i - 1], "stone", f"{names[i - 1]}@example.com", ip=f"191.0.0.{i}")], time=dt.datetime(2024, 1, 8 - i))
+    table = "stream_merge_test"
+    for _ in range(2):
+        jobs.await_all(jobs.start_stream_cleansing(spark, landing.stream(), f"{base}/work", table, f"{base}/ck", trigger=NOW, merge_every=4))
+    got = {r.fname: r.ipaddress for r in spark.table(table).collect()}
+    assert got == {"ada": "191.0.0.1", "bo": "191.0.0.2", "cy": "191.0.0.3", "dee": "191.0.0.4", "eve": "191.0.0.0"}
+    assert spark.table(table).count() == 5
+    assert sorted(p.name for p in (tmp_path / "work" / "snapshots").iterdir()) == ["upto=3", "upto=7"]
+    assert list((tmp_path / "work" / "snapshots" / "upto=7").glob("network=BNZ/priority=LOW"))
+    # A batch writes the persons it changed and nothing else.
+    assert spark.read.parquet(f"{base}/work/changes/batch_id=6").count() == 1
+    spark.sql(f"DROP VIEW {table}")
 
 
 def test_spool_folder_is_archived(spark, tmp_path):
@@ -205,6 +227,24 @@ def test_replayed_batch_adds_no_versions(spark, tmp_path):
     assert [(r.row_key, r.versions) for r in current] == [("ada-21", 1)]
 
 
+def test_keyed_table_reads_only_what_came_since_the_last_snapshot(spark, tmp_path):
+    log, whole = f"file://{tmp_path}/log", f"file://{tmp_path}/whole"
+    merging, plain = keyed_stream.log_writer(log, merge_every=3), keyed_stream.log_writer(whole, merge_every=1000)
+    for n in range(8):
+        # Made-up profile lines for the test; every second batch is older than the one before.
+        time = dt.datetime(2024, 1, 10 - n if n % 2 else 10 + n)
+        batch = spark.createDataFrame([(n, time, f"ada,v{n},21"), (100 + n, time, f"k{n},x,1"), (200 + n, time, "a,b")], "line_id long, batch_time timestamp_ntz, line string")
+        for write in (merging, plain):
+            write(batch, n)
+            write(batch, n)
+    current = keyed_stream.current_table(spark, log)
+    assert rows(current.collect()) == rows(keyed_stream.current_table(spark, whole).collect())
+    assert {r.row_key: (r.lname, r.versions) for r in current.collect()}["ada-21"] == ("v6", 8)
+    plan = current._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[[^\]]*batch_id#\d+ > 5", plan)
+    assert {f.split("/")[-2] for f in current.inputFiles() if "upto=" in f} == {"upto=5"}
+
+
 def test_stop_while_running_then_resume(spark, lookup, tmp_path):
     import time
 
