@@ -3,8 +3,8 @@
 A turn holds typed parts.  Text parts are written out; images, audio and documents
 become placeholders in their place, while their references and the tokens that they
 will take up are listed beside the text.  Control strings start with ``<|``; where
-a text has that itself, a backslash goes in between, so no text can end its turn
-and reading back restores every character.  Everything is built-in SQL functions.
+a text has that itself, or ends in ``<``, a backslash follows the ``<``, so no text can
+end its turn, however it is split into parts, and reading back restores every character.  Everything is built-in SQL functions.
 """
 
 from __future__ import annotations
@@ -15,14 +15,17 @@ from pyspark.sql import functions as F
 #: Tokens that one unit of an attachment takes: a tile of an image, a second of audio, a page of a document.
 UNIT_TOKENS = {"image": 256, "audio": 25, "document": 600}
 END = "<|end|>\n"
+#: What stands for an attachment in texts that are read back: Unicode's object replacement character.
+ATTACHMENT = "\ufffc"
 
 
 def escaped(text: Column) -> Column:
-    return F.replace(F.replace(text, F.lit("\\"), F.lit("\\\\")), F.lit("<|"), F.lit("<\\|"))
+    return F.regexp_replace(F.replace(text, F.lit("\\"), F.lit("\\\\")), r"<(?=\||\z)", r"<\\")
 
 
 def unescaped(text: Column) -> Column:
-    return F.replace(F.replace(text, F.lit("<\\|"), F.lit("<|")), F.lit("\\\\"), F.lit("\\"))
+    # Backslashes of the text itself are doubled, so an odd one after "<" was put there.
+    return F.replace(F.regexp_replace(text, r"<\\((?:\\\\)*+)(?!\\)", "<$1"), F.lit("\\\\"), F.lit("\\"))
 
 
 def text_part(text: Column) -> Column:
@@ -42,7 +45,7 @@ def formatted(turns: DataFrame) -> DataFrame:
     Turns stand in order of ``turn``, null first, and ties in order of role and
     content; repeated rows are repeated turns.  Null parts, roles and texts read as empty.
     """
-    part = lambda p: F.when(p["kind"] == "text", escaped(F.coalesce(p["text"], F.lit("")))).otherwise(F.concat(F.lit("<|"), F.coalesce(p["kind"], F.lit("part")), F.lit("|>")))
+    part = lambda p: F.when(p["kind"] == "text", escaped(F.coalesce(p["text"], F.lit("")))).otherwise(F.concat(F.lit("<|"), F.when(p["kind"].isin(*UNIT_TOKENS), p["kind"]).otherwise("part"), F.lit("|>")))
     tokens = lambda p: F.coalesce(F.create_map(*(F.lit(x) for kv in UNIT_TOKENS.items() for x in kv))[p["kind"]] * p["units"], F.lit(0)).cast("long")
     present = F.filter("parts", lambda p: p.isNotNull())
     rows = turns.select(
@@ -68,11 +71,15 @@ def formatted(turns: DataFrame) -> DataFrame:
 
 
 def read_back(chats: DataFrame) -> DataFrame:
-    """Adds ``turns`` (role and text, as they were) and ``loss_text`` (all text under the mask) to formatted chats."""
+    """Adds ``turns`` (role and text, as they were) and ``loss_text`` (all text under the mask) to formatted chats.
+
+    Attachments read as ``ATTACHMENT``.
+    """
+    plain = lambda text: unescaped(F.regexp_replace(text, r"<\|[a-z]+\|>", ATTACHMENT))
     said = F.filter(F.split("formatted", r"<\|end\|>\n"), lambda x: x != "")
     turn = lambda x: F.struct(
         unescaped(F.substring_index(F.substring(x, 3, 2**31 - 1), "<|>", 1)).alias("role"),
-        unescaped(F.substring(x, F.instr(x, "<|>") + 3, F.lit(2**31 - 1))).alias("text"),
+        plain(F.substring(x, F.instr(x, "<|>") + 3, F.lit(2**31 - 1))).alias("text"),
     )
-    spans = F.transform("loss", lambda s: unescaped(F.substring(F.col("formatted"), (s["start"] + 1).cast("int"), s["length"].cast("int"))))
+    spans = F.transform("loss", lambda s: plain(F.substring(F.col("formatted"), (s["start"] + 1).cast("int"), s["length"].cast("int"))))
     return chats.withColumn("turns", F.transform(said, turn)).withColumn("loss_text", F.array_join(spans, ""))

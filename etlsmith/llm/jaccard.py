@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from etlsmith.llm.stages import membership
+from etlsmith.llm.stages import perhaps_among
 from etlsmith.llm.words import pieces, read_words, runs, sequence_codes, windows
 from etlsmith.operators.components import connected
 from etlsmith.session import settled
@@ -228,7 +228,7 @@ def _links(docs: DataFrame, sets: DataFrame, pairs: DataFrame, size: int, percen
         left = settled(left.join(side("a"), "a").join(side("b"), "b").mapInArrow(test(percent), "a long, b long"), "promising")
     named = left.select(F.explode(F.array("a", "b")).alias("name")).distinct()
     wanted = settled(sets.join(named, "name").select("id"), "wanted")
-    held = docs.where(membership(wanted, "id")(F.col("id"))).join(wanted, "id", "left_semi").mapInArrow(_sets(size), "name long, shingles binary")
+    held = perhaps_among(docs, "id", wanted).join(wanted, "id", "left_semi").mapInArrow(_sets(size), "name long, shingles binary")
     held = settled(held.dropDuplicates(["name"]), "sets")
     side = lambda x: held.select(F.col("name").alias(x), F.col("shingles").alias(f"set_{x}"))
     return settled(left.join(side("b"), "b").join(side("a"), "a").mapInArrow(_exact(percent), "a long, b long"), "links")

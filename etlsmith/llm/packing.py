@@ -2,8 +2,9 @@
 
 Documents are dealt at random into shards, and each shard is packed on its own,
 longest first.  A piece goes where it leaves the least room.  If no open sequence
-has room, a new one opens in the size that costs least per token it can be expected
-to hold.  In the end each sequence shrinks to the least permitted length that holds
+has room, a new one opens in the length that costs least per token it can be expected
+to hold, given the pieces still to come.  Long sequences cost more than short ones of
+the same tokens, because attention grows with their square.  In the end each sequence shrinks to the least permitted length that holds
 its contents.  Documents longer than the longest sequence are cut into several
 pieces, and nothing is dropped.
 """
@@ -29,27 +30,36 @@ KNOWN_WORDS = 1 << 18
 SEQUENCE = "shard int, number long, capacity int, used int, doc_ids array<long>, starts array<long>, lengths array<int>"
 
 
-def pack(pieces: list[tuple[int, int | None, int]], lengths: tuple[int, ...] = LENGTHS, overhead: int = 64) -> list[tuple[int, list]]:
+def expected_fill(room: int, sizes: list[int], at: int) -> int:
+    """How much of ``room`` the pieces from ``at`` on can fill, the greatest first; ``sizes`` are negative and rise."""
+    left = room
+    while left and (at := bisect_left(sizes, -left, at)) < len(sizes):
+        left += sizes[at]
+        at += 1
+    return room - left
+
+
+def pack(pieces: list[tuple[int, int | None, int]], lengths: tuple[int, ...] = LENGTHS, overhead: int = 64, even: int = 24_576) -> list[tuple[int, list]]:
     """Sequences as (capacity, pieces) from pieces (length, id, start).
 
-    ``overhead`` is what a sequence costs besides its tokens.
+    ``overhead`` is what a sequence costs besides its tokens.  At length ``even``
+    attention costs as much as everything else.
     """
     pieces = sorted(pieces, key=lambda p: (-p[0], p[1] is None, p[1] or 0, p[2]))
-    left = sum(p[0] for p in pieces)
+    sizes = [-p[0] for p in pieces]
+    cost = {c: c + c * c / even + overhead for c in lengths}
     room: list[tuple[int, int]] = []
     held: list[list] = []
-    for piece in pieces:
+    for n, piece in enumerate(pieces, 1):
         size = piece[0]
         at = bisect_left(room, (size, -1))
         if at < len(room):
             space, i = room.pop(at)
         else:
-            # What is left to pack bounds what a sequence can hold.
-            space = min((c for c in lengths if c >= size), key=lambda c: ((c + overhead) / min(c, max(left, size)), c))
+            space = min((c for c in lengths if c >= size), key=lambda c: (cost[c] / (size + expected_fill(c - size, sizes, n)), c))
             i = len(held)
             held.append([])
         held[i].append(piece)
-        left -= size
         if space > size:
             insort(room, (space - size, i))
     return [(next(c for c in lengths if c >= sum(p[0] for p in own)), own) for own in held]

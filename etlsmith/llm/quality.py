@@ -3,7 +3,7 @@
 Two base rules need no labels: too few words, and too many words in repeated
 eight-word windows.  Two more rules measure the share of symbols and the share of
 words that repeat the word before them.  Labelled documents that pass the base
-rules are the holdout, split into strata.  In each stratum a rule's cutoff moves
+rules are the holdout, split into strata; copies of a text are one piece of evidence.  In each stratum a rule's cutoff moves
 from lenient to strict as long as an exact binomial bound shows that good
 documents are lost at no more than the rule's part of ``limit``.  The confidence
 is shared among all rules and strata (Bonferroni); a fixed order of cutoffs needs
@@ -112,10 +112,10 @@ def judged(docs: DataFrame, labels: DataFrame, stratum: str = "lang", limit: flo
     rows = rows.withColumn("base_failed", (count["n_words"] < min_words) | (100 * count["n_repeat_words"] > max_repeat_percent * count["n_words"]))
 
     group = F.coalesce(F.col(f"`{stratum}`").cast("string"), F.lit(""))
-    holdout = rows.select(F.col(f"`{id_column}`").alias("id"), group.alias("stratum"), "base_failed", *(_share(r).alias(r) for r in RULES)).where("not base_failed")
+    holdout = rows.select(F.col(f"`{id_column}`").alias("id"), group.alias("stratum"), F.xxhash64(f"`{text_column}`").alias("code"), "base_failed", *(_share(r).alias(r) for r in RULES)).where("not base_failed")
     known = labels.where("quality is not null").select(F.col(id_column).alias("id"), F.col("quality"))
     tally = (
-        holdout.join(known, "id")
+        holdout.join(known, "id").select("stratum", "code", "quality", *RULES).distinct()
         .select("stratum", "quality", F.explode(F.create_map(*(x for r in RULES for x in (F.lit(r), F.col(r))))).alias("rule", "step"))
         .groupBy("stratum", "rule", "step", "quality").count().collect()
     )

@@ -22,8 +22,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from etlsmith.llm.stages import membership
+from etlsmith.llm.stages import perhaps_among
 from etlsmith.llm.words import mix, pieces, read_words, sequence_codes, smallest, windows
+from etlsmith.operators.joins import look_up
 from etlsmith.session import settled
 
 SEED_WORDS = 16
@@ -131,18 +132,17 @@ def remove_repeats(docs: DataFrame, length: int = 50, id_column: str = "doc_id",
     runs = settled(runs.select("id", "at", "n", "gone"), "runs")
 
     part = runs.where("not gone").groupBy("id").agg(F.collect_list(F.struct("at", "n")).alias("runs"))
-    around = texts.where(membership(runs.where("not gone"), "id")(F.col("id"))).join(part, "id")
+    around = perhaps_among(texts, "id", runs.where("not gone")).join(part, "id")
     around = settled(around.mapInArrow(_extended(length), RUN).select("code", "id", "at", "n"), "windows")
-    # A passage that many documents share has as many rows per window: they are summed up first, and a join can be split.
+    # A passage that many documents share has as many rows per window: they are summed up first, and looked up where they lie.
     first = around.groupBy("code").agg(F.min("id").alias("first"))
-    single = around.join(first, "code").where("first < id").select("id", "at", "n")
+    single = look_up(around, first, "code").where("first < id").select("id", "at", "n")
     gone = runs.where("gone").select("id", "at", "n").union(single)
     gone = settled(gone.groupBy("id").agg(F.collect_list(F.struct("at", (F.col("at") + F.col("n") + length - 1).alias("end"))).alias("runs")), "repeats")
 
-    passes = membership(gone, "id")(F.coalesce("id", F.lit(0)))
     schema = StructType([rows.schema["row"], StructField("text", StringType()), StructField("n_words", LongType()), StructField("n_removed", LongType())])
-    touched = rows.where(passes).join(gone, "id", "left").select("row", "text", "runs")
-    whole = rows.where(~passes).select("row", "text", F.lit(None).cast(touched.schema["runs"].dataType).alias("runs"))
+    touched = perhaps_among(rows, "id", gone).join(gone, "id", "left").select("row", "text", "runs")
+    whole = perhaps_among(rows, "id", gone, "left_anti").select("row", "text", F.lit(None).cast(touched.schema["runs"].dataType).alias("runs"))
     cut = whole.union(touched).mapInArrow(_cut, schema)
     columns = [F.col("text").alias(c) if c == text_column else F.col("row").getField(c).alias(c) for c in docs.columns if c not in ("n_words", "n_removed")]
     return cut.select(*columns, "n_words", "n_removed")

@@ -2,11 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 FILTER_BITS = 1 << 23
@@ -22,29 +18,17 @@ def in_small_batches(texts: DataFrame) -> DataFrame:
     return texts
 
 
-def membership(ids: DataFrame, column: str) -> Callable[[Column], Column]:
-    """A filter that passes every value found in ``ids[column]``, and few others.
+def perhaps_among(rows: DataFrame, column: str, ids: DataFrame, how: str = "left_semi") -> DataFrame:
+    """``rows`` whose ``column`` is found in that of ``ids``, and few others; ``left_anti`` gives the rest.
 
-    It is a bitmap of one megabyte however many ids there are; when it fills up,
-    more rows pass, so callers join what passes.  It spares rows that the join
-    would drop the way through a shuffle.
+    It joins a table of one bit per hash value, which has at most 131,072 rows however
+    many ids there are; when it fills up, more rows pass, so callers join what passes.
+    It spares rows that the join would drop the way through a shuffle.
     """
     slot = F.pmod(F.xxhash64(column), F.lit(FILTER_BITS))
-    found = (
-        ids.where(F.col(column).isNotNull())
-        .select((slot / 64).cast("int").alias("word"), (slot % 64).cast("int").alias("bit"))
-        .groupBy("word")
-        .agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("bits"))
-        .collect()
+    word, bit = F.shiftright(slot, 6).cast("int"), (slot % 64).cast("int")
+    bits = (
+        ids.where(F.col(column).isNotNull()).select(word.alias("_word"), bit.alias("_bit"))
+        .groupBy("_word").agg(F.bit_or(F.expr("shiftleft(1L, _bit)")).alias("_bits"))
     )
-    words = np.zeros(FILTER_BITS // 64, np.int64)
-    for word, bits in found:
-        words[word] = bits
-    flags = words.view(np.uint8)
-
-    @F.pandas_udf("boolean")
-    def passes(code: pd.Series) -> pd.Series:
-        at = code.to_numpy() % FILTER_BITS
-        return pd.Series((flags[at >> 3] >> (at & 7)) & 1 == 1)
-
-    return lambda value: passes(F.xxhash64(value))
+    return rows.join(F.broadcast(bits), (word == F.col("_word")) & (F.getbit("_bits", bit) == 1), how)

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from etlsmith.llm.stages import membership
+from etlsmith.llm.stages import perhaps_among
 from etlsmith.llm.words import pieces, read_words, sequence_codes, windows
 from etlsmith.session import settled
 
@@ -186,7 +186,7 @@ def learned(docs: DataFrame, labels: DataFrame, letters: Letters, sample: int =
     labels = labels.where("toxic is not null and id is not null")
     part = min(1.0, sample / max(labels.count(), 1))
     labels = settled(labels.where(F.pmod(F.xxhash64("id"), F.lit(1 << 20)) < int(part * (1 << 20))).dropDuplicates(["id"]), "labels")
-    texts = docs.where(membership(labels, "id")(F.col("id"))).join(labels, "id").select("id", "text", F.col("toxic").cast("int").alias("toxic"))
+    texts = perhaps_among(docs, "id", labels).join(labels, "id").select("id", "text", F.col("toxic").cast("int").alias("toxic"))
     texts = settled(texts.mapInArrow(_sketch, "id long, text string, toxic int, sketch array<long>"), "examples")
     shared = texts.select("id", "toxic", F.explode("sketch").alias("code"))
     copies = shared.join(shared.groupBy("code", "toxic").agg(F.min("id").alias("first")), ["code", "toxic"]).where("first < id").select("id").distinct()

@@ -36,6 +36,17 @@ def test_bound_is_exact():
     assert proven_cutoff(good, bad, 0.02, 0.01) is None
 
 
+def test_copies_prove_nothing(spark):
+    # Made-up documents: a few good ones are rich in symbols, and one plain good document has a thousand copies.
+    pick = random.Random(3)
+    plain = lambda mark="": " ".join(f"w{pick.randrange(10**9)}{mark}" for _ in range(40))
+    rows = [(i, plain("%%" if i < 8 else "")) for i in range(68)] + [(100 + i, plain("%%")) for i in range(50)]
+    rows += [(1000 + i, rows[60][1]) for i in range(1000)]
+    docs = spark.createDataFrame([(*r, "en") for r in rows], "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(i, int(not 100 <= i < 150)) for i, _ in rows], "doc_id long, quality int")
+    assert all(r.kept for r in judged(docs, labels).where("doc_id < 8").collect())
+
+
 def test_rejects_junk_and_keeps_good_text(spark):
     # Made-up documents: plain text, text full of symbols, and odd rows.
     pick = random.Random(2)
