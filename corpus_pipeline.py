@@ -16,7 +16,7 @@ from etlsmith.llm.jaccard import jaccard_groups
 from etlsmith.llm.packing import packed, token_counts
 from etlsmith.llm.quality import judged
 from etlsmith.llm.repeats import remove_repeats
-from etlsmith.llm.stages import in_small_batches, membership
+from etlsmith.llm.stages import in_small_batches, perhaps_among
 from etlsmith.llm.toxicity import scored
 from etlsmith.session import read_table, settled
 
@@ -32,10 +32,19 @@ def toxicity(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The first document of each group of near duplicates."""
-    later = settled(jaccard_groups(in_small_batches(docs)).where("component_id <> doc_id").select("doc_id"), "later")
-    passes = membership(later, "doc_id")(F.coalesce("doc_id", F.lit(0)))
-    return docs.where(~passes).union(docs.where(passes).join(later, "doc_id", "left_anti").select(docs.columns))
+    """The first document of each group of near duplicates, repeated rows included.
+
+    Documents without an id stand behind all others, and are told apart by their text.
+    """
+    unnamed = F.xxhash64("text").bitwiseOR(F.lit(1 << 62)).bitwiseAND(F.lit((1 << 63) - 1))
+    named = in_small_batches(docs).withColumn("_id", F.coalesce(F.col("doc_id").cast("long"), unnamed))
+    groups = settled(jaccard_groups(named, id_column="_id").groupBy("_id").agg(F.min("component_id").alias("first"), F.count("*").alias("rows")), "groups")
+    later, repeated = groups.where("first <> _id").select("_id"), groups.where("first = _id and rows > 1").select("_id")
+    doubtful = settled(later.union(repeated), "doubtful")
+    checked = perhaps_among(named, "_id", doubtful).join(later, "_id", "left_anti")
+    once = checked.join(repeated, "_id", "left_semi").dropDuplicates(["_id"])
+    kept = perhaps_among(named, "_id", doubtful, "left_anti").unionByName(checked.join(repeated, "_id", "left_anti")).unionByName(once)
+    return kept.select(docs.columns)
 
 
 def repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
