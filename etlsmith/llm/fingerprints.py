@@ -2,10 +2,13 @@
 
 The entropy of a 32-byte window says what kind of content it holds; kinds that are
 rare in the corpus make better features.  In every stretch of a text the window of
-the rarest kind wins a vote, and windows with enough votes are the features.  Where a
-phrase comes again and again all windows tie and none wins, so texts that mostly repeat
-themselves have features for their repetitions too.  Features go into a chain of Bloom filters, 160 to a filter, so a fingerprint grows with its
-text.  Two fingerprints are compared by the bits that their filters share beyond
+the rarest kind wins a vote, and windows with enough votes are the features.  Short
+texts have few of these, so windows of eight bytes join in: all of them up to 96 bytes,
+and ever fewer beyond, always those of the least codes, so that texts of almost equal
+length choose the same ones.  Where a phrase comes again and again all windows tie and
+none wins, so texts that mostly repeat themselves have features for their repetitions
+too.  Features go into a chain of Bloom filters, 160 to a filter, so a fingerprint grows
+with its text.  Two fingerprints are compared by the bits that their filters share beyond
 what chance would give.
 """
 
@@ -23,6 +26,8 @@ from etlsmith.llm.words import joined, mix, pieces, runs, smallest, text_bytes
 
 WIDTH, STRETCH, VOTES = 32, 16, 4
 SHORT_TEXT, SHORT_WIDTH = 96, 8
+#: Longer texts would take two windows of eight bytes or fewer, beside hundreds of others.
+MOST_SHORT = 4096
 #: Lengths of phrases whose repetition leaves no window enough votes.
 TIED = (1, 2, 3, 4, 8, 16, 32)
 KINDS = 256
@@ -88,11 +93,21 @@ def _repetitive(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return found
 
 
+def _numbered(codes: np.ndarray, owner: np.ndarray) -> np.ndarray:
+    """Gives codes that a text has several times a new value each time, so that repetitions count."""
+    order = np.lexsort((codes, owner))
+    place = np.arange(len(codes))
+    again = np.append(False, (codes[order][1:] == codes[order][:-1]) & (owner[order][1:] == owner[order][:-1]))[: len(codes)]
+    number = place - np.maximum.accumulate(np.where(again, 0, place)) if len(codes) else place
+    made = codes.copy()
+    made[order] = np.where(again, mix(codes[order] + number.astype(np.uint64)), codes[order])
+    return made
+
+
 def features(texts: pa.Array, rarity: np.ndarray) -> list[np.ndarray]:
     """Codes of the chosen windows of each text, in order.
 
-    Texts too short for a vote give all their windows of eight bytes; those shorter
-    still are one feature, and only empty ones have none.
+    Texts of fewer than eight bytes are one feature, and only empty ones have none.
     """
     data, offsets = text_bytes(texts)
     n = max(len(data) - WIDTH + 1, 0)
@@ -104,17 +119,17 @@ def features(texts: pa.Array, rarity: np.ndarray) -> list[np.ndarray]:
         at, votes = np.unique(best, return_counts=True)
         chosen[at[votes >= VOTES].astype(np.int64)] = True
     sizes = np.diff(offsets)
-    own = np.flatnonzero(sizes < SHORT_TEXT)
-    chosen &= ~np.repeat(sizes < SHORT_TEXT, sizes)[:n]
     start = np.flatnonzero(chosen)
-    end = start + WIDTH
-    width = np.minimum(sizes[own], SHORT_WIDTH)
-    counts = np.where(width > 0, sizes[own] - width + 1, 0)
-    first = np.repeat(offsets[own], counts) + runs(counts)
-    start, end = np.append(start, first), np.append(end, first + np.repeat(width, counts))
+    codes = joined(_CODE[data], 0x9E3779B97F4A7C15, start, start + WIDTH)
+    width = np.minimum(sizes, SHORT_WIDTH)
+    counts = np.where((width > 0) & (sizes < MOST_SHORT), sizes - width + 1, 0)
+    first = np.repeat(offsets[:-1], counts) + runs(counts)
+    short = _numbered(joined(_CODE[data], 0x9E3779B97F4A7C15, first, first + np.repeat(width, counts)), np.repeat(np.arange(len(sizes)), counts))
+    share = np.minimum(1.0, (SHORT_TEXT / np.maximum(sizes, 1)) ** 2)
+    least = short <= np.repeat(share * float(2**64 - 2**12), counts).astype(np.uint64)
+    start, codes = np.append(start, first[least]), np.append(codes, short[least])
     order = np.argsort(start, kind="stable")
-    start, end = start[order], end[order]
-    codes = joined(_CODE[data], 0x9E3779B97F4A7C15, start, end)
+    start, codes = start[order], codes[order]
     if not len(texts):
         return []
     found = np.split(codes, np.searchsorted(start, offsets[1:-1]))
@@ -172,17 +187,17 @@ def kind_rarity(docs: DataFrame, text_column: str = "text") -> np.ndarray:
     return rank
 
 
-def fingerprint(rarity: np.ndarray):
-    """A column function that gives each text's fingerprint in hexadecimal digits; null reads as empty."""
+def fingerprints(texts: pa.Array, rarity: np.ndarray) -> list[str]:
+    """Each text's fingerprint in hexadecimal digits; null reads as empty."""
+    made = []
+    for part in pieces(pa.RecordBatch.from_arrays([texts], ["text"]), "text"):
+        made += [filters(codes).tobytes().hex() for codes in features(part.column("text"), rarity)]
+    return made
 
-    @F.arrow_udf(StringType())
-    def run(texts: pa.Array) -> pa.Array:
-        made = []
-        for part in pieces(pa.RecordBatch.from_arrays([texts], ["text"]), "text"):
-            made += [filters(codes).tobytes().hex() for codes in features(part.column("text"), rarity)]
-        return pa.array(made, pa.string())
 
-    return run
+def fingerprint(rarity: np.ndarray):
+    """``fingerprints`` as a column function."""
+    return F.arrow_udf(lambda texts: pa.array(fingerprints(texts, rarity), pa.string()), StringType())
 
 
 @F.arrow_udf(DoubleType())

@@ -41,6 +41,16 @@ def test_likeness(spark):
     assert kind_rarity(texts.limit(0)).shape == (KINDS,)
 
 
+def test_likeness_changes_smoothly_with_length():
+    # Made-up text that grows by ten bytes at a time.
+    pick = random.Random(8)
+    text = " ".join("".join(pick.choices("aeioubcdlmnrst", k=pick.randrange(2, 9))) for _ in range(400))
+    sizes = range(60, 1200, 10)
+    marks = [filters(own).tobytes().hex() for own in features(pa.array([text[:n] for n in sizes]), np.arange(KINDS, dtype=np.uint8))]
+    for n, a, b in zip(sizes, marks, marks[1:]):
+        assert likeness(a, b) > 0.65, n
+
+
 def test_repetitive_texts():
     # Made-up junk; the edited texts have their last quarter replaced.
     phrases = ["buy now ", "a", "ab", "abc", "sell", "sixteen letters ", "a phrase of thirty-two letters. "]

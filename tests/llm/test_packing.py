@@ -32,6 +32,14 @@ def test_every_token_is_packed_once(spark):
     assert packed(docs.limit(0)).collect() == []
 
 
+def test_lengths_are_chosen_by_what_fills_them():
+    pieces = [(n, i, 0) for i, n in enumerate([7500, 3900, 2000, 1000] * 100)]
+    made = pack(pieces)
+    assert {c: sum(x == c for x, _ in made) for c in (1024, 2048, 4096, 8192)} == dict.fromkeys((1024, 2048, 4096, 8192), 100)
+    # Pieces that fit badly on their own open longer sequences.
+    assert {c for c, _ in pack([(2700, i, 0) for i in range(300)])} == {8192}
+
+
 def test_sizes_follow_contents():
     assert [c for c, _ in pack([(10, 1, 0)])] == [1024]
     assert [c for c, _ in pack([(3000, 1, 0), (1000, 2, 0)])] == [4096]
