@@ -2,6 +2,7 @@
 
 import random
 from itertools import product
+from time import process_time
 
 from etlsmith.llm.pages import content_side, extracted, main_text
 
@@ -36,6 +37,38 @@ def test_drawings_and_formulas():
     assert main_text(f"<p>Let {formula} hold.</p>") == "Let x=2 hold."
 
 
+def test_names_are_hints():
+    # Made-up pages with common layouts.
+    text = "The article says what it says, in whole sentences."
+    for page in (
+        f'<div class="layout has-sidebar"><article><p>{text}</p></article></div>', f'<div class="ad-free"><p>{text}</p><p>{text}</p></div>',
+        f'<div class="page-with-comments"><div><p>{text}</p></div></div><footer>Contact us here</footer>', f'<div id="sidebar-layout"><main><p>{text}</p></main></div>',
+        f'<p data-caption="a hidden gem">{text}</p>',
+    ):
+        assert text in main_text(page), page
+    assert main_text(f'<p>{text} <a title="The hidden cost">Costs</a> rise.</p>') == f"{text} Costs rise."
+    page = f'<article><p>{text}</p><section class="related-work"><p>{text}</p></section><div class="ad">Buy now.</div><div class="ad-box top">Buy more.</div></article>'
+    assert main_text(page) == f"{text}\n{text}"
+    assert main_text(f'<article><p>{text}</p></article><section id="comments">' + "<p>I read it all, and I agree.</p>" * 5 + "</section>") == text
+
+
+def test_hidden_elements_end_where_they_should():
+    # Made-up pages.
+    for mark in ("hidden", 'aria-hidden="true"', "style='color:red; display : none'", 'HIDDEN=""'):
+        assert main_text(f"<p>One.</p><div {mark}><div>no</div>no<p>no</div><p>Two <span {mark}>no <span>no</span></span>words.</p>") == "One.\nTwo words.", mark
+
+
+def test_time_grows_with_the_page():
+    # Made-up page: long stretches of text and of links take turns.
+    part = "<p>A sentence of the article, which is long enough.</p>" * 40 + "<div class=x>" + "<p><a href=x>link to</a></p>" * 40 + "</div>"
+    spent = []
+    for times in (50, 400):
+        began = process_time()
+        main_text(part * times)
+        spent.append(process_time() - began)
+    assert spent[1] < 30 * spent[0]
+
+
 def test_cut_is_minimal():
     pick = random.Random(5)
     for _ in range(200):
