@@ -32,7 +32,8 @@ from etlsmith.session import settled
 LOOKS_LIKE = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g", "@": "a", "$": "s", "!": "il", "|": "il", "+": "t", "€": "e", "(": "c", "*": "aeiou", "#": "h"}
 #: Marks that are put between letters.
 FILLERS = ".-_*~^'`,"
-SPACED = re.compile(r"(?<!\w)(?<!\w['’])(?:\w[ .\-_*]){3,}\w(?!\w)")
+#: Letters, or marks in their place, with white space or marks between any two of them.
+SPACED = re.compile(r"(?<!\w)(?<!\w['’])(?:[\w$@€][\s.,\-_*]{1,4}){3,}[\w$@€](?!\w)")
 STRETCHED = re.compile(r"(\w)\1\1")
 EDGE = ".,;:!?\"'()[]{}«»“”…%&*#$|<>"
 BEGINNINGS = (4, 5, 6)
@@ -41,8 +42,16 @@ SKETCH = 8
 KNOWN_WORDS, KNOWN_FEATURES = 1 << 18, 1 << 16
 
 
+def folded(letters: str) -> str:
+    """Letters beyond the Latin ones, which no disguise stands for, as one symbol for each block of their script.
+
+    So the letter model stays small, whatever languages the corpus has.
+    """
+    return letters if letters.isascii() else "".join(c if c < "\u0250" else chr(ord(c) & ~0xFF) for c in letters)
+
+
 class Letters:
-    """Log-probability of a letter after the two before it, from counts of triples."""
+    """Log-probability of a letter after the two before it, from counts of folded triples."""
 
     def __init__(self, triples: dict[str, int]):
         self.triples, self.pairs, self.costs = triples, Counter(), {}
@@ -55,7 +64,7 @@ class Letters:
         if known is None:
             if len(self.costs) > KNOWN_WORDS:
                 self.costs.clear()
-            known = self.costs[triple] = -log((self.triples.get(triple, 0) + 0.1) / (self.pairs.get(before, 0) + 4))
+            known = self.costs[triple] = -log((self.triples.get(folded(triple), 0) + 0.1) / (self.pairs.get(folded(before), 0) + 4))
         return known
 
 
@@ -138,7 +147,7 @@ def _letter_triples(words: Counter) -> pa.RecordBatch:
     found = Counter()
     for word, n in words.items():
         if word.isalpha() and not STRETCHED.search(word):
-            word = f"^^{word}$"
+            word = f"^^{folded(word)}$"
             for i in range(len(word) - 2):
                 found[word[i : i + 3]] += n
     return pa.RecordBatch.from_arrays([pa.array(list(found), pa.string()), pa.array(list(found.values()), pa.int64())], ["triple", "n"])
@@ -176,7 +185,7 @@ def _seen(letters: Letters):
     return run
 
 
-def learned(docs: DataFrame, labels: DataFrame, letters: Letters, sample: int = 40_000, most: int = 20_000) -> dict[str, float]:
+def learned(docs: DataFrame, labels: DataFrame, letters: Letters, sample: int = 40_000) -> dict[str, float]:
     """Features that mark toxic texts, each with the share of its documents that are toxic.
 
     ``labels`` has ``id`` and ``toxic``.  At most about ``sample`` labelled rows are
@@ -203,7 +212,7 @@ def learned(docs: DataFrame, labels: DataFrame, letters: Letters, sample: int =
     share = (F.col("bad") + 0.5) / (F.col("n") + 1)
     surprise = F.col("bad") * F.log(share / usual) + (F.col("n") - F.col("bad")) * F.log((1 - share) / (1 - usual))
     marked = counts.where((F.col("feature") != "") & (share >= 0.9) & (surprise > log(max(counts.count(), 1)) + 2))
-    return {r.feature: r.share for r in marked.select("feature", share.alias("share"), surprise.alias("surprise")).orderBy(F.desc("surprise"), "feature").limit(most).collect()}
+    return {r.feature: r.share for r in marked.select("feature", share.alias("share")).collect()}
 
 
 def scored(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

@@ -3,7 +3,7 @@
 import random
 from collections import Counter
 
-from etlsmith.llm.toxicity import Letters, Reader, restored, scored
+from etlsmith.llm.toxicity import FILLERS, LOOKS_LIKE, Letters, Reader, folded, restored, scored
 
 WORDS = "banana window marble garden yellow silver copper wander simple temple bottle candle".split()
 
@@ -22,11 +22,41 @@ def test_restores_disguised_words():
         assert restored(disguise, model) == "nitwit"
     for text in ("a n i t w i t!", "you n-1-t-w-1-t", "n i t w i t.", "n i t w i t!", '"n i t w i t", they said'):
         assert "nitwit" in Reader(model).text(text), text
+    for text in ("n  i  t  w  i  t", "n\ti\tt\tw\ti\tt", "n\ni\nt\nw\ni\nt", "n. i. t. w. i. t", "so n, i, t, w, i, t!", "n - i - t - w - i - t"):
+        assert "nitwit" in Reader(model).text(text), text
+    assert "silver" in Reader(model).text("$ i l v e r")
     for text in ("$ilver", '("$ilver!!")', "a $ilver."):
         assert "silver" in Reader(model).text(text), text
     assert Reader(model).text(None) == Reader(model).text(" \n") == set()
 
 
+def readings(word, model, swap=1.0, drop=0.5):
+    """Cost of every way to read a disguised word."""
+    found = {"": [("^^", 0.0)]}
+    for c in word:
+        after = {}
+        for text, ways in found.items():
+            for state, cost in ways:
+                for x, extra in [(x, swap) for x in LOOKS_LIKE.get(c, "")] + [(c, 0.0)] * (c.isalpha() or c not in LOOKS_LIKE and c not in FILLERS):
+                    after.setdefault(text + x, []).append((state[1] + x, cost + extra + model.cost(state, x)))
+                if c in FILLERS or c in LOOKS_LIKE and not c.isdigit() or state[1] == c:
+                    after.setdefault(text, []).append((state, cost + drop))
+        found = after
+    return {text: min(cost + model.cost(state, "$") for state, cost in ways) for text, ways in found.items()}
+
+
+def test_the_likeliest_reading_wins():
+    model, pick = letters(), random.Random(7)
+    for _ in range(300):
+        word = "".join(pick.choices("nitwgrumble10!$.*@-é日", k=pick.randrange(1, 8)))
+        costs = readings(word, model)
+        assert costs[restored(word, model)] <= min(costs.values()) + 1e-9, word
+
+
+def test_letter_model_does_not_grow_with_scripts():
+    assert len({folded(chr(c)) for c in range(0x4E00, 0x9FFF)}) < 100 and folded("aßé") == "aßé"
+
+
 def test_restores_long_runs():
     # Made-up sentences, spelled letter by letter or with one letter held.
     model = letters()
