@@ -77,3 +77,15 @@ def test_kafka_and_socket_payload_handling(spark):
     out = kafka_records(people.json_values(validated.select("fname", "mobile")))
     record = out.first()
     assert record.key is None and bytes(record.value).decode() == '{"fname":"ada","mobile":9812345678}'
+
+
+def test_kafka_message_times_do_not_depend_on_the_session_zone(spark):
+    records = spark.sql("SELECT CAST('k' AS BINARY) key, CAST('v' AS BINARY) value, 't' topic, 0 partition, 1L offset, TIMESTAMP'2024-10-27 00:30:00.123456Z' timestamp")
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("UTC", "Europe/Paris", "Asia/Kolkata"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            got = sources.kafka_envelope(records).selectExpr("CAST(msg_time AS STRING) AS time").first()
+            assert got.time == "2024-10-27 00:30:00.123456"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
