@@ -4,16 +4,18 @@ Two documents link when they share enough of their distinct five-word shingles
 (A to Z in lower case; a document with fewer words is one shingle).  The join
 never compares all pairs:
 
-1. Every set gets a hashed bitmap.  Equal sets count as one from here on.
+1. Every set gets a hashed bitmap, wider the larger the set.  Equal sets count as
+   one from here on.
 2. Sets that can link share one of their first few shingles in any common
    order.  Shingles are ordered by hash, frequent ones last, so a passage that
    many documents share brings together only sets made of little else.
 3. Sets under one shingle are compared with the most central of them first.
    What is then still unconnected meets in tiles: blocks of sets of one size
    band and the next.
-4. Bit counts bound each overlap from above, first on bitmaps of one width, then
-   on signatures that are wider the larger the set.  The pairs left are decided on
-   the sorted shingle arrays, so only these travel with whole arrays.
+4. Bit counts bound each overlap from above.  Tiles hold bitmaps of very large sets
+   folded to a greatest width, so pairs of these are tested again at full width.
+   The pairs left are decided on the sorted shingle arrays, so only these travel
+   with whole arrays.
 """
 
 from __future__ import annotations
@@ -31,10 +33,10 @@ from etlsmith.llm.words import pieces, read_words, runs, sequence_codes, windows
 from etlsmith.operators.components import connected
 from etlsmith.session import settled
 
-BITMAP_BITS = 1024
+TILE_BITS = 1 << 13
 FREQUENT_SHINGLES = 1 << 16
 TILE_ROWS = 1024
-PAIRS_AT_ONCE = 1 << 15
+PAIRS_AT_ONCE = 1 << 13
 
 
 def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
@@ -58,15 +60,10 @@ def set_name(own: np.ndarray) -> int | None:
     return int.from_bytes(blake2b(own.tobytes(), digest_size=8).digest(), "little", signed=True) if len(own) else None
 
 
-def bitmap(own: np.ndarray) -> bytes:
-    bits = np.zeros(BITMAP_BITS, np.uint8)
-    bits[own >> np.uint64(54)] = 1
-    return np.packbits(bits).tobytes()
-
-
-def signature(own: np.ndarray) -> bytes:
-    """A bitmap of two to four bits per shingle.  Laid in halves over itself, it is that of a smaller set's width."""
-    bits = np.zeros(max(64, 1 << (2 * len(own)).bit_length()), np.uint8)
+def signature(own: np.ndarray, most: int | None = None) -> bytes:
+    """A bitmap of two to four bits per shingle, ``most`` in all.  Laid in halves over itself, it is that of a smaller set's width."""
+    width = max(64, 1 << (2 * len(own)).bit_length())
+    bits = np.zeros(min(width, most or width), np.uint8)
     bits[own & np.uint64(len(bits) - 1)] = 1
     return np.packbits(bits).tobytes()
 
@@ -80,7 +77,8 @@ def _describe(size: int):
                 every += sets
                 yield pa.RecordBatch.from_pydict({
                     "id": part.column("id"), "n": pa.array([len(s) for s in sets], pa.int64()),
-                    "name": pa.array(map(set_name, sets), pa.int64()), "bits": pa.array(map(bitmap, sets), pa.binary()), "wide": pa.array(map(signature, sets), pa.binary()),
+                    "name": pa.array(map(set_name, sets), pa.int64()), "bits": pa.array([signature(s, TILE_BITS) for s in sets], pa.binary()),
+                    "wide": pa.array([signature(s) if 2 * len(s) >= TILE_BITS else None for s in sets], pa.binary()),
                     "key": pa.nulls(len(sets), pa.int64()), "found": pa.nulls(len(sets), pa.int64()),
                 })
             keys, found = np.unique(np.concatenate(every or [np.empty(0, np.uint64)]), return_counts=True)
@@ -139,34 +137,43 @@ def could_link(a: np.ndarray, b: np.ndarray, n_a: np.ndarray, n_b: np.ndarray, p
     return 100 * shared >= percent * (n_a + n_b - shared)
 
 
-def _bitmaps(column: pa.Array) -> np.ndarray:
-    """Bitmaps of one width, a row each."""
-    held, width = column.buffers()[2], BITMAP_BITS // 8
-    first = column.offset * width if len(column) == 0 else np.frombuffer(column.buffers()[1], np.int32)[column.offset]
-    return np.frombuffer(held, np.uint8)[first : first + len(column) * width].view(np.uint64).reshape(len(column), -1) if len(column) else np.empty((0, width // 8), np.uint64)
+class Bitmaps:
+    """A column of bitmaps whose widths are powers of two, 64 bits or more."""
 
+    def __init__(self, column: pa.Array):
+        column = column.cast(pa.large_binary())
+        _, offsets, held = column.buffers()
+        ends = np.frombuffer(offsets, np.int64)[column.offset : column.offset + len(column) + 1] // 8
+        self.start, self.width = ends[:-1], np.diff(ends)
+        self.words = np.frombuffer(held, np.uint64, ends[-1]) if len(column) and ends[-1] else np.empty(0, np.uint64)
 
-def _promising(percent: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                n_a, n_b = (batch.column(c).to_numpy() for c in ("n_a", "n_b"))
-                keep = could_link(_bitmaps(batch.column("bits_a")), _bitmaps(batch.column("bits_b")), n_a, n_b, percent)
-                yield batch.select(["a", "b"]).filter(pa.array(keep))
+    def folded(self, rows: np.ndarray, width: int) -> np.ndarray:
+        """Bitmaps of ``rows``, each laid over itself until it is ``width`` words wide."""
+        made = np.empty((len(rows), width), np.uint64)
+        for own in np.unique(self.width[rows]):
+            at = np.flatnonzero(self.width[rows] == own)
+            whole = self.words[self.start[rows[at], None] + np.arange(own)]
+            made[at] = np.bitwise_or.reduce(whole.reshape(len(at), -1, width), axis=1)
+        return made
 
-    return run
+
+def possible(maps_a: Bitmaps, maps_b: Bitmaps, a: np.ndarray, b: np.ndarray, n_a: np.ndarray, n_b: np.ndarray, percent: int) -> np.ndarray:
+    """Whether rows ``a`` and ``b``, pair by pair, could link by what their bitmaps say at the smaller one's width."""
+    widths, keep = np.minimum(maps_a.width[a], maps_b.width[b]), np.zeros(len(a), bool)
+    for width in np.unique(widths):
+        at = np.flatnonzero(widths == width)
+        for at in np.split(at, range(PAIRS_AT_ONCE, len(at), PAIRS_AT_ONCE)):
+            keep[at] = could_link(maps_a.folded(a[at], width), maps_b.folded(b[at], width), n_a[at], n_b[at], percent)
+    return keep
 
 
-def _likely(percent: int):
+def _promising(percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keep = []
-            for a, b, n_a, n_b in zip(batch.column("wide_a"), batch.column("wide_b"), batch.column("n_a").to_pylist(), batch.column("n_b").to_pylist()):
-                a, b = (np.frombuffer(x.as_buffer(), np.uint8) for x in (a, b))
-                width = min(len(a), len(b))
-                a, b = (np.bitwise_or.reduce(x.reshape(-1, width)) for x in (a, b))
-                keep.append(bool(could_link(a, b, n_a, n_b, percent)))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+            rows = np.arange(batch.num_rows)
+            n_a, n_b = (batch.column(c).to_numpy() for c in ("n_a", "n_b"))
+            keep = possible(Bitmaps(batch.column("bits_a")), Bitmaps(batch.column("bits_b")), rows, rows, n_a, n_b, percent)
+            yield batch.select(["a", "b"]).filter(pa.array(keep))
 
     return run
 
@@ -179,7 +186,7 @@ def _tiles(percent: int):
             if not batch.num_rows:
                 continue
             names, parts, n, sides = (batch.column(c).flatten().to_numpy() for c in ("names", "components", "sizes", "sides"))
-            maps = _bitmaps(batch.column("bitmaps").flatten())
+            maps = Bitmaps(batch.column("bitmaps").flatten())
             sizes = np.array(batch.column("names").value_lengths())
             after = np.repeat(np.cumsum(sizes), sizes) - np.arange(len(names)) - 1
             part = np.cumsum(after) // PAIRS_AT_ONCE
@@ -189,7 +196,7 @@ def _tiles(percent: int):
                 near = 100 * np.minimum(n[left], n[right]) >= percent * np.maximum(n[left], n[right])
                 apart = near & (parts[left] != parts[right]) & ((sides[left] != sides[right]) | (sides[left] == 1))
                 left, right = left[apart], right[apart]
-                keep = could_link(maps[left], maps[right], n[left], n[right], percent)
+                keep = possible(maps, maps, left, right, n[left], n[right], percent)
                 a, b = names[left[keep]], names[right[keep]]
                 yield pa.RecordBatch.from_pydict({"a": pa.array(np.minimum(a, b)), "b": pa.array(np.maximum(a, b))})
 
@@ -222,10 +229,8 @@ def _exact(percent: int):
 
 def _links(docs: DataFrame, sets: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
     """Those of ``pairs`` that link: bit counts first, then the shingles themselves."""
-    left = pairs
-    for bits, test in (("bits", _promising), ("wide", _likely)):
-        side = lambda x: sets.select(F.col("name").alias(x), F.col("n").alias(f"n_{x}"), F.col(bits).alias(f"{bits}_{x}"))
-        left = settled(left.join(side("a"), "a").join(side("b"), "b").mapInArrow(test(percent), "a long, b long"), "promising")
+    side = lambda x: sets.select(F.col("name").alias(x), F.col("n").alias(f"n_{x}"), F.coalesce("wide", "bits").alias(f"bits_{x}"))
+    left = settled(pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(_promising(percent), "a long, b long"), "promising")
     named = left.select(F.explode(F.array("a", "b")).alias("name")).distinct()
     wanted = settled(sets.join(named, "name").select("id"), "wanted")
     held = perhaps_among(docs, "id", wanted).join(wanted, "id", "left_semi").mapInArrow(_sets(size), "name long, shingles binary")

@@ -67,15 +67,20 @@ def test_repeated_rows_and_missing_ids(spark):
     assert sorted(got, key=str) == sorted([(3, 1, 3), (3, 1, 3), (None, 1, 3), (9, 1, 3)], key=str)
 
 
-def test_signatures_never_rule_out_a_link():
+@pytest.mark.parametrize("most", [None, 1024])
+def test_signatures_never_rule_out_a_link(most):
     pick = np.random.default_rng(4)
-    batch = {c: [] for c in ("a", "b", "n_a", "n_b", "wide_a", "wide_b")}
+    batch = {c: [] for c in ("a", "b", "n_a", "n_b", "bits_a", "bits_b")}
     for i, n in enumerate([1, 3, 31, 32, 33, 500, 4096, 5000]):
         a = np.sort(pick.integers(0, 1 << 63, n).astype(np.uint64))
         for b in (a, a[: -(-3 * n // 4)], np.sort(pick.integers(0, 1 << 63, n).astype(np.uint64))):
-            for key, value in zip(batch, (i, len(batch["a"]) % 3, len(a), len(b), jaccard.signature(a), jaccard.signature(b))):
+            for key, value in zip(batch, (i, len(batch["a"]) % 3, len(a), len(b), jaccard.signature(a, most), jaccard.signature(b))):
                 batch[key].append(value)
-    (kept,) = jaccard._likely(75)([pa.RecordBatch.from_pydict(batch)])
-    kept = set(zip(*kept.to_pydict().values()))
-    assert {(i, side) for i in range(8) for side in (0, 1)} <= kept
-    assert not kept & {(i, 2) for i in range(5, 8)}
+    whole = pa.RecordBatch.from_pydict(batch)
+    kept = set()
+    for part in (whole, whole.slice(0, 0), whole.slice(5, 7)):
+        (found,) = jaccard._promising(75)([part])
+        found = set(zip(*found.to_pydict().values()))
+        assert {(a, b) for a, b in zip(*part.select(["a", "b"]).to_pydict().values()) if b < 2} <= found
+        kept |= found
+    assert not kept & {(i, 2) for i in range(5, 6 if most else 8)}
