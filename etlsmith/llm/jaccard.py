@@ -267,26 +267,31 @@ def jaccard_groups(docs: DataFrame, percent: int = 75, size: int = 5, id_column:
     links = _links(docs, sets, stars, size, percent)
     parts = connected(links)
 
+    # A passage puts the same sets under many shingles, so equal groups of sets meet only once.
     open_rows = (
-        postings.where("held > 2").select("key", "name", "n", "held").distinct()
+        postings.where("held > 2").select("key", "name", "n").distinct()
         .join(parts.withColumnRenamed("id", "name"), "name", "left")
         .withColumn("component", F.coalesce("component", "name"))
         .withColumn("least", F.min("component").over(shared))
         .withColumn("most", F.max("component").over(shared))
+        .withColumn("members", F.bit_xor(F.xxhash64("name")).over(shared))
+        .withColumn("held", F.expr("count(*)").over(shared))
         .where("least < most")
+        .select("members", "held", "name", "n", "component").distinct()
     )
     band = F.floor(F.log("n") / F.log(F.lit(100 / percent))).cast("int")
     blocks = F.ceil(F.col("held") / TILE_ROWS).cast("int")
     block = F.pmod(F.xxhash64("name"), blocks).cast("int")
-    # A tile holds the sets of one block and band (side 0, or 1 if compared with themselves) and those they meet (side 2).
+    # A tile holds the sets of one block and band (side 0, or 1 if also compared with themselves) and those that they
+    # meet (side 2): another block of the same band, and one of the next.
     tiled = (
-        open_rows.withColumn("band", band).withColumn("block", block)
-        .withColumn("at", F.explode(F.expr(f"""concat(
-            transform(sequence(0, cast(ceil(held / {TILE_ROWS}) as int) - 1), o -> struct(band as band, least(block, o) as one, greatest(block, o) as other, case when o = block then 1 when o > block then 0 else 2 end as side, false as across)),
-            transform(sequence(0, cast(ceil(held / {TILE_ROWS}) as int) - 1), o -> struct(band as band, block as one, o as other, 0 as side, true as across)),
-            transform(sequence(0, cast(ceil(held / {TILE_ROWS}) as int) - 1), o -> struct(band - 1 as band, o as one, block as other, 2 as side, true as across)))""")))
+        open_rows.withColumn("band", band).withColumn("block", block).withColumn("others", F.sequence(F.lit(0), blocks - 1))
+        .withColumn("at", F.explode(F.expr("""concat(
+            transform(others, o -> struct(band as band, block as one, o as other, if(o = block, 1, 0) as side)),
+            transform(filter(others, o -> o < block), o -> struct(band as band, o as one, block as other, 2 as side)),
+            transform(others, o -> struct(band - 1 as band, o as one, block as other, 2 as side)))""")))
         .join(sets.select("name", "bits"), "name")
-        .groupBy("key", "at.band", "at.one", "at.other", "at.across")
+        .groupBy("members", "held", "at.band", "at.one", "at.other")
         .agg(*(F.collect_list(c).alias(a) for c, a in (("name", "names"), ("component", "components"), ("n", "sizes"), ("bits", "bitmaps"), ("at.side", "sides"))))
         .where("size(names) > 1")
     )
