@@ -11,7 +11,9 @@ never compares all pairs:
    many documents share brings together only sets made of little else.
 3. Sets under one shingle are compared with the most central of them first.
    What is then still unconnected meets in tiles: blocks of sets of one size
-   band and the next.
+   band and the next.  There, every set is first compared with its most similar
+   partner alone, which connects large groups without all of their pairs; then
+   sets that have further possible partners, and are still apart, with all of these.
 4. Bit counts bound each overlap from above.  Tiles hold bitmaps of very large sets
    folded to a greatest width, so pairs of these are tested again at full width.
    The pairs left are decided on the sorted shingle arrays, so only these travel
@@ -127,14 +129,14 @@ def _index(size: int, percent: int, frequent: np.ndarray):
     return run
 
 
-def could_link(a: np.ndarray, b: np.ndarray, n_a: np.ndarray, n_b: np.ndarray, percent: int) -> np.ndarray:
-    """False where bit counts prove that two sets share too little.
+def slack(a: np.ndarray, b: np.ndarray, n_a: np.ndarray, n_b: np.ndarray, percent: int) -> np.ndarray:
+    """How far two sets may be above the limit; below 0 where bit counts prove that they share too little.
 
     Each bit that only one bitmap has stands for a shingle that the other set lacks.
     """
     only_a, only_b = (np.bitwise_count(x & ~y).sum(-1, dtype=np.int64) for x, y in ((a, b), (b, a)))
     shared = np.minimum(n_a - only_a, n_b - only_b)
-    return 100 * shared >= percent * (n_a + n_b - shared)
+    return 100 * shared - percent * (n_a + n_b - shared)
 
 
 class Bitmaps:
@@ -157,14 +159,14 @@ class Bitmaps:
         return made
 
 
-def possible(maps_a: Bitmaps, maps_b: Bitmaps, a: np.ndarray, b: np.ndarray, n_a: np.ndarray, n_b: np.ndarray, percent: int) -> np.ndarray:
-    """Whether rows ``a`` and ``b``, pair by pair, could link by what their bitmaps say at the smaller one's width."""
-    widths, keep = np.minimum(maps_a.width[a], maps_b.width[b]), np.zeros(len(a), bool)
+def slacks(maps_a: Bitmaps, maps_b: Bitmaps, a: np.ndarray, b: np.ndarray, n_a: np.ndarray, n_b: np.ndarray, percent: int) -> np.ndarray:
+    """The slack of rows ``a`` and ``b``, pair by pair, by what their bitmaps say at the smaller one's width."""
+    widths, found = np.minimum(maps_a.width[a], maps_b.width[b]), np.zeros(len(a), np.int64)
     for width in np.unique(widths):
         at = np.flatnonzero(widths == width)
         for at in np.split(at, range(PAIRS_AT_ONCE, len(at), PAIRS_AT_ONCE)):
-            keep[at] = could_link(maps_a.folded(a[at], width), maps_b.folded(b[at], width), n_a[at], n_b[at], percent)
-    return keep
+            found[at] = slack(maps_a.folded(a[at], width), maps_b.folded(b[at], width), n_a[at], n_b[at], percent)
+    return found
 
 
 def _promising(percent: int):
@@ -172,14 +174,18 @@ def _promising(percent: int):
         for batch in batches:
             rows = np.arange(batch.num_rows)
             n_a, n_b = (batch.column(c).to_numpy() for c in ("n_a", "n_b"))
-            keep = possible(Bitmaps(batch.column("bits_a")), Bitmaps(batch.column("bits_b")), rows, rows, n_a, n_b, percent)
+            keep = slacks(Bitmaps(batch.column("bits_a")), Bitmaps(batch.column("bits_b")), rows, rows, n_a, n_b, percent) >= 0
             yield batch.select(["a", "b"]).filter(pa.array(keep))
 
     return run
 
 
-def _tiles(percent: int):
-    """Pairs of unconnected sets in each tile that bit counts can't rule out."""
+def _tiles(percent: int, nearest: bool):
+    """Pairs of unconnected sets in each tile that bit counts can't rule out.
+
+    With ``nearest``, each set's most similar partner among those after it, and a pair
+    with itself for every set that has further partners.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -196,8 +202,15 @@ def _tiles(percent: int):
                 near = 100 * np.minimum(n[left], n[right]) >= percent * np.maximum(n[left], n[right])
                 apart = near & (parts[left] != parts[right]) & ((sides[left] != sides[right]) | (sides[left] == 1))
                 left, right = left[apart], right[apart]
-                keep = possible(maps, maps, left, right, n[left], n[right], percent)
-                a, b = names[left[keep]], names[right[keep]]
+                found = slacks(maps, maps, left, right, n[left], n[right], percent)
+                left, right, found = left[found >= 0], right[found >= 0], found[found >= 0]
+                if nearest:
+                    order = np.lexsort((-found, left))
+                    left, right = left[order], right[order]
+                    first = np.append(True, left[1:] != left[:-1])[: len(left)]
+                    more = np.unique(np.concatenate([left[~first], right[~first]]))
+                    left, right = np.append(left[first], more), np.append(right[first], more)
+                a, b = names[left], names[right]
                 yield pa.RecordBatch.from_pydict({"a": pa.array(np.minimum(a, b)), "b": pa.array(np.maximum(a, b))})
 
     return run
@@ -239,6 +252,44 @@ def _links(docs: DataFrame, sets: DataFrame, pairs: DataFrame, size: int, percen
     return settled(left.join(side("b"), "b").join(side("a"), "a").mapInArrow(_exact(percent), "a long, b long"), "links")
 
 
+def _met(postings: DataFrame, parts: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Tiles of sets that share a shingle, are of similar size and not all connected."""
+    shared = Window.partitionBy("key")
+    # A passage puts the same sets under many shingles, so equal groups of sets meet only once.
+    open_rows = (
+        postings.where("held > 2").select("key", "name", "n").distinct()
+        .join(parts.withColumnRenamed("id", "name"), "name", "left")
+        .withColumn("component", F.coalesce("component", "name"))
+        .withColumn("least", F.min("component").over(shared))
+        .withColumn("most", F.max("component").over(shared))
+        .withColumn("members", F.bit_xor(F.xxhash64("name")).over(shared))
+        .withColumn("held", F.expr("count(*)").over(shared))
+        .where("least < most")
+        .select("members", "held", "name", "n", "component").distinct()
+    )
+    key = ["members", "held", "band", "one", "other"]
+    tile = Window.partitionBy(*key)
+    band = F.floor(F.log("n") / F.log(F.lit(100 / percent))).cast("int")
+    blocks = F.ceil(F.col("held") / TILE_ROWS).cast("int")
+    block = F.pmod(F.xxhash64("name"), blocks).cast("int")
+    # A tile holds the sets of one block and band (side 0, or 1 if also compared with themselves) and those that they
+    # meet (side 2): another block of the same band, and one of the next.
+    tiled = (
+        open_rows.withColumn("band", band).withColumn("block", block).withColumn("others", F.sequence(F.lit(0), blocks - 1))
+        .withColumn("at", F.explode(F.expr("""concat(
+            transform(others, o -> struct(band as band, block as one, o as other, if(o = block, 1, 0) as side)),
+            transform(filter(others, o -> o < block), o -> struct(band as band, o as one, block as other, 2 as side)),
+            transform(others, o -> struct(band - 1 as band, o as one, block as other, 2 as side)))""")))
+        .select("members", "held", "at.*", "name", "n", "component")
+        .withColumn("least", F.min("component").over(tile))
+        .withColumn("most", F.max("component").over(tile))
+        .withColumn("low", F.min("side").over(tile))
+        .where("least < most and low < 2")
+    )
+    columns = (("name", "names"), ("component", "components"), ("n", "sizes"), ("bits", "bitmaps"), ("side", "sides"))
+    return tiled.join(sets.select("name", "bits"), "name").groupBy(*key).agg(*(F.collect_list(c).alias(a) for c, a in columns))
+
+
 def jaccard_groups(docs: DataFrame, percent: int = 75, size: int = 5, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row per document: id, ``n_shingles`` and ``component_id``.
 
@@ -267,36 +318,13 @@ def jaccard_groups(docs: DataFrame, percent: int = 75, size: int = 5, id_column:
     links = _links(docs, sets, stars, size, percent)
     parts = connected(links)
 
-    # A passage puts the same sets under many shingles, so equal groups of sets meet only once.
-    open_rows = (
-        postings.where("held > 2").select("key", "name", "n").distinct()
-        .join(parts.withColumnRenamed("id", "name"), "name", "left")
-        .withColumn("component", F.coalesce("component", "name"))
-        .withColumn("least", F.min("component").over(shared))
-        .withColumn("most", F.max("component").over(shared))
-        .withColumn("members", F.bit_xor(F.xxhash64("name")).over(shared))
-        .withColumn("held", F.expr("count(*)").over(shared))
-        .where("least < most")
-        .select("members", "held", "name", "n", "component").distinct()
-    )
-    band = F.floor(F.log("n") / F.log(F.lit(100 / percent))).cast("int")
-    blocks = F.ceil(F.col("held") / TILE_ROWS).cast("int")
-    block = F.pmod(F.xxhash64("name"), blocks).cast("int")
-    # A tile holds the sets of one block and band (side 0, or 1 if also compared with themselves) and those that they
-    # meet (side 2): another block of the same band, and one of the next.
-    tiled = (
-        open_rows.withColumn("band", band).withColumn("block", block).withColumn("others", F.sequence(F.lit(0), blocks - 1))
-        .withColumn("at", F.explode(F.expr("""concat(
-            transform(others, o -> struct(band as band, block as one, o as other, if(o = block, 1, 0) as side)),
-            transform(filter(others, o -> o < block), o -> struct(band as band, o as one, block as other, 2 as side)),
-            transform(others, o -> struct(band - 1 as band, o as one, block as other, 2 as side)))""")))
-        .join(sets.select("name", "bits"), "name")
-        .groupBy("members", "held", "at.band", "at.one", "at.other")
-        .agg(*(F.collect_list(c).alias(a) for c, a in (("name", "names"), ("component", "components"), ("n", "sizes"), ("bits", "bitmaps"), ("at.side", "sides"))))
-        .where("size(names) > 1")
-    )
-    rest = tiled.mapInArrow(_tiles(percent), "a long, b long").distinct().join(stars, ["a", "b"], "left_anti")
-    links = links.union(_links(docs, sets, rest, size, percent))
+    near = settled(_met(postings, parts, sets, percent).mapInArrow(_tiles(percent, True), "a long, b long").distinct(), "nearest")
+    partners = near.where("a <> b").join(stars, ["a", "b"], "left_anti")
+    links = links.union(_links(docs, sets, partners, size, percent))
+    parts = connected(links)
+    doubtful = postings.join(near.where("a = b").select(F.col("a").alias("name")), "name", "left_semi")
+    rest = _met(doubtful, parts, sets, percent).mapInArrow(_tiles(percent, False), "a long, b long").distinct()
+    links = links.union(_links(docs, sets, rest.join(stars.union(partners), ["a", "b"], "left_anti"), size, percent))
     parts = connected(links)
 
     member = parts.withColumnRenamed("id", "name")
