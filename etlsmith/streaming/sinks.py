@@ -35,9 +35,16 @@ def with_trigger(writer: DataStreamWriter, trigger: str | None) -> DataStreamWri
 
 
 def to_console(df: DataFrame, rows: int = 20, mode: str = "append", trigger: str | None = "5 seconds") -> StreamingQuery:
-    """Print each batch untruncated."""
-    writer = df.writeStream.format("console").outputMode(mode).option("numRows", rows).option("truncate", False)
-    return with_trigger(writer, trigger).start()
+    """Print the first ``rows`` rows of each batch untruncated.
+
+    Each batch is processed whole, but tasks hand over no more than the rows to print.
+    """
+    def show(batch: DataFrame, batch_id: int) -> None:
+        rule = "-" * 43
+        print(f"{rule}\nBatch: {batch_id}\n{rule}")
+        batch.orderBy(F.monotonically_increasing_id()).show(rows, truncate=False)
+
+    return with_trigger(df.writeStream.foreachBatch(show).outputMode(mode), trigger).start()
 
 
 def to_files(

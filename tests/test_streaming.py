@@ -245,6 +245,18 @@ def test_keyed_table_reads_only_what_came_since_the_last_snapshot(spark, tmp_pat
     assert {f.split("/")[-2] for f in current.inputFiles() if "upto=" in f} == {"upto=5"}
 
 
+def test_console_preview_takes_only_the_printed_rows(spark, lookup, tmp_path, capsys):
+    # Made-up messages, many more than are printed.
+    landing = Landing(spark, f"file://{tmp_path}/landing")
+    landing.deliver([person(f"name{i}", "holt", "a@home.org") for i in range(200)])
+    queries = jobs.start_console_preview(landing.stream(), lookup, rows=3, trigger=NOW)
+    jobs.await_all(queries)
+    said = capsys.readouterr().out
+    assert "Batch: 0" in said
+    assert len(re.findall(r"name\d+", said)) == 3
+    assert [p["numInputRows"] for p in queries[0].recentProgress] == [200]
+
+
 def test_stop_while_running_then_resume(spark, lookup, tmp_path):
     import time
 
