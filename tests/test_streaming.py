@@ -10,7 +10,7 @@ import re
 import pytest
 
 from etlsmith.streaming import jobs, keyed as keyed_stream, people, sources
-from etlsmith.streaming.sinks import JsonLinesPartitionWriter, to_writer
+from etlsmith.streaming.sinks import LOCAL_LOG_WRITER, LOG_WRITER, JsonLinesPartitionWriter, to_writer
 from tests.conftest import rows
 
 NOW = "available_now"
@@ -257,6 +257,18 @@ def test_console_preview_takes_only_the_printed_rows(spark, lookup, tmp_path, ca
     assert [p["numInputRows"] for p in queries[0].recentProgress] == [200]
 
 
+def test_local_logs_are_written_the_plain_way(spark, tmp_path):
+    for name in ("a", "b"):
+        (tmp_path / "in").mkdir(exist_ok=True)
+        (tmp_path / "in" / f"{name}.txt").write_text(f"{name}\n\n{name}\n")
+    root = f"file://{tmp_path}/in"
+    for _ in range(2):
+        queries = jobs.start_landing_lines(sources.text_lines(spark, root), root, f"{tmp_path}/out", f"{tmp_path}/ck", NOW)
+        jobs.await_all(queries)
+    assert spark.conf.get(LOG_WRITER) == LOCAL_LOG_WRITER
+    assert sorted(map(tuple, spark.read.parquet(f"{tmp_path}/out").collect())) == sorted((f"{x}.txt", line) for x in "ab" for line in (x, "", x))
+
+
 def test_stop_while_running_then_resume(spark, lookup, tmp_path):
     import time
 
