@@ -15,7 +15,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
-from math import log, prod
+from math import inf, log, prod
 from uuid import uuid4
 
 import numpy as np
@@ -35,6 +35,8 @@ FILLERS = ".-_*~^'`,"
 #: Letters, or marks in their place, with white space or marks between any two of them.
 SPACED = re.compile(r"(?<!\w)(?<!\w['’])(?:[\w$@€][\s.,\-_*]{1,4}){3,}[\w$@€](?!\w)")
 STRETCHED = re.compile(r"(\w)\1\1")
+DOUBLED = re.compile(r"(.)\1", re.DOTALL)
+UNFILLED = str.maketrans("", "", FILLERS)
 EDGE = ".,;:!?\"'()[]{}«»“”…%&*#$|<>"
 BEGINNINGS = (4, 5, 6)
 SKETCH = 8
@@ -70,22 +72,29 @@ class Letters:
 
 def restored(word: str, letters: Letters, swap: float = 1.0, drop: float = 0.5, breaks: bool = False) -> str:
     """The likeliest plain word behind a disguised one; with ``breaks``, the likeliest words, joined by spaces."""
+    word = "".join(word.lower().split())
+    if not breaks and LOOKS_LIKE.keys().isdisjoint(word):
+        only = word.translate(UNFILLED)
+        if not DOUBLED.search(only):
+            return only
     # Each path's text is a chain of (text before, letter), so that long runs take time by their length only.
     paths: dict[str, tuple[float, tuple | None]] = {"^^": (0.0, None)}
-    for c in "".join(word.lower().split()):
+    known = letters.costs
+    for c in word:
         if breaks:
-            ends = [(cost + letters.cost(state, "$"), state) for state, (cost, _) in paths.items() if state != "^^"]
-            total, state = min(ends, default=(0.0, "^^"))
-            if ends and ("^^" not in paths or total < paths["^^"][0]):
+            total, state = min([(cost + letters.cost(state, "$"), state) for state, (cost, _) in paths.items() if state != "^^"], default=(inf, ""))
+            if state and ("^^" not in paths or total < paths["^^"][0]):
                 paths["^^"] = total, (paths[state][1], " ")
         options = [(x, swap) for x in LOOKS_LIKE.get(c, "")] + [(c, 0.0)] * (c.isalpha() or c not in LOOKS_LIKE and c not in FILLERS)
         after: dict[str, tuple[float, tuple | None]] = {}
+        droppable = c in FILLERS or c in LOOKS_LIKE and not c.isdigit()
         for state, (cost, text) in paths.items():
             for x, extra in options:
-                total, end = cost + extra + letters.cost(state, x), state[1] + x
+                step = known.get(state + x)
+                total, end = cost + extra + (letters.cost(state, x) if step is None else step), state[1] + x
                 if end not in after or total < after[end][0]:
                     after[end] = total, (text, x)
-            if (c in FILLERS or c in LOOKS_LIKE and not c.isdigit() or state[1] == c) and (state not in after or cost + drop < after[state][0]):
+            if (droppable or state[1] == c) and (state not in after or cost + drop < after[state][0]):
                 after[state] = cost + drop, text
         paths = after
     _, state = min((cost + letters.cost(state, "$"), state) for state, (cost, _) in paths.items())
@@ -101,11 +110,18 @@ class Reader:
 
     def __init__(self, letters: Letters, wanted: dict[str, float] | None = None):
         self.letters, self.wanted, self.known = letters, wanted, {}
+        # Plain words that begin unlike every wanted feature have none.
+        self.heads = None if wanted is None else {f[: BEGINNINGS[0]] for f in wanted}
 
     def word(self, raw: str) -> tuple[str, ...]:
         word = raw.strip(EDGE)
         if not word:
             return ()
+        if word.isalpha() and LOOKS_LIKE.keys().isdisjoint(raw) and not STRETCHED.search(word):
+            if self.heads is not None and word[: BEGINNINGS[0]] not in self.heads:
+                return ()
+            found = (word, *(f"{word[:k]}-" for k in BEGINNINGS if len(word) > k))
+            return found if self.wanted is None else tuple(f for f in found if f in self.wanted)
         forms = {word}
         # Marks at the edges may be punctuation or letters, as in "$tupid!".
         start = len(raw) - len(raw.lstrip(EDGE))
@@ -123,7 +139,10 @@ class Reader:
         if len(known) > (KNOWN_FEATURES if self.wanted is None else KNOWN_WORDS):
             known.clear()
         found: set[str] = set()
-        for raw in {*text.split(), *SPACED.findall(text)}:
+        words, heads, size = {*text.split(), *SPACED.findall(text)}, self.heads, BEGINNINGS[0]
+        if heads is not None and not STRETCHED.search(text):
+            words = [w for w in words if w[:size] in heads or not w.isalpha()]
+        for raw in words:
             hit = known.get(raw)
             if hit is None:
                 hit = known[raw] = self.word(raw)
@@ -144,13 +163,15 @@ def _triples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _letter_triples(words: Counter) -> pa.RecordBatch:
-    found = Counter()
-    for word, n in words.items():
-        if word.isalpha() and not STRETCHED.search(word):
-            word = f"^^{folded(word)}$"
-            for i in range(len(word) - 2):
-                found[word[i : i + 3]] += n
-    return pa.RecordBatch.from_arrays([pa.array(list(found), pa.string()), pa.array(list(found.values()), pa.int64())], ["triple", "n"])
+    plain = [w for w in words if w.isalpha() and not STRETCHED.search(w)]
+    letters = np.frombuffer("".join([f"^^{w}$" for w in plain]).encode("utf-32-le"), np.uint32).astype(np.int64)
+    letters = np.where(letters < 0x250, letters, letters & ~0xFF)  # as folded() does
+    times = np.repeat(np.array([words[w] for w in plain], np.int64), [len(w) + 3 for w in plain])
+    within = np.flatnonzero((letters[:-2] != ord("$")) & (letters[1:-1] != ord("$")))
+    triples, at = np.unique(letters[within] << 42 | letters[within + 1] << 21 | letters[within + 2], return_inverse=True)
+    found = np.bincount(at, times[within], len(triples)).astype(np.int64)
+    names = ["".join(chr(t >> k & 0x1FFFFF) for k in (42, 21, 0)) for t in triples.tolist()]
+    return pa.RecordBatch.from_arrays([pa.array(names, pa.string()), pa.array(found)], ["triple", "n"])
 
 
 def character_model(docs: DataFrame) -> Letters:

@@ -93,3 +93,10 @@ def test_without_labels(spark):
     docs = spark.createDataFrame([(1, "a")], "doc_id long, text string")
     assert scored(docs, spark.createDataFrame([], "doc_id long, toxic int")).first().score < 0.1
     assert scored(docs.limit(0), spark.createDataFrame([], "doc_id long, toxic int")).collect() == []
+
+
+def test_plain_words_unlike_any_marked_one_are_not_remembered():
+    # Made-up sentence with one disguised insult.
+    reader = Reader(Letters({"^^i": 5, "^id": 5, "idi": 5, "dio": 5, "iot": 5, "ot$": 5}), {"idiot": 0.9})
+    assert reader.text("quiet words about an 1d1ot and other idiot people") == {"idiot"}
+    assert set(reader.known) == {"1d1ot", "idiot"}
