@@ -11,7 +11,8 @@ never compares all pairs:
    many documents share brings together only sets made of little else.
 3. Sets under one shingle are compared with the most central of them first.
    What is then still unconnected meets in tiles: blocks of sets of one size
-   band and the next.
+   band and the next.  Similar sets share many shingles, so two sets are compared
+   only in the largest group that has both, and bitmaps travel to no other.
 4. Bit counts bound each overlap from above.  Tiles hold bitmaps of very large sets
    folded to a greatest width, so pairs of these are tested again at full width.
    The pairs left are decided on the sorted shingle arrays, so only these travel
@@ -37,6 +38,9 @@ TILE_BITS = 1 << 13
 FREQUENT_SHINGLES = 1 << 16
 TILE_ROWS = 1024
 PAIRS_AT_ONCE = 1 << 13
+GROUPS_KNOWN = 8
+TILE = ["members", "held", "band", "one", "other"]
+MEMBER = {"name": "names", "component": "components", "n": "sizes", "side": "sides", "larger": "larger"}
 
 
 def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
@@ -178,24 +182,56 @@ def _promising(percent: int):
     return run
 
 
+def _first_meetings(batch: pa.RecordBatch, percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Rows, pair by pair, of unconnected sets of like size in each tile that no larger group is known to have both of."""
+    parts, n, sides = (batch.column(c).flatten().to_numpy() for c in ("components", "sizes", "sides"))
+    larger = batch.column("larger").flatten()
+    known = np.zeros((len(n), GROUPS_KNOWN), np.int64)
+    lengths = larger.value_lengths().to_numpy()
+    known[np.repeat(np.arange(len(n)), lengths), runs(lengths)] = larger.flatten().to_numpy()
+    sizes = batch.column("names").value_lengths().to_numpy()
+    after = np.repeat(np.cumsum(sizes), sizes) - np.arange(len(n)) - 1
+    for rows in np.split(np.arange(len(n)), np.flatnonzero(np.diff(np.cumsum(after) // PAIRS_AT_ONCE)) + 1):
+        left = np.repeat(rows, after[rows])
+        right = left + 1 + runs(after[rows])
+        near = 100 * np.minimum(n[left], n[right]) >= percent * np.maximum(n[left], n[right])
+        apart = near & (parts[left] != parts[right]) & ((sides[left] != sides[right]) | (sides[left] == 1))
+        left, right = left[apart], right[apart]
+        met = np.zeros(len(left), bool)
+        for group in known.T:
+            met |= ((group[left, None] == known[right]) & (group[left, None] != 0)).any(1)
+        yield left[~met], right[~met]
+
+
+def _meeting(percent: int):
+    """The rows of each tile that have a set to be compared with there."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            sizes = batch.column("names").value_lengths().to_numpy()
+            wanted = np.zeros(sizes.sum(), bool)
+            for left, right in _first_meetings(batch, percent):
+                wanted[left] = wanted[right] = True
+            tile, rows = pa.array(np.repeat(np.arange(len(sizes)), sizes)[wanted]), pa.array(np.flatnonzero(wanted))
+            made = {c: batch.column(c).take(tile) for c in TILE}
+            made |= {c: batch.column(several).flatten().take(rows) for c, several in MEMBER.items()}
+            yield pa.RecordBatch.from_pydict(made)
+
+    return run
+
+
 def _tiles(percent: int):
-    """Pairs of unconnected sets in each tile that bit counts can't rule out."""
+    """Pairs of sets that first meet in a tile and that bit counts can't rule out."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if not batch.num_rows:
                 continue
-            names, parts, n, sides = (batch.column(c).flatten().to_numpy() for c in ("names", "components", "sizes", "sides"))
+            names, n = (batch.column(c).flatten().to_numpy() for c in ("names", "sizes"))
             maps = Bitmaps(batch.column("bitmaps").flatten())
-            sizes = np.array(batch.column("names").value_lengths())
-            after = np.repeat(np.cumsum(sizes), sizes) - np.arange(len(names)) - 1
-            part = np.cumsum(after) // PAIRS_AT_ONCE
-            for rows in np.split(np.arange(len(names)), np.flatnonzero(np.diff(part)) + 1):
-                left = np.repeat(rows, after[rows])
-                right = left + 1 + runs(after[rows])
-                near = 100 * np.minimum(n[left], n[right]) >= percent * np.maximum(n[left], n[right])
-                apart = near & (parts[left] != parts[right]) & ((sides[left] != sides[right]) | (sides[left] == 1))
-                left, right = left[apart], right[apart]
+            for left, right in _first_meetings(batch, percent):
                 keep = possible(maps, maps, left, right, n[left], n[right], percent)
                 a, b = names[left[keep]], names[right[keep]]
                 yield pa.RecordBatch.from_pydict({"a": pa.array(np.minimum(a, b)), "b": pa.array(np.maximum(a, b))})
@@ -279,23 +315,32 @@ def jaccard_groups(docs: DataFrame, percent: int = 75, size: int = 5, id_column:
         .where("least < most")
         .select("members", "held", "name", "n", "component").distinct()
     )
+    # Each set's groups, the largest first, and with each of them the first few before it.
+    ranked = (
+        open_rows.groupBy("name", "n", "component")
+        .agg(F.sort_array(F.collect_list(F.struct((-F.col("held")).alias("rank"), "members"))).alias("groups"))
+        .withColumn("first", F.slice("groups.members", 1, GROUPS_KNOWN))
+        .select("name", "n", "component", "first", F.posexplode("groups").alias("place", "group"))
+        .select("name", "n", "component", "group.members", (-F.col("group.rank")).alias("held"), F.slice("first", F.lit(1), F.least("place", F.lit(GROUPS_KNOWN))).alias("larger"))
+    )
     band = F.floor(F.log("n") / F.log(F.lit(100 / percent))).cast("int")
     blocks = F.ceil(F.col("held") / TILE_ROWS).cast("int")
     block = F.pmod(F.xxhash64("name"), blocks).cast("int")
     # A tile holds the sets of one block and band (side 0, or 1 if also compared with themselves) and those that they
     # meet (side 2): another block of the same band, and one of the next.
     tiled = (
-        open_rows.withColumn("band", band).withColumn("block", block).withColumn("others", F.sequence(F.lit(0), blocks - 1))
+        ranked.withColumn("band", band).withColumn("block", block).withColumn("others", F.sequence(F.lit(0), blocks - 1))
         .withColumn("at", F.explode(F.expr("""concat(
             transform(others, o -> struct(band as band, block as one, o as other, if(o = block, 1, 0) as side)),
             transform(filter(others, o -> o < block), o -> struct(band as band, o as one, block as other, 2 as side)),
             transform(others, o -> struct(band - 1 as band, o as one, block as other, 2 as side)))""")))
-        .join(sets.select("name", "bits"), "name")
-        .groupBy("members", "held", "at.band", "at.one", "at.other")
-        .agg(*(F.collect_list(c).alias(a) for c, a in (("name", "names"), ("component", "components"), ("n", "sizes"), ("bits", "bitmaps"), ("at.side", "sides"))))
-        .where("size(names) > 1")
+        .select("members", "held", "at.*", "name", "component", "n", "larger")
     )
-    rest = tiled.mapInArrow(_tiles(percent), "a long, b long").distinct().join(stars, ["a", "b"], "left_anti")
+    gathered = lambda rows, **more: rows.groupBy(*TILE).agg(*(F.collect_list(c).alias(several) for c, several in (MEMBER | more).items())).where("size(names) > 1")
+    kinds = "members long, held long, band int, one int, other int, name long, component long, n int, side int, larger array<long>"
+    meeting = settled(gathered(tiled).mapInArrow(_meeting(percent), kinds), "meeting")
+    met = gathered(meeting.join(sets.select("name", "bits"), "name"), bits="bitmaps")
+    rest = met.mapInArrow(_tiles(percent), "a long, b long").distinct().join(stars, ["a", "b"], "left_anti")
     links = links.union(_links(docs, sets, rest, size, percent))
     parts = connected(links)
 

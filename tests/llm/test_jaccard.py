@@ -84,3 +84,30 @@ def test_signatures_never_rule_out_a_link(most):
         assert {(a, b) for a, b in zip(*part.select(["a", "b"]).to_pydict().values()) if b < 2} <= found
         kept |= found
     assert not kept & {(i, 2) for i in range(5, 6 if most else 8)}
+
+
+def test_sets_with_many_common_shingles_are_compared_once(spark, monkeypatch):
+    pick, made, compared = random.Random(1), 40, spark.sparkContext.accumulator(0)
+    texts = []
+    for i in range(made):  # made-up texts, each a little too different from every other
+        words = [f"w{j}" for j in range(200)]
+        for at in pick.sample(range(5, 195), 4):
+            words[at] = f"own{i}x{at}"
+        texts.append(" ".join(words))
+    tiles = jaccard._tiles
+
+    def counted(percent):
+        find = tiles(percent)
+
+        def run(batches):
+            for batch in find(batches):
+                compared.add(batch.num_rows)
+                yield batch
+
+        return run
+
+    monkeypatch.setattr(jaccard, "_tiles", counted)
+    rows = list(enumerate(texts))
+    got = jaccard.jaccard_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, got)) == brute_force(rows)
+    assert 0 < compared.value <= made * (made - 1) // 2
