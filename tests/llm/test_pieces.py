@@ -4,10 +4,11 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 
-from etlsmith.llm.pieces import CHUNK, Vocabulary, segmented
+from etlsmith.llm.pieces import CHUNK, Segmenter, Vocabulary, chunk_keys, segmented, text_chunks
 
 MODEL = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "piece_bpe_32k.model")
 pytestmark = pytest.mark.skipif(not os.path.exists(MODEL), reason="TOKENIZER_DIR holds no model")
@@ -61,3 +62,23 @@ def test_frame(spark):
     assert [len(r.pieces) > 0 for r in got] == [True] * len(TEXTS) + [False, False, True]
     assert got[0].pieces == got[-1].pieces
     assert segmented(docs.limit(0), Vocabulary(MODEL)).collect() == []
+
+
+def test_chunks_are_cut_in_the_buffers():
+    texts = [*TEXTS, None, "", " ", "  two  ", "\u00a0 x"]
+    chunks, counts, held, offsets = text_chunks(pa.array(["left out", *texts])[1:])
+    own = [CHUNK.findall(f" {t}") if t else [] for t in texts]
+    assert chunks.to_pylist() == [c for cs in own for c in cs]
+    assert counts.tolist() == list(map(len, own))
+    assert [held[a:b].decode() for a, b in zip(offsets, offsets[1:])] == [f" {t}" if t else "" for t in texts]
+
+
+def test_chunks_that_skip_the_same_are_merged_once():
+    vocabulary, merged = Vocabulary(MODEL), []
+    merge = vocabulary.merge
+    vocabulary.merge = lambda letters, lengths, *skips: merged.append(len(lengths)) or merge(letters, lengths, *skips)
+    segmenter, chunks = Segmenter(vocabulary, 0.3), [" organisation", " of", " segmentation"] * 500
+    for key in range(2):
+        found, counts = segmenter.encode(pa.array(chunks, pa.large_string()), chunk_keys(np.array([key]), [len(chunks)]))
+        assert vocabulary.decode(found.tolist()) == "".join(chunks)[1:] and counts.sum() == len(found)
+    assert merged[0] == 3 and sum(merged) < len(chunks)
