@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from etlsmith.llm.stages import perhaps_among
 from etlsmith.llm.words import pieces, read_words, runs, sequence_codes, windows
 from etlsmith.operators.components import connected
-from etlsmith.session import settled
+from etlsmith.session import in_few_tasks, settled
 
 TILE_BITS = 1 << 13
 FREQUENT_SHINGLES = 1 << 16
@@ -263,16 +263,16 @@ def _exact(percent: int):
     return run
 
 
-def _links(docs: DataFrame, sets: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
-    """Those of ``pairs`` that link: bit counts first, then the shingles themselves."""
+def _links(docs: DataFrame, sets: DataFrame, pairs: DataFrame, size: int, percent: int, held: int) -> DataFrame:
+    """Those of ``pairs`` that link: bit counts first, then the shingles themselves.  ``held`` is the number of sets."""
     side = lambda x: sets.select(F.col("name").alias(x), F.col("n").alias(f"n_{x}"), F.coalesce("wide", "bits").alias(f"bits_{x}"))
-    left = settled(pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(_promising(percent), "a long, b long"), "promising")
+    left = settled(in_few_tasks(pairs.join(side("a"), "a").join(side("b"), "b"), held).mapInArrow(_promising(percent), "a long, b long"), "promising")
     named = left.select(F.explode(F.array("a", "b")).alias("name")).distinct()
-    wanted = settled(sets.join(named, "name").select("id"), "wanted")
-    held = perhaps_among(docs, "id", wanted).join(wanted, "id", "left_semi").mapInArrow(_sets(size), "name long, shingles binary")
-    held = settled(held.dropDuplicates(["name"]), "sets")
-    side = lambda x: held.select(F.col("name").alias(x), F.col("shingles").alias(f"set_{x}"))
-    return settled(left.join(side("b"), "b").join(side("a"), "a").mapInArrow(_exact(percent), "a long, b long"), "links")
+    wanted = settled(in_few_tasks(sets.join(named, "name").select("id"), held), "wanted")
+    whole = in_few_tasks(perhaps_among(docs, "id", wanted).join(wanted, "id", "left_semi"), held).mapInArrow(_sets(size), "name long, shingles binary")
+    whole = settled(in_few_tasks(whole.dropDuplicates(["name"]), held), "sets")
+    side = lambda x: whole.select(F.col("name").alias(x), F.col("shingles").alias(f"set_{x}"))
+    return settled(in_few_tasks(left.join(side("b"), "b").join(side("a"), "a"), held).mapInArrow(_exact(percent), "a long, b long"), "links")
 
 
 def jaccard_groups(docs: DataFrame, percent: int = 75, size: int = 5, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -288,7 +288,9 @@ def jaccard_groups(docs: DataFrame, percent: int = 75, size: int = 5, id_column:
     top = read.where("key is not null").groupBy("key").agg(F.sum("found").alias("found")).orderBy(F.desc("found"), "key").limit(FREQUENT_SHINGLES)
     frequent = np.sort(np.array([r.key for r in top.select("key").collect()], np.int64).view(np.uint64))
     rows = read.where("key is null").select("id", "n", "name", "bits", "wide")
-    sets = settled(rows.where("name is not null").groupBy("name").agg(F.min("id").alias("id"), F.first("n").alias("n"), F.first("bits").alias("bits"), F.first("wide").alias("wide")), "named")
+    held = rows.count()
+    sets = rows.where("name is not null").groupBy("name").agg(F.min("id").alias("id"), F.first("n").alias("n"), F.first("bits").alias("bits"), F.first("wide").alias("wide"))
+    sets = settled(in_few_tasks(sets, held), "named")
 
     shared = Window.partitionBy("key")
     postings = (
@@ -298,10 +300,10 @@ def jaccard_groups(docs: DataFrame, percent: int = 75, size: int = 5, id_column:
         .withColumn("most", F.max("name").over(shared))
         .where("least < most")
     )
-    postings = settled(postings.select("key", "name", "n", "leader", (F.expr("count(*)").over(shared)).alias("held")), "postings")
+    postings = settled(in_few_tasks(postings.select("key", "name", "n", "leader", (F.expr("count(*)").over(shared)).alias("held")), held), "postings")
     stars = postings.where("name <> leader").select(F.least("name", "leader").alias("a"), F.greatest("name", "leader").alias("b")).distinct()
-    links = _links(docs, sets, stars, size, percent)
-    parts = connected(links)
+    links = _links(docs, sets, stars, size, percent, held)
+    parts = connected(links, held=held)
 
     # A passage puts the same sets under many shingles, so equal groups of sets meet only once.
     open_rows = (
@@ -338,16 +340,16 @@ def jaccard_groups(docs: DataFrame, percent: int = 75, size: int = 5, id_column:
     )
     gathered = lambda rows, **more: rows.groupBy(*TILE).agg(*(F.collect_list(c).alias(several) for c, several in (MEMBER | more).items())).where("size(names) > 1")
     kinds = "members long, held long, band int, one int, other int, name long, component long, n int, side int, larger array<long>"
-    meeting = settled(gathered(tiled).mapInArrow(_meeting(percent), kinds), "meeting")
+    meeting = settled(in_few_tasks(gathered(tiled), held).mapInArrow(_meeting(percent), kinds), "meeting")
     met = gathered(meeting.join(sets.select("name", "bits"), "name"), bits="bitmaps")
-    rest = met.mapInArrow(_tiles(percent), "a long, b long").distinct().join(stars, ["a", "b"], "left_anti")
-    links = links.union(_links(docs, sets, rest, size, percent))
-    parts = connected(links)
+    rest = in_few_tasks(met, held).mapInArrow(_tiles(percent), "a long, b long").distinct().join(stars, ["a", "b"], "left_anti")
+    links = links.union(_links(docs, sets, rest, size, percent, held))
+    parts = connected(links, held=held)
 
     member = parts.withColumnRenamed("id", "name")
     heads = sets.join(member, "name").groupBy("component").agg(F.min("id").alias("head"))
-    heads = settled(member.join(heads, "component").select("name", "head"), "heads")
+    heads = settled(in_few_tasks(member.join(heads, "component").select("name", "head"), held), "heads")
     alone = sets.join(heads, "name", "left").select("name", F.coalesce("head", "id").alias("component_id"))
     grouped = rows.where("name is not null").join(alone, "name").select("id", "n", "component_id")
-    every = grouped.union(rows.where("name is null").select("id", "n", "id"))
+    every = in_few_tasks(grouped, held).union(rows.where("name is null").select("id", "n", "id"))
     return every.toDF(id_column, "n_shingles", "component_id")

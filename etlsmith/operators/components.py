@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from etlsmith.operators.joins import look_up
-from etlsmith.session import settled
+from etlsmith.session import in_few_tasks, settled
 
 EDGES_OF_A_TASK = 1 << 20
 
@@ -40,18 +40,19 @@ def _finished(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays(list(map(pa.array, smallest_reachable(*map(np.concatenate, zip(*held))))), ["id", "component"])
 
 
-def _tidy(edges: DataFrame) -> DataFrame:
+def _tidy(edges: DataFrame, held: int | None) -> DataFrame:
     """Each edge between different nodes once."""
-    return settled(edges.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "edges")
+    once = edges.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    return settled(once if held is None else in_few_tasks(once, held), "edges")
 
 
-def connected(edges: DataFrame, edges_of_a_task: int = EDGES_OF_A_TASK) -> DataFrame:
+def connected(edges: DataFrame, edges_of_a_task: int = EDGES_OF_A_TASK, held: int | None = None) -> DataFrame:
     """Every ``id`` on the edges between long ids ``a`` and ``b``, with its ``component``: the smallest id it reaches.
 
     Repeated edges, and edges with a null, count for nothing.  Ids without an edge to
-    another id have no row.
+    another id have no row.  ``held`` is about the number of ids, if known; few of them take few tasks.
     """
-    edges, rounds = _tidy(edges), []
+    edges, rounds = _tidy(edges, held), []
     while edges.count() > edges_of_a_task:
         place = _order(len(rounds) // 2)
         both = edges.union(edges.select("b", "a"))
@@ -60,7 +61,7 @@ def connected(edges: DataFrame, edges_of_a_task: int = EDGES_OF_A_TASK) -> DataF
         joined = settled(first.select(F.col("a").alias("id"), moved.alias("head")), "heads")
         side = lambda name: joined.select(F.col("id").alias(name), F.col("head").alias(f"{name}_head"))
         heads = look_up(look_up(edges, side("a"), "a"), side("b"), "b")
-        edges = _tidy(heads.select(F.col("a_head").alias("a"), F.col("b_head").alias("b")))
+        edges = _tidy(heads.select(F.col("a_head").alias("a"), F.col("b_head").alias("b")), held)
         rounds.append(joined)
     labels = settled(edges.coalesce(1).mapInArrow(_finished, "id long, component long"), "components")
     for joined in reversed(rounds):

@@ -66,6 +66,15 @@ def settled(rows: DataFrame, name: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def in_few_tasks(rows: DataFrame, held: int, each: int = 1 << 11) -> DataFrame:
+    """``rows`` in no more tasks than ``held`` of them need, with at least ``each`` in one.
+
+    A task takes a tenth of a second besides its rows, and longer with Python.  So small
+    results take their time by the number of tasks that a shuffle deals them to.
+    """
+    return rows.coalesce(max(1, -(-held // each)))
+
+
 def unique_name(prefix: str) -> str:
     """A catalog or view name that no other run uses."""
     return f"{prefix}_{uuid.uuid4().hex[:10]}"

@@ -111,3 +111,20 @@ def test_sets_with_many_common_shingles_are_compared_once(spark, monkeypatch):
     got = jaccard.jaccard_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted(map(tuple, got)) == brute_force(rows)
     assert 0 < compared.value <= made * (made - 1) // 2
+
+
+def test_few_sets_take_few_tasks(spark, monkeypatch):
+    # Made-up texts in three groups of near copies, dealt to many partitions.
+    rows = [(i, " ".join(f"w{i % 3}x{k}" for k in range(60)) + f" end{i}") for i in range(30)]
+    tasks = {}
+    monkeypatch.setattr(jaccard, "settled", lambda made, name, write=jaccard.settled: tasks.update({name: made.rdd.getNumPartitions()}) or write(made, name))
+    before = {k: spark.conf.get(k) for k in ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.enabled")}
+    for k, v in zip(before, ("20", "false")):
+        spark.conf.set(k, v)
+    try:
+        found = jaccard.jaccard_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert {r.doc_id: r.component_id for r in found} == {i: i % 3 for i in range(30)}
+    assert max(tasks[k] for k in ("named", "postings", "promising", "wanted", "sets", "links", "meeting", "heads")) == 1

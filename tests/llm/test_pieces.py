@@ -77,8 +77,8 @@ def test_chunks_that_skip_the_same_are_merged_once():
     vocabulary, merged = Vocabulary(MODEL), []
     merge = vocabulary.merge
     vocabulary.merge = lambda letters, lengths, *skips: merged.append(len(lengths)) or merge(letters, lengths, *skips)
-    segmenter, chunks = Segmenter(vocabulary, 0.3), [" organisation", " of", " segmentation"] * 500
+    segmenter, chunks = Segmenter(vocabulary, 0.1), [" organisation", " of", " segmentation"] * 500
     for key in range(2):
         found, counts = segmenter.encode(pa.array(chunks, pa.large_string()), chunk_keys(np.array([key]), [len(chunks)]))
         assert vocabulary.decode(found.tolist()) == "".join(chunks)[1:] and counts.sum() == len(found)
-    assert merged[0] == 3 and sum(merged) < len(chunks)
+    assert merged[0] == 3 and sum(merged) < len(chunks) / 2
