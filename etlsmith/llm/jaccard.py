@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from etlsmith.llm.stages import perhaps_among
+from etlsmith.llm.stages import keep_nothing, perhaps_among
 from etlsmith.llm.words import pieces, read_words, runs, sequence_codes, windows
 from etlsmith.operators.components import connected
 from etlsmith.session import in_few_tasks, settled
@@ -74,6 +74,7 @@ def signature(own: np.ndarray, most: int | None = None) -> bytes:
 
 def _describe(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keep_nothing()
         for batch in batches:
             every = []
             for part in pieces(batch, "text"):

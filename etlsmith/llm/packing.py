@@ -15,13 +15,13 @@ import os
 from base64 import b64decode
 from bisect import bisect_left, insort
 from collections.abc import Callable, Iterator
-from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
+from etlsmith.llm.stages import kept
 from etlsmith.session import settled
 
 LENGTHS = (1024, 2048, 4096, 8192)
@@ -118,7 +118,7 @@ def token_counts(tokenizer_dir: str, file: str = "byte_bpe_50k.tiktoken"):
 
     @F.arrow_udf(LongType())
     def count(texts: pa.Array) -> pa.Array:
-        number = _token_counter(vocabulary)
+        number = kept(vocabulary, lambda: _token_counter(vocabulary))
         return pa.array([number(t.as_py()) for t in texts], pa.int64())
 
     return count
@@ -135,9 +135,8 @@ class _WordTokens(dict):
         return n
 
 
-@lru_cache(maxsize=1)
 def _token_counter(vocabulary: bytes) -> Callable[[str | None], int]:
-    """Counts a text's tokens.  A worker keeps it, and the words it has seen, from task to task."""
+    """Counts a text's tokens, and remembers the words it has seen."""
     from tiktoken import Encoding
 
     ranks = {b64decode(a): int(b) for a, b in map(bytes.split, vocabulary.splitlines())}

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from etlsmith.llm.stages import keep_nothing
 from etlsmith.llm.words import pieces, read_words, sequence_codes, windows
 
 REPEAT_WORDS = 8
@@ -64,6 +65,7 @@ def text_counts(texts: pa.Array) -> list[np.ndarray]:
 
 @F.arrow_udf(StructType([StructField(c, LongType()) for c in COUNTS]))
 def measured(texts: pa.Array) -> pa.Array:
+    keep_nothing()
     found = [text_counts(part.column("text")) for part in pieces(pa.RecordBatch.from_arrays([texts], ["text"]), "text")]
     columns = [np.concatenate(x) for x in zip(*found)] or [np.empty(0, np.int64)] * len(COUNTS)
     return pa.StructArray.from_arrays([pa.array(x, pa.int64()) for x in columns], COUNTS)

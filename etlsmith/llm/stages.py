@@ -2,11 +2,33 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from typing import Any
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 FILTER_BITS = 1 << 23
 
+_kept: dict[Any, Any] = {}
+
+
+def kept(name: Any, make: Callable[[], Any]) -> Any:
+    """What ``make`` returned for ``name``, kept in this worker from task to task.
+
+    A worker serves one step after the other, so it keeps one thing only: the next
+    step's takes the place of the last one's, which would fill the executor otherwise.
+    """
+    if name not in _kept:
+        _kept.clear()
+        _kept[name] = make()
+    return _kept[name]
+
+
+def keep_nothing() -> None:
+    """Frees what an earlier step kept in this worker."""
+    _kept.clear()
+
 
 def in_small_batches(texts: DataFrame) -> DataFrame:
     """The same rows; from now on their session hands rows to Python 8 MB at a time.

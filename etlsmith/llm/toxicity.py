@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from etlsmith.llm.stages import perhaps_among
+from etlsmith.llm.stages import kept, perhaps_among
 from etlsmith.llm.words import pieces, read_words, sequence_codes, windows
 from etlsmith.session import settled
 
@@ -249,18 +249,7 @@ def scored(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_c
 
     @F.arrow_udf(DoubleType())
     def score(texts: pa.Array) -> pa.Array:
-        reader = _reader(model, letters, weights)
+        reader = kept(model, lambda: Reader(letters, weights))  # with the words it knows from earlier tasks
         return pa.array([1 - 0.95 * prod(1 - weights[f] for f in reader.text(t)) for t in texts.to_pylist()], pa.float64())
 
     return docs.withColumn("score", score(F.col(f"`{text_column}`")))
-
-
-_kept: dict[str, Reader] = {}
-
-
-def _reader(model: str, letters: Letters, weights: dict[str, float]) -> Reader:
-    """The reader of this worker for one model, with the words it knows from earlier tasks."""
-    if model not in _kept:
-        _kept.clear()
-        _kept[model] = Reader(letters, weights)
-    return _kept[model]
