@@ -11,6 +11,7 @@ rows turns the scores into probabilities that can be trusted.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -24,6 +25,8 @@ from etlsmith.session import settled
 
 SLOT_BITS = 16
 LONGEST_GRAM = 4
+PART_BYTES = 1 << 17  # text whose n-grams are counted at once, little enough for a processor's cache
+MARKED_TEXTS = 64  # texts whose slots are marked at once, one byte a slot; sums of marks must fit into a byte
 UNKNOWN = "und"
 
 
@@ -35,27 +38,49 @@ class Grams(NamedTuple):
     count: np.ndarray
 
 
-def grams(texts: pa.Array) -> Grams:
-    """Count the character n-grams of whole texts."""
-    letters = pc.replace_substring_regex(pc.utf8_lower(pc.fill_null(texts, "")), r"[^\p{L}\p{M}]+", " ")
-    codes = np.frombuffer("".join(f" {t.strip()} \n" for t in letters.to_pylist()).encode("utf-32-le"), np.uint32)
-    breaks = codes == 10
-    owner, codes = np.cumsum(breaks) - breaks, codes.astype(np.uint64)
-    keys, code = [], np.zeros(len(codes), np.uint64)
-    whole = np.ones(len(codes), bool)
-    for size in range(1, LONGEST_GRAM + 1):
+@cache
+def _lettered() -> np.ndarray:
+    """Whether each code point is a letter or a mark."""
+    every = np.delete(np.arange(0x110000, dtype=np.uint32), slice(0xD800, 0xE000)).tobytes().decode("utf-32-le")
+    found = pc.replace_substring_regex(pa.array([every]), r"[^\p{L}\p{M}]+", "")[0].as_py()
+    lettered = np.zeros(0x110000, bool)
+    lettered[np.frombuffer(found.encode("utf-32-le"), np.uint32)] = True
+    return lettered
+
+
+def _occurrences(texts: pa.Array) -> np.ndarray:
+    """Every n-gram where it occurs, as the number of its text followed by the bits of its slot."""
+    lower = pc.utf8_lower(pc.fill_null(texts, ""))
+    lower = pc.if_else(pc.match_substring_regex(lower, r"\p{L}"), lower, "")
+    codes = np.frombuffer("".join(f" {t} \n" for t in lower.to_pylist()).encode("utf-32-le"), np.uint32)
+    ends = np.cumsum(pc.utf8_length(lower).to_numpy().astype(np.int64) + 3)
+    letter = _lettered()[codes]
+    # What follows a letter is read too: it stands for the space between words.
+    read = letter.copy()
+    read[1:] |= letter[:-1]
+    read[ends - 1] = read[ends[:-1]] = read[:1] = True
+    breaks = np.zeros(len(codes), bool)
+    breaks[ends - 1] = True
+    read = np.flatnonzero(read)
+    letter, breaks = letter[read], breaks[read]
+    codes = np.where(letter, codes[read], ord(" ")).astype(np.uint64)
+    kind = np.uint32 if len(texts) <= 1 << (32 - SLOT_BITS) else np.uint64
+    owner = (np.cumsum(breaks, dtype=kind) - breaks) << kind(SLOT_BITS)
+    keys, code, whole = [np.empty(0, kind)], np.zeros(len(codes), np.uint64), ~breaks
+    for size in range(1, min(LONGEST_GRAM, len(codes)) + 1):
         n = len(codes) - size + 1
-        if n <= 0:
-            break
         code = code[:n] * np.uint64(0x100000001B3) + codes[size - 1 :]
         whole = whole[:n] & ~breaks[size - 1 :]
-        telling = whole if size > 1 else whole & (codes != 32)
         slot = mix(code + np.uint64(size)) >> np.uint64(64 - SLOT_BITS)
-        keys.append((owner[:n][telling] << SLOT_BITS) | slot[telling].astype(np.int64))
-    key, count = np.unique(np.concatenate(keys or [np.empty(0, np.int64)]), return_counts=True)
-    has_letter = pc.match_substring_regex(letters, r"\p{L}").to_numpy(zero_copy_only=False)
-    real = has_letter[key >> SLOT_BITS] if len(key) else np.empty(0, bool)
-    key, count = key[real], count[real]
+        keys.append((owner[:n] | slot.astype(kind))[whole if size > 1 else letter])
+    return np.concatenate(keys)
+
+
+def grams(texts: pa.Array) -> Grams:
+    """Count the character n-grams of whole texts."""
+    key = np.sort(_occurrences(texts))
+    first = np.flatnonzero(np.diff(key, prepend=~key[:1]))
+    count, key = np.diff(first, append=len(key)), key[first].astype(np.int64)
     return Grams(key >> SLOT_BITS, key & ((1 << SLOT_BITS) - 1), count)
 
 
@@ -69,9 +94,13 @@ def weighted(found: Grams, rarity: np.ndarray, texts: int) -> np.ndarray:
 def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     total = np.zeros((1 << SLOT_BITS) + 1, np.int64)
     for batch in batches:
-        for part in pieces(batch, "text"):
-            total[:-1] += np.bincount(grams(part.column("text")).slot, minlength=1 << SLOT_BITS)
-            total[-1] += part.num_rows
+        for part in pieces(batch, "text", PART_BYTES):
+            for start in range(0, part.num_rows, MARKED_TEXTS):
+                texts = part.column("text").slice(start, MARKED_TEXTS)
+                seen = np.zeros((len(texts), 1 << SLOT_BITS), np.uint8)
+                seen.reshape(-1)[_occurrences(texts)] = 1
+                total[:-1] += np.add.reduce(seen, axis=0, dtype=np.uint8)
+                total[-1] += len(texts)
     slots = np.flatnonzero(total)
     yield pa.RecordBatch.from_arrays([pa.array(slots, pa.int32()), pa.array(total[slots])], ["slot", "n"])
 
@@ -119,7 +148,7 @@ def _led(rarity: np.ndarray, languages: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         leader = Leader(languages)
         for batch in batches:
-            for part in pieces(batch, "text"):
+            for part in pieces(batch, "text", PART_BYTES):
                 found = grams(part.column("text"))
                 x = weighted(found, rarity, part.num_rows)
                 cuts = np.searchsorted(found.owner, np.arange(part.num_rows + 1))
@@ -161,7 +190,7 @@ class Model(NamedTuple):
 def _scored(model: Model):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in pieces(batch, "text"):
+            for part in pieces(batch, "text", PART_BYTES):
                 scores, known = model.scores(part.column("text"))
                 rows = part.filter(pa.array(known))
                 yield pa.RecordBatch.from_arrays([rows.column("language"), pa.array(list(scores[known]), pa.list_(pa.float64()))], ["language", "scores"])
@@ -206,7 +235,7 @@ def _named(model: Model):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = np.array([*model.languages, UNKNOWN], object)
         for batch in batches:
-            for part in pieces(batch, "text"):
+            for part in pieces(batch, "text", PART_BYTES):
                 scores, known = model.scores(part.column("text"))
                 best = np.where(known, scores.argmax(1), len(model.languages))
                 yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(names[best], pa.string()), pa.array(np.where(known, shares(scores).max(1), 0.0))], ["id", "lang_pred", "score"])

@@ -7,10 +7,12 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
 from etlsmith.llm.language import SLOT_BITS, calmed, grams, identified, rarities, trained, weighted
@@ -40,6 +42,33 @@ def test_grams_are_counted_within_whole_texts():
         assert sorted(found.count[found.owner == i]) == sorted(counts.values())
 
 
+def test_line_breaks_marks_and_symbols_end_no_text_early():
+    texts = ["one\ntwo\r\n\nthree", "\n", "\u0301\u0301", "e\u0301 4 \n", "-", "\nword"]
+    found = grams(pa.array(texts))
+    for i, same in enumerate(["one two three", "", "", "e\u0301", "", "word"]):
+        alone = grams(pa.array([same]))
+        assert found.slot[found.owner == i].tolist() == alone.slot.tolist()
+        assert found.count[found.owner == i].tolist() == alone.count.tolist()
+
+
+def test_very_many_short_texts_stay_apart():
+    found = grams(pa.array(["a", "bb"] * 35_000))
+    single = grams(pa.array(["a", "bb"]))
+    assert np.array_equal(found.owner, (single.owner + 2 * np.arange(35_000)[:, None]).ravel())
+    assert np.array_equal(found.slot, np.tile(single.slot, 35_000))
+
+
+def test_counting_touches_few_bytes_a_character():
+    """Time goes into passes over work arrays, so their size is held down."""
+    texts = pa.array([sentence("aa", i, 400) for i in range(40)])
+    grams(texts)
+    tracemalloc.start()
+    grams(texts)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 110 * pc.sum(pc.utf8_length(texts)).as_py()
+
+
 def test_weights_have_length_one():
     found = grams(pa.array(["one text", "another one", ""]))
     x = weighted(found, np.ones(1 << SLOT_BITS), 3)
@@ -52,6 +81,12 @@ def test_rarities_count_each_document_once(spark):
     assert rarities(docs)[slot] == pytest.approx(np.log(5 / 3) + 1)
 
 
+def test_rarities_count_hundreds_of_documents(spark):
+    docs = spark.createDataFrame([("z",)] * 700 + [("a",)] * 3, "text string").coalesce(1)
+    found = grams(pa.array(["z", "a"]))
+    assert rarities(docs)[found.slot] == pytest.approx(np.log(704 / np.array([701, 4]))[found.owner] + 1)
+
+
 def test_held_out_texts_are_recognised(spark):
     examples = [(sentence(k, i), k) for k in SYLLABLES for i in range(60)]
     odd = [(None, "aa"), ("", "bb"), ("123", "aa"), (sentence("aa", 0), None)] + [examples[0]] * 200
